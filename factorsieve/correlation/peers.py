@@ -1,5 +1,7 @@
 """The closest peers of the securities on a watch list."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -7,7 +9,6 @@ from pyspark.sql import functions as F
 
 from factorsieve.correlation.vectors import correlations, return_vectors
 from factorsieve.operators.tiles import BLOCK_ROWS, map_tiles_between
-from factorsieve.screens.volatility import watched_securities
 from factorsieve.sources.market import MarketData
 
 _DECIMALS = 6
@@ -39,9 +40,11 @@ def nearest_peers(watched: DataFrame, candidates: DataFrame, peers: int, block_r
     )
 
 
-def watchlist_peers(spark: SparkSession, data_dir: str, peers: int = 10, watchlist: DataFrame | None = None) -> DataFrame:
+def watchlist_peers(
+    spark: SparkSession, data_dir: str, peers: int = 10, watchlist: Sequence[str] | None = None
+) -> DataFrame:
     """For each watched ticker, the ten securities whose daily returns move most like its own."""
     data = MarketData(spark, data_dir)
-    candidates = return_vectors(data.prices).join(data.securities, "security_id")
-    watched = watched_securities(candidates, data.watchlist if watchlist is None else watchlist)
+    vectors = return_vectors(data.prices)
+    watched, candidates = (vectors.join(side, "security_id") for side in (data.watched(watchlist), data.securities))
     return nearest_peers(watched, candidates, peers)

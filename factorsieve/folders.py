@@ -23,6 +23,10 @@ class Folder:
     def holds(self, relative_path: str) -> bool:
         return self._fs.exists(self._new_path(self._path, relative_path))
 
+    def size(self) -> int:
+        """The bytes in all files under the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def delete_on_exit(self) -> None:
         self._fs.deleteOnExit(self._path)
 
@@ -39,11 +43,22 @@ def staged(rows: DataFrame) -> DataFrame:
     and have a known size from which Spark chooses joins. The folder is new and lasts as long as
     the application.
     """
+    return _stage(rows)[0]
+
+
+def staged_with_size(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like ``staged``, and also the number of bytes that the rows took."""
+    read_back, folder = _stage(rows)
+    return read_back, folder.size()
+
+
+def _stage(rows: DataFrame) -> tuple[DataFrame, Folder]:
     spark = rows.sparkSession
     path = scratch_folder(spark, "staged")
     rows.write.parquet(path)
-    Folder(spark, path).delete_on_exit()
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = Folder(spark, path)
+    folder.delete_on_exit()
+    return spark.read.schema(rows.schema).parquet(path), folder
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -68,7 +68,7 @@ from factorsieve.screens.volatility import rolling_volatility, watchlist_volatil
 from factorsieve.sources.adhoc import run_sql_over_store
 from factorsieve.sources.database import database_round_trip, export_to_database, import_from_database
 from factorsieve.sources.landed import import_landed_feeds
-from factorsieve.sources.market import create_market_store
+from factorsieve.sources.market import compact_store, create_market_store
 from factorsieve.streaming.lateness import stream_late_bar_report
 from factorsieve.streaming.loading import stream_price_append, stream_security_upsert
 from factorsieve.streaming.prices import stream_live_valuation, stream_monthly_bars, stream_rolling_volatility
@@ -82,6 +82,7 @@ BY_TOPIC = {
         database_round_trip,
         import_landed_feeds,
         create_market_store,
+        compact_store,
     ),
     "Loading one table": (
         quarantine_tickers,

@@ -1,4 +1,4 @@
-"""Exact ranks, buckets, running totals and medians that never sort a group in one task.
+"""Exact ranks, buckets, running totals and medians that never sort a large group in one task.
 
 A plain window sends a whole universe, month or sector to a single task. Here the sort order is cut
 into slices at sampled keys instead. Rows are ordered within their slice, and a small tally of rows
@@ -8,21 +8,28 @@ never the result.
 A key that many rows share is all but certain to be sampled, and the rows equal to a sampled key get
 a slice of their own. They all tie, so they need no order and are scattered over many tasks.
 
+Slicing costs a few extra jobs. Rows that are found to take no more than ``SLICE_ABOVE`` bytes once
+staged are less than one task's worth, and get plain windows.
+
 Null sorts as the largest value: last when ascending and first when descending.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from factorsieve.functions.arrays import count_at_most
 from factorsieve.session import shuffle_partitions
-from factorsieve.folders import staged
+from factorsieve.folders import staged_with_size
+
+# The session setting for the staged size above which rows are sliced, and its default.
+SLICE_ABOVE = "spark.factorsieve.sliceAboveBytes"
+_DEFAULT_SLICE_ABOVE = 2 * 1024 * 1024
 
 _CUTS_PER_PARTITION = 4
 _MAX_CUTS = 4096
@@ -100,20 +107,13 @@ def running_total(weight: str, *order: SortKey | str, within: Sequence[str] = ()
 
 def with_rankings(rows: DataFrame, **rankings: Ranking) -> DataFrame:
     """Add one column per ranking. The rows are staged and sampled once, however many there are."""
-    # Sliced rows are read once for the result and once per tally. ``_all`` groups ungrouped rankings.
-    base = staged(rows.withColumn("_all", F.lit(True)))
-    orders = list(dict.fromkeys(ranking.order for ranking in rankings.values()))
-    cut_count = min(_CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_CUTS)
-    slices = dict(zip(orders, _slice_numbers(base, orders, cut_count)))
-    scatter = F.when(F.col("_slice") % 2 == 1, F.pmod(F.xxhash64(*rows.columns), F.lit(cut_count)))
-
-    result = base
-    for order, slice_number in slices.items():
-        result = result.withColumn("_slice", slice_number).withColumn("_scatter", scatter)
-        for name, ranking in rankings.items():
-            if ranking.order == order:
-                result = _add_ranking(result, base.withColumn("_slice", slice_number), name, ranking)
-    return result.select(*rows.columns, *rankings)
+    # ``_all`` is the one group of a ranking that names none.
+    ranked, size = staged_with_size(rows.withColumn("_all", F.lit(True)))
+    if size > int(rows.sparkSession.conf.get(SLICE_ABOVE, str(_DEFAULT_SLICE_ABOVE))):
+        ranked = _rank_in_slices(ranked, rankings)
+    else:
+        ranked = ranked.withColumns({name: ranking.value(_whole_place(ranking)) for name, ranking in rankings.items()})
+    return ranked.select(*rows.columns, *rankings)
 
 
 def medians(rows: DataFrame, column: str, within: Sequence[str]) -> DataFrame:
@@ -131,6 +131,41 @@ def medians(rows: DataFrame, column: str, within: Sequence[str]) -> DataFrame:
     )
 
 
+def _weight(ranking: Ranking) -> Column:
+    return F.col(ranking.weight) if ranking.weight else F.lit(1)
+
+
+def _place_in(partition: WindowSpec, ranking: Ranking) -> Place:
+    """A row's place among the rows of its window partition."""
+    in_order = [F.desc_nulls_first(column) if down else F.asc_nulls_last(column) for column, down in ranking.order]
+    ordered, total = partition.orderBy(*in_order), F.sum(_weight(ranking))
+    through = total.over(ordered)
+    if ranking.weight:
+        before = through - total.over(ordered.rangeBetween(Window.currentRow, Window.currentRow))
+    else:
+        before = F.rank().over(ordered).cast("bigint") - 1
+    return Place(before, through, total.over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+
+
+def _whole_place(ranking: Ranking) -> Place:
+    return _place_in(Window.partitionBy("_all", *ranking.within), ranking)
+
+
+def _rank_in_slices(base: DataFrame, rankings: Mapping[str, Ranking]) -> DataFrame:
+    """Rankings with the same order share its slices, and each tally is taken from the staged rows."""
+    orders = list(dict.fromkeys(ranking.order for ranking in rankings.values()))
+    cut_count = min(_CUTS_PER_PARTITION * shuffle_partitions(base.sparkSession), _MAX_CUTS)
+    scatter = F.when(F.col("_slice") % 2 == 1, F.pmod(F.xxhash64(*base.columns), F.lit(cut_count)))
+
+    ranked = base
+    for order, slice_number in zip(orders, _slice_numbers(base, orders, cut_count)):
+        ranked = ranked.withColumn("_slice", slice_number).withColumn("_scatter", scatter)
+        for name, ranking in rankings.items():
+            if ranking.order == order:
+                ranked = _add_ranking(ranked, base.withColumn("_slice", slice_number), name, ranking)
+    return ranked
+
+
 def _comparable(order: Sequence[SortKey]) -> Column:
     """The order as one struct that compares ascending. Struct fields compare with null lowest."""
     parts = []
@@ -157,13 +192,12 @@ def _slice_numbers(rows: DataFrame, orders: Sequence[Sequence[SortKey]], cut_cou
 
 
 def _add_ranking(rows: DataFrame, sliced_base: DataFrame, name: str, ranking: Ranking) -> DataFrame:
-    weight = F.col(ranking.weight) if ranking.weight else F.lit(1)
     group = F.struct("_all", *ranking.within)
     whole_group = Window.partitionBy("_group")
     earlier_slices = whole_group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     tally = (
         sliced_base.groupBy(group.alias("_group"), "_slice")
-        .agg(F.sum(weight).alias("_in_slice"))
+        .agg(F.sum(_weight(ranking)).alias("_in_slice"))
         .select(
             "*",
             F.zeroifnull(F.sum("_in_slice").over(earlier_slices)).alias("_before"),
@@ -171,16 +205,10 @@ def _add_ranking(rows: DataFrame, sliced_base: DataFrame, name: str, ranking: Ra
         )
     )
 
-    in_order = [F.desc_nulls_first(column) if down else F.asc_nulls_last(column) for column, down in ranking.order]
-    own_slice = Window.partitionBy("_slice", "_scatter", *ranking.within).orderBy(*in_order)
-    through = F.sum(weight).over(own_slice)
-    if ranking.weight:
-        before = through - F.sum(weight).over(own_slice.rangeBetween(Window.currentRow, Window.currentRow))
-    else:
-        before = F.rank().over(own_slice) - 1
+    local = _place_in(Window.partitionBy("_slice", "_scatter", *ranking.within), ranking)
     place = Place(
-        before=F.col("_before") + before,
-        through=F.col("_before") + F.when(F.isnull("_scatter"), through).otherwise(F.col("_in_slice")),
+        before=F.col("_before") + local.before,
+        through=F.col("_before") + F.when(F.isnull("_scatter"), local.through).otherwise(F.col("_in_slice")),
         size=F.col("_size"),
     )
     return (

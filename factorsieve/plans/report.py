@@ -62,7 +62,7 @@ def analysis_report(
     spark: SparkSession,
     data_dir: str,
     as_of: date = AS_OF,
-    watchlist: DataFrame | None = None,
+    watchlist: Sequence[str] | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Run the whole factor analysis, write each chart's data, and return previews of them."""

@@ -1,5 +1,6 @@
 """Volatility screens."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,11 +25,6 @@ def volatility_by_ticker(
     )
 
 
-def watched_securities(securities: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """The securities whose ticker is on the list. Repeated and unknown symbols add nothing."""
-    return securities.join(watchlist.select(F.col("symbol").alias("ticker")), "ticker", "left_semi")
-
-
 def rolling_volatility(
     spark: SparkSession, data_dir: str, days: int = FRAME_DAYS, periods: int = TRADING_DAYS_PER_YEAR
 ) -> DataFrame:
@@ -39,12 +35,12 @@ def rolling_volatility(
 
 
 def watchlist_volatility(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, watchlist: DataFrame | None = None
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, watchlist: Sequence[str] | None = None
 ) -> DataFrame:
     """One year of 20-day volatility for the tickers on a watch list, by default the folder's own.
 
     Older prices are cut before the frames are formed, so each ticker's first rows warm up afresh.
     """
     data = MarketData(spark, data_dir)
-    watched = watched_securities(data.securities, data.watchlist if watchlist is None else watchlist)
-    return volatility_by_ticker(data.prices.where(F.col("date") >= months_before(as_of, 12)), watched)
+    last_year = data.prices.where(F.col("date") >= months_before(as_of, 12))
+    return volatility_by_ticker(last_year, data.watched(watchlist))

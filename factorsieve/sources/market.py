@@ -79,9 +79,11 @@ class MarketData:
     def feeds(self) -> dict[TableSpec, DataFrame]:
         return {feed: self.read(feed) for feed in schemas.FEEDS}
 
-    @property
-    def watchlist(self) -> DataFrame:
-        return self.read(schemas.WATCHLIST)
+    def watched(self, watchlist: Sequence[str] | None = None) -> DataFrame:
+        """The securities on a watch list, by default the folder's own. Repeated and unknown symbols add nothing."""
+        if watchlist is not None:
+            return self.securities.where(F.col("ticker").isin(*watchlist))
+        return self.securities.join(self.read(schemas.WATCHLIST).toDF("ticker"), "ticker", "left_semi")
 
 
 class MarketStore(MarketData):
@@ -128,3 +130,14 @@ def create_market_store(spark: SparkSession, data_dir: str, store_dir: str | Non
     """
     store = MarketStore.copy_of(MarketData(spark, data_dir), store_dir)
     return union_all(profile_columns(store.read(spec), spec.name) for spec in STORED_TABLES)
+
+
+def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite each stored table as one snapshot, and list the folders that are then no longer read.
+
+    Nothing is deleted. Remove the listed folders once no running query can still be reading them.
+    """
+    tables = [MarketStore(spark, data_dir).table(spec) for spec in STORED_TABLES]
+    map_together(spark, Table.compact, tables)
+    superseded = [(folder,) for table in tables for folder in table.superseded_folders()]
+    return small_frame(spark, superseded, "superseded_folder string")

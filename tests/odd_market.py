@@ -15,6 +15,7 @@ NEW_SYMBOLS = ["NEW1", "NEW2", "NEW3", " NEW1", "ELEVENCHARS"]
 DAYS = weekdays("2023-12-01", 401)
 
 _FIRST_ID = 2**40
+_TIERS = ["large", "mid", "Large", None]
 _LEVELS = [8, 10, 16, 20, 20.001, 32, 40, 80, 80.01, 3.3, 1.1, 0.0001, 0, -5, None]
 _EPS = [1, 1, 2, 0.95, 1.05, 0.2, 0.0016, 0.8, 1.0001, -0.4, -0.5, 0, None]
 _EPS_TEXTS = ["1", "1.05", " 0.95 ", "+2.", ".5", "1.23455", "-1.23455", "12e-1", "0", "-0.4", "1E-9", "NaN", " nan ", None]
@@ -33,8 +34,8 @@ def odd_tables(seed: int = 1) -> dict[str, list]:
         "sectors": [(_FIRST_ID + number, name, pick.choice([None, "Trade"])) for number, name in enumerate(SECTORS)],
         # The last id has facts but no security, and one sector id points nowhere.
         "securities": [
-            (security_id, ticker, f'The "{ticker}" 𝔔 Co ', _sector_id(pick), pick.choice(["large", "mid", "Large", None]))
-            for security_id, ticker in zip(ids, TICKERS)
+            (ids[number], ticker, f'The "{ticker}" 𝔔 Co ', _sector_id(pick, number), pick.choice(_TIERS))
+            for number, ticker in enumerate(TICKERS)
         ],
         "daily_prices": _prices(pick, ids),
         "fundamentals": [
@@ -55,8 +56,9 @@ def odd_tables(seed: int = 1) -> dict[str, list]:
     }
 
 
-def _sector_id(pick: random.Random) -> int | None:
-    number = pick.choice([0, 0, 0, 0, 0, 1, 1, 2, 3, 4, 5, 99, None])
+def _sector_id(pick: random.Random, security: int) -> int | None:
+    """Every third security is in the first sector, and with them one whole herd."""
+    number = 0 if security % 3 == 0 else pick.choice([0, 1, 1, 1, 2, 3, 4, 5, 99, None])
     return None if number is None else _FIRST_ID + number
 
 

@@ -10,9 +10,10 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from factorsieve.operators.ordering import SLICE_ABOVE
 from factorsieve.sources.schemas import FEEDS, STORED_TABLES, UNIVERSE, WATCHLIST, TableSpec
 from factorsieve.specs import expand
 
@@ -91,6 +92,19 @@ def by_key(frame: DataFrame, key: str, *columns: str) -> dict:
     return keyed
 
 
+def as_if_large(spark: SparkSession) -> SparkSession:
+    """A session that plans small data as it would large: sliced ranks, shuffled joins, no merged tasks."""
+    session = spark.newSession()
+    session.conf.set(SLICE_ABOVE, -1)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return session
+
+
+def files_under(folder: Path | str) -> set[Path]:
+    return set(Path(folder).rglob("*"))
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run DuckDB SQL, which may use the library's specifications as subqueries, over a market."""
     with duckdb.connect() as connection:
@@ -103,6 +117,12 @@ def sql_frame(folder: str, sql: str) -> pd.DataFrame:
     return run_sql(folder, sql).to_pandas()
 
 
+def window_returns(folder: str) -> pd.DataFrame:
+    """The returns on which securities are compared: a row per security in id order, and a column per day."""
+    returns = sql_frame(folder, "FROM {{correlation/window_returns}}")
+    return returns.pivot(index="security_id", columns="date", values="daily_return")
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table, context: str = "") -> None:
     """The same columns, types and rows, in any row order. Doubles may differ by floating-point noise."""
     described = [[(field.name, field.type) for field in table.schema] for table in (actual, expected)]

@@ -5,12 +5,12 @@ import pytest
 from factorsieve.jobs import BY_NAME
 from factorsieve.session import map_together
 from factorsieve.specs import specification
-from tests.support import assert_same_table, run_sql
+from tests.support import as_if_large, assert_same_table, run_sql
 
 
 @pytest.mark.parametrize("name", [name for name, job in BY_NAME.items() if specification(job)])
-def test_job_matches_its_specification(spark, markets, name):
+def test_job_matches_its_specification(spark, markets, odd_market, name):
     job = BY_NAME[name]
-    results = map_together(spark, lambda folder: job(spark.newSession(), folder).toArrow(), markets)
-    for folder, result in zip(markets, results):
+    runs = [*[(spark.newSession(), folder) for folder in markets], (as_if_large(spark), odd_market)]
+    for (_, folder), result in zip(runs, map_together(spark, lambda run: job(*run).toArrow(), runs)):
         assert_same_table(result, run_sql(folder, specification(job)), folder)
