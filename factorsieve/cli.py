@@ -61,8 +61,10 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
             presence = {"required": True}
         elif name in _TODAY_BY_DEFAULT:
             presence = {"default": date.today(), "help": "(default: today)"}
+        elif parameter.default is None:
+            presence = {}
         else:
-            presence = {"default": parameter.default, "help": "" if parameter.default is None else "(default: %(default)s)"}
+            presence = {"default": parameter.default, "help": "(default: %(default)s)"}
         command.add_argument(f"--{name.replace('_', '-')}", **presence, **_parsing_of(types[name]))
 
 

@@ -1 +1 @@
-"""Which securities move together, judged on their returns over the last 120 trading days."""
+"""Which securities move together, going by their returns over the last 120 trading days."""

@@ -24,7 +24,8 @@ def trailing_year(fundamentals: DataFrame) -> DataFrame:
         return F.when(unbroken & (F.count(column).over(year) == 4), F.sum(column).over(year).cast(stored_as))
 
     nearest, furthest = _YEAR_AGO_DAYS
-    year_ago = Window.partitionBy("security_id").orderBy(F.unix_date("fiscal_quarter")).rangeBetween(-furthest, -nearest)
+    by_day = Window.partitionBy("security_id").orderBy(F.unix_date("fiscal_quarter"))
+    year_ago = by_day.rangeBetween(-furthest, -nearest)
     return fundamentals.withColumns(
         {
             "year_revenue": year_sum("revenue", "decimal(20,2)"),

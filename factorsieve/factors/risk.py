@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorsieve.factors.returns import traded_returns
-from factorsieve.factors.windows import history, so_far, trailing
+from factorsieve.factors.windows import history, so_far, with_trailing_sums
 from factorsieve.functions.arithmetic import change
 from factorsieve.sources.market import MarketData
 
@@ -19,10 +19,8 @@ def trailing_betas(prices: DataFrame, days: int = 60, min_days: int = 20) -> Dat
     # and sorted by security, so the second window needs no shuffle.
     market = F.broadcast(returns.groupBy("date").agg(F.avg("daily_return").alias("market_return")))
 
-    frame = trailing(days)
     x, y = F.col("market_return"), F.col("daily_return")
-    terms = {"observations": F.lit(1), "x": x, "y": y, "xx": x * x, "xy": x * y}
-    sums = returns.join(market, "date").withColumns({name: F.sum(term).over(frame) for name, term in terms.items()})
+    sums = with_trailing_sums(returns.join(market, "date"), days, observations=F.lit(1), x=x, y=y, xx=x * x, xy=x * y)
 
     covariation = F.expr("xy - x * y / observations")
     variation = F.expr("xx - x * x / observations")

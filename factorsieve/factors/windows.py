@@ -1,6 +1,9 @@
 """The windows over one security's history."""
 
-from pyspark.sql import Window, WindowSpec
+import math
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
 
 def history(order: str = "date", security: str = "security_id") -> WindowSpec:
@@ -16,3 +19,18 @@ def trailing(rows: int, order: str = "date", security: str = "security_id") -> W
 def so_far(order: str = "date") -> WindowSpec:
     """The current row and all before it."""
     return history(order).rowsBetween(Window.unboundedPreceding, 0)
+
+
+def with_trailing_sums(days: DataFrame, rows: int, **terms: Column) -> DataFrame:
+    """Add the sum of each non-null term over a long ``trailing`` frame.
+
+    Spark adds up a sliding frame anew for every row. Summing short runs, and then the runs that tile
+    the frame, takes about ``2 * sqrt(rows)`` steps instead of ``rows``. Unlike a difference of running
+    totals, it lets no huge term blur the frames after it.
+    """
+    runs = max(count for count in range(1, math.isqrt(rows) + 1) if rows % count == 0)
+    length = rows // runs
+    run = F.struct(*[F.sum(term).over(trailing(length)).alias(name) for name, term in terms.items()])
+    earlier_runs = {f"_run{back}": F.lag("_run0", back * length).over(history()) for back in range(1, runs)}
+    sums = [" + ".join(f"zeroifnull(_run{back}.{name})" for back in range(runs)) + f" AS {name}" for name in terms]
+    return days.withColumn("_run0", run).withColumns(earlier_runs).selectExpr(*days.columns, *sums)

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,7 @@ class Folder:
     """A folder on a Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -27,38 +31,66 @@ class Folder:
         """The bytes in all files under the folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
-    def delete_on_exit(self) -> None:
+    def move_into(self, parent: str) -> None:
+        """Move the folder under another on the same file system, which must have no entry of its name."""
+        target = self._new_path(parent, self._path.getName())
+        if self._fs.exists(target):
+            raise FileExistsError(str(target))
+        if not (self._fs.mkdirs(target.getParent()) and self._fs.rename(self._path, target)):
+            raise OSError(f"could not move {self.path} to {target}")
+
+
+class _Stage(Folder):
+    """A new scratch folder with an intermediate result. These are the only folders ever deleted."""
+
+    def __init__(self, rows: DataFrame):
+        spark = rows.sparkSession
+        super().__init__(spark, scratch_folder(spark, "staged"))
+        rows.write.parquet(self.path)
+        self.rows = spark.read.schema(rows.schema).parquet(self.path)
         self._fs.deleteOnExit(self._path)
+        _stages_in_scope.get([]).append(self)
 
+    def discard(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path that nothing has used yet, inside the cluster's shared checkpoint folder."""
-    return f"{_shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+_stages_in_scope: ContextVar[list[_Stage]] = ContextVar("stages_in_scope")
 
 
 def staged(rows: DataFrame) -> DataFrame:
     """Write an intermediate result to shared scratch space and read it back.
 
     The rows are then computed once however often they are used, survive the loss of an executor,
-    and have a known size from which Spark chooses joins. The folder is new and lasts as long as
-    the application.
+    and have a known size from which Spark chooses joins. They last as long as the application, or
+    until the end of an enclosing ``staging_scope``.
     """
-    return _stage(rows)[0]
+    return _Stage(rows).rows
 
 
 def staged_with_size(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like ``staged``, and also the number of bytes that the rows took."""
-    read_back, folder = _stage(rows)
-    return read_back, folder.size()
+    stage = _Stage(rows)
+    return stage.rows, stage.size()
+
+
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """Discard what is staged within the block at its end, so that a long-running application stays small."""
+    stages: list[_Stage] = []
+    outer = _stages_in_scope.set(stages)
+    try:
+        yield
+    finally:
+        _stages_in_scope.reset(outer)
+        for stage in stages:
+            stage.discard()
 
 
-def _stage(rows: DataFrame) -> tuple[DataFrame, Folder]:
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "staged")
-    rows.write.parquet(path)
-    folder = Folder(spark, path)
-    folder.delete_on_exit()
-    return spark.read.schema(rows.schema).parquet(path), folder
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A path that nothing has used yet, inside the cluster's shared checkpoint folder."""
+    return f"{_shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -1,7 +1,7 @@
 """Short arrays as look-up tables and vectors."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,12 +12,17 @@ def array_constant(values: Iterable[float]) -> Column:
     return F.from_json(F.lit(json.dumps([float(value) for value in values])), "array<double>")
 
 
-def count_at_most(ascending: Column, value: Column, max_length: int) -> Column:
-    """How many elements of a sorted array are at or below ``value``, by binary search."""
+def count_at_most(
+    ascending: Column, value: Column, max_length: int, then: Callable[[Column], Column] | None = None
+) -> Column:
+    """How many elements of a sorted array are at or below ``value``, by binary search.
+
+    ``then`` derives something else from the count, and may use it many times without searching again.
+    """
     strides = F.lit([1 << bit for bit in reversed(range(max(max_length, 1).bit_length()))])
 
     def advance(passed: Column, stride: Column) -> Column:
         further = passed + stride
         return F.when(F.try_element_at(ascending, further) <= value, further).otherwise(passed)
 
-    return F.aggregate(strides, F.lit(0), advance)
+    return F.aggregate(strides, F.lit(0), advance, then)

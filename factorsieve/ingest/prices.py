@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from factorsieve.conventions import LOAD_DATE
 from factorsieve.folders import staged
 from factorsieve.functions.dates import months_before
-from factorsieve.ingest.facts import Facts, as_stored, exceeds, load_one_table
+from factorsieve.ingest.facts import Facts, exceeds, load_one_table
 from factorsieve.operators.keyed import first_per_key
 from factorsieve.sources.market import MarketData
 from factorsieve.sources.schemas import DAILY_PRICES, FEED_BARS
@@ -45,7 +45,7 @@ def prepare_prices(feed: DataFrame, load_date: date) -> Facts:
     suspects = first_bars(bars.join(suspect_days, ["symbol", "date"], "left_semi"))
     return Facts(
         DAILY_PRICES,
-        rows=as_stored(first_bars(bars), DAILY_PRICES),
+        rows=first_bars(bars),
         unfit_symbols=suspects.where("unfit").select("symbol").distinct(),
         fault="price_range",
         scope=F.col("date") >= lookback_start(load_date),

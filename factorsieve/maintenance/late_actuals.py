@@ -37,6 +37,6 @@ def merge_late_actuals(spark: SparkSession, data_dir: str, store_dir: str | None
     """Fill in reported earnings that arrived late, which the insert-only load never does."""
     data = MarketData(spark, data_dir)
     store = MarketStore.copy_of(data, store_dir, [ANALYST_ESTIMATES])
-    fills = fill_actuals(store, newest_actuals(data.read(FEED_EARNINGS), data.securities))
+    fills = fill_actuals(store, newest_actuals(data.read(FEED_EARNINGS), store.securities))
     merged = store.estimates.join(fills, _KEY, "left")
     return merged.select(*ANALYST_ESTIMATES.columns, F.isnotnull("reported").alias("was_filled"))

@@ -10,21 +10,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorsieve.conventions import LOAD_DATE
-from factorsieve.folders import scratch_folder, staged
+from factorsieve.folders import staged
 from factorsieve.functions.conversion import to_stored
 from factorsieve.functions.dates import day_bit, month_of
 from factorsieve.ingest.facts import symbol_ids
 from factorsieve.ingest.prices import dated_bars, first_bars, lookback_start
-from factorsieve.sources.market import MarketData
+from factorsieve.sources.market import MarketData, MarketStore
 from factorsieve.sources.schemas import FEED_BARS, PRICE
 from factorsieve.sources.table import Table
 
 _KEY = ["security_id", "month"]
 
 
-def month_end_table(spark: SparkSession, store_dir: str) -> Table:
+def month_end_table(store: MarketStore) -> Table:
     """The month-end table of a store."""
-    return Table(spark, f"{store_dir}/month_end_prices", key=_KEY)
+    return Table(store.spark, f"{store.folder}/month_end_prices", key=_KEY)
 
 
 def build_month_ends(prices: DataFrame) -> DataFrame:
@@ -73,8 +73,10 @@ def refresh_month_end_prices(
 ) -> DataFrame:
     """Build the month-end price table if there is none, then update what new and late bars touch."""
     data = MarketData(spark, data_dir)
-    table = month_end_table(spark, store_dir or scratch_folder(spark, "store"))
-    table.create(build_month_ends(data.prices))
+    store = MarketStore(spark, store_dir, source=data)
+    table = month_end_table(store)
+    if not table.exists():
+        table.replace(build_month_ends(store.prices))
     bars = first_bars(dated_bars(data.read(FEED_BARS), lookback_start(load_date)))
-    refresh_month_ends(table, bars.join(symbol_ids(data.securities), "symbol"))
+    refresh_month_ends(table, bars.join(symbol_ids(store.securities), "symbol"))
     return table.read().drop("days")

@@ -19,24 +19,21 @@ _SMALLEST_CLOSE = 0.00005
 _TOLERANCE_PARTS = 1000
 
 
-def newest_closes(feed: DataFrame, securities: DataFrame) -> DataFrame:
-    """``new_close``: the last positive, storable close delivered for each security and date."""
+def with_newest_close(prices: DataFrame, securities: DataFrame, feed: DataFrame) -> DataFrame:
+    """The stored rows that the feed restates, with ``symbol`` and its last positive, storable ``new_close``."""
     usable = dated_bars(feed).where((F.col("close") >= _SMALLEST_CLOSE) & ~overflows("close", PRICE))
-    return (
-        last_per_key(usable, ["symbol", "date"], "seq")
-        .join(symbol_ids(securities), "symbol")
-        .select(*_KEY, to_stored("close", PRICE).alias("new_close"))
-    )
+    closes = last_per_key(usable, ["symbol", "date"], "seq").withColumn("new_close", to_stored("close", PRICE))
+    labelled = prices.join(symbol_ids(securities), "security_id")
+    return labelled.join(closes.select("symbol", "date", "new_close"), ["symbol", "date"])
 
 
-def compare_histories(prices: DataFrame, closes: DataFrame) -> DataFrame:
-    """Per security: on how many days delivered and stored prices differ, and by what typical factor."""
+def compare_histories(prices: DataFrame, securities: DataFrame, feed: DataFrame) -> DataFrame:
+    """Per ticker: on how many days delivered and stored prices differ, and by what typical factor."""
     stored, delivered = ticks("adj_close"), ticks("new_close")
     changed_on = F.when(F.abs(delivered - stored) * _TOLERANCE_PARTS > stored, F.col("date"))
     return (
-        prices.where("adj_close > 0")
-        .join(closes, _KEY)
-        .groupBy("security_id")
+        with_newest_close(prices.where("adj_close > 0"), securities, feed)
+        .groupBy(F.col("symbol").alias("ticker"))
         .agg(
             F.count("*").alias("compared_days"),
             F.count(changed_on).alias("changed_days"),
@@ -48,7 +45,7 @@ def compare_histories(prices: DataFrame, closes: DataFrame) -> DataFrame:
     )
 
 
-def repair_prices(store: MarketStore, closes: DataFrame) -> DataFrame:
+def repair_prices(store: MarketStore, feed: DataFrame) -> DataFrame:
     """Set ``close`` and ``adj_close`` wherever the adjusted close differs, and return those corrections.
 
     They are first logged to the store's ``price_corrections``. The table is then replaced in one
@@ -56,7 +53,7 @@ def repair_prices(store: MarketStore, closes: DataFrame) -> DataFrame:
     """
     prices = store.prices
     corrections = Table(store.spark, f"{store.folder}/price_corrections").append(
-        prices.join(closes, _KEY)
+        with_newest_close(prices, store.securities, feed)
         .where("adj_close IS DISTINCT FROM new_close")
         .select(*_KEY, F.col("adj_close").alias("old_adj_close"), "new_close")
     )
@@ -69,15 +66,14 @@ def repair_prices(store: MarketStore, closes: DataFrame) -> DataFrame:
 def price_restatement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the delivered price history with the stored one, to find securities that need rebuilding."""
     data = MarketData(spark, data_dir)
-    compared = compare_histories(data.prices, newest_closes(data.read(FEED_BARS), data.securities))
-    return data.securities.select("security_id", "ticker").join(compared, "security_id").drop("security_id")
+    return compare_histories(data.prices, data.securities, data.read(FEED_BARS))
 
 
 def merge_restated_prices(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Repair stored closes from the re-adjusted feed; the last write wins, and no row comes or goes."""
     data = MarketData(spark, data_dir)
     store = MarketStore.copy_of(data, store_dir, [DAILY_PRICES])
-    corrections = repair_prices(store, newest_closes(data.read(FEED_BARS), data.securities))
+    corrections = repair_prices(store, data.read(FEED_BARS))
     updated = F.isnotnull("new_close")
     return store.prices.join(corrections, _KEY, "left").select(
         *_KEY,

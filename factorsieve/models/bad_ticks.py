@@ -73,11 +73,23 @@ def expected_closes(bars: DataFrame, stored: DataFrame) -> DataFrame:
     in_order = history(security="symbol")
     around = F.sort_array(F.array_compact(F.array(*[F.lag("level", step).over(in_order) for step in range(-2, 3)])))
     middle = F.expr("sqrt(get(around, int((size(around) - 1) / 2)) * get(around, int(size(around) / 2)))")
-    return days.withColumn("around", around).where("deliveries > 0").select("symbol", "date", middle.alias("expected_close"))
+    delivered_days = days.withColumn("around", around).where("deliveries > 0")
+    return delivered_days.select("symbol", "date", middle.alias("expected_close"))
+
+
+def measure_bars(bars: DataFrame) -> DataFrame:
+    """What each bar says on its own: its range and volume as logarithms, and any ``fault`` that makes it impossible."""
+    fault = (
+        F.when(exceeds(DAILY_PRICES), "unstorable")
+        .when(F.least(*map(nan_to_null, _PRICES)) <= 0, "non_positive_price")
+        .when(nan_to_null("high") < nan_to_null("low"), "high_below_low")
+        .when(F.col("volume") < 0, "negative_volume")
+    )
+    return bars.withColumns({"range": _log_range(), "log_volume": F.log(finite("volume")), "fault": fault})
 
 
 def score_bars(feed: DataFrame, prices: DataFrame, securities: DataFrame, flag_score: float = FLAG_SCORE) -> DataFrame:
-    """One row per distinct bar, with three scores, their maximum, and the ``reason`` if it is flagged.
+    """Every delivered bar with three scores, their maximum, and the ``reason`` if it is flagged.
 
     An impossible bar is flagged whatever its score. Symbols without a history get the assumed day.
     """
@@ -89,26 +101,21 @@ def score_bars(feed: DataFrame, prices: DataFrame, securities: DataFrame, flag_s
         lambda: staged(expected_closes(bars, prices.join(ids, "security_id"))),
     )
     distance = F.greatest(*[F.abs(F.log(finite(price) / F.col("expected_close"))) for price in ("open", "close")])
-    excess_volume = (F.log(finite("volume")) - F.col("usual_volume")) / (F.col("volume_spread") * _VOLUME_UNIT)
     scores = {
         "price_score": distance / F.col("usual_move"),
-        "range_score": _log_range() / F.col("usual_range"),
-        # A bar polled during the day has traded little so far, so only high volume is suspect.
-        "volume_score": F.when(excess_volume < 0, 0.0).otherwise(excess_volume),
+        "range_score": F.expr("range / usual_range"),
+        # This one is signed: a bar polled during the day has traded little so far, which is no fault.
+        "volume_score": F.expr("(log_volume - usual_volume) / volume_spread") / _VOLUME_UNIT,
     }
     score = F.col("anomaly_score")
-    reason = (
-        F.when(exceeds(DAILY_PRICES), "unstorable")
-        .when(F.least(*map(nan_to_null, _PRICES)) <= 0, "non_positive_price")
-        .when(nan_to_null("high") < nan_to_null("low"), "high_below_low")
-        .when(F.col("volume") < 0, "negative_volume")
-        .when(score < flag_score, None)
-        .when(score == F.col("price_score"), "price_spike")
+    highest = (
+        F.when(score == F.col("price_score"), "price_spike")
         .when(score == F.col("range_score"), "wide_range")
         .otherwise("volume_spike")
     )
+    reason = F.coalesce("fault", F.when(score >= flag_score, highest))
     return (
-        dated_bars(feed.distinct())
+        measure_bars(bars)
         .join(expected, ["symbol", "date"], "left")
         .join(normal, "symbol", "left")
         .fillna(_ASSUMED)

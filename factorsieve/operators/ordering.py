@@ -23,9 +23,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from factorsieve.folders import staged_with_size
 from factorsieve.functions.arrays import count_at_most
 from factorsieve.session import shuffle_partitions
-from factorsieve.folders import staged_with_size
 
 # The session setting for the staged size above which rows are sliced, and its default.
 SLICE_ABOVE = "spark.factorsieve.sliceAboveBytes"
@@ -154,15 +154,17 @@ def _whole_place(ranking: Ranking) -> Place:
 def _rank_in_slices(base: DataFrame, rankings: Mapping[str, Ranking]) -> DataFrame:
     """Rankings with the same order share its slices, and each tally is taken from the staged rows."""
     orders = list(dict.fromkeys(ranking.order for ranking in rankings.values()))
+    keys = [_comparable(order) for order in orders]
     cut_count = min(_CUTS_PER_PARTITION * shuffle_partitions(base.sparkSession), _MAX_CUTS)
     scatter = F.when(F.col("_slice") % 2 == 1, F.pmod(F.xxhash64(*base.columns), F.lit(cut_count)))
 
     ranked = base
-    for order, slice_number in zip(orders, _slice_numbers(base, orders, cut_count)):
-        ranked = ranked.withColumn("_slice", slice_number).withColumn("_scatter", scatter)
+    for order, key, cuts in zip(orders, keys, _sample_cuts(base, keys, cut_count)):
+        sliced_base = _with_slice(base, key, cuts, cut_count)
+        ranked = _with_slice(ranked, key, cuts, cut_count).withColumn("_scatter", scatter)
         for name, ranking in rankings.items():
             if ranking.order == order:
-                ranked = _add_ranking(ranked, base.withColumn("_slice", slice_number), name, ranking)
+                ranked = _add_ranking(ranked, sliced_base, name, ranking)
     return ranked
 
 
@@ -174,21 +176,27 @@ def _comparable(order: Sequence[SortKey]) -> Column:
     return F.struct(*[part.alias(f"part{index}") for index, part in enumerate(parts)])
 
 
-def _slice_numbers(rows: DataFrame, orders: Sequence[Sequence[SortKey]], cut_count: int) -> list[Column]:
-    """For each order, a number that rises with the key: odd on a cut, and even between two cuts."""
-    keys = [_comparable(order) for order in orders]
+def _sample_cuts(rows: DataFrame, keys: Sequence[Column], cut_count: int) -> list[Column]:
+    """For each key, a constant array of evenly spaced values from one sample of bounded size."""
     sample = rows.orderBy(F.xxhash64(*rows.columns)).limit(cut_count * _SAMPLES_PER_CUT)
     cuts = sample.agg(
         *[F.filter(F.sort_array(F.collect_list(key)), lambda _, index: index % _SAMPLES_PER_CUT == 0) for key in keys]
     ).toDF(*[f"cuts{index}" for index in range(len(keys))])
-
     # As JSON, thousands of cuts of any type become a constant of the plan in a single call.
-    numbers = []
-    for key, field, text in zip(keys, cuts.schema, cuts.select(*map(F.to_json, cuts.columns)).collect()[0]):
-        ascending = F.from_json(F.lit(text), field.dataType)
-        passed = count_at_most(ascending, key, cut_count)
-        numbers.append(passed * 2 - F.get(ascending, passed - 1).eqNullSafe(key).cast("int"))
-    return numbers
+    texts = cuts.select(*map(F.to_json, cuts.columns)).collect()[0]
+    return [F.from_json(F.lit(text), field.dataType) for text, field in zip(texts, cuts.schema)]
+
+
+def _with_slice(rows: DataFrame, key: Column, cuts: Column, cut_count: int) -> DataFrame:
+    """Add ``_slice``, which rises with the key. It is odd on a cut and even between two."""
+    own_key = F.col("_key")
+
+    def number(passed: Column) -> Column:
+        return passed * 2 - F.get(cuts, passed - 1).eqNullSafe(own_key).cast("int")
+
+    # Were the number nullable, every join on it would add a filter that searches a second time.
+    slice_number = F.coalesce(count_at_most(cuts, own_key, cut_count, then=number), F.lit(0))
+    return rows.withColumn("_key", key).withColumn("_slice", slice_number)
 
 
 def _add_ranking(rows: DataFrame, sliced_base: DataFrame, name: str, ranking: Ranking) -> DataFrame:

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorsieve.conventions import LOAD_DATE
+from factorsieve.ingest.delivery import quarantine_rejected
 from factorsieve.plans.load import load_delivery, open_store_and_delivery
 from factorsieve.screens.composite import composite_score
+from factorsieve.session import run_together
 from factorsieve.sources.market import MarketData
 from factorsieve.sources.table import Table
 
@@ -26,15 +28,17 @@ def feeds_to_composite_ranking(
 ) -> DataFrame:
     """Load the feeds, rank the updated store, and show how each security's composite rank moved.
 
-    Both rankings are kept under ``rankings/<load date>`` in the store. The earlier one is written
-    before the load starts, so a repeated or resumed run still compares with the store as it was.
+    The store keeps the rows of rejected symbols under ``quarantine/<load date>`` and both rankings
+    under ``rankings/<load date>``. The earlier ranking is written before the load starts, so a
+    repeated or resumed run still compares with the store as it was.
     """
     store, delivery = open_store_and_delivery(MarketData(spark, data_dir), store_dir, load_date)
     before = Table(spark, f"{store.folder}/rankings/{load_date}/before_load")
     if not before.exists():
         before.replace(composite_score(spark, store.folder))
 
-    load_delivery(delivery, store)
+    quarantine_dir = f"{store.folder}/quarantine/{load_date}"
+    run_together(spark, lambda: load_delivery(delivery, store), lambda: quarantine_rejected(delivery, quarantine_dir))
 
     in_order = ["composite_rank", "ticker"]
     moves = compare_rankings(composite_score(spark, store.folder), before.read()).orderBy(in_order)

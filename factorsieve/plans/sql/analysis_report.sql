@@ -9,7 +9,8 @@ WITH sections (section, position, label, day, measure) AS (
     SELECT 'bounded_value_screen', row_number() OVER (ORDER BY pe_ratio, ticker) AS n, ticker, NULL, pe_ratio
     FROM {{screens/bounded_value_screen}} QUALIFY n <= 10
     UNION ALL
-    SELECT 'latest_surprise', row_number() OVER (ORDER BY surprise_pct, ticker) AS n, ticker, fiscal_quarter, surprise_pct
+    SELECT 'latest_surprise', row_number() OVER (ORDER BY surprise_pct, ticker) AS n,
+           ticker, fiscal_quarter, surprise_pct
     FROM {{screens/latest_surprise}} QUALIFY n <= 10
     UNION ALL
     SELECT 'sector_cumulative_returns', row_number() OVER (ORDER BY month, sector_name),

@@ -4,9 +4,11 @@ WITH after AS MATERIALIZED {{plans/loaded_securities}}, all_prices AS (
     UNION ALL
     SELECT ticker, date, adj_close, 2 FROM {{ingest/first_bars}} JOIN after ON ticker = symbol AND loaded
 ), all_statements AS (
-    SELECT ticker AS security_id, fiscal_quarter, eps, 1 AS turn FROM fundamentals f JOIN after ON stored_id = f.security_id
+    SELECT ticker AS security_id, fiscal_quarter, eps, 1 AS turn
+    FROM fundamentals f JOIN after ON stored_id = f.security_id
     UNION ALL
-    SELECT ticker, fiscal_quarter, eps, 2 FROM {{ingest/delivered_fundamentals}} JOIN after ON ticker = symbol AND loaded
+    SELECT ticker, fiscal_quarter, eps, 2
+    FROM {{ingest/delivered_fundamentals}} JOIN after ON ticker = symbol AND loaded
 ), all_estimates AS (
     SELECT ticker AS security_id, fiscal_quarter, eps_estimate, eps_actual, 1 AS turn
     FROM analyst_estimates e JOIN after ON stored_id = e.security_id
@@ -18,7 +20,9 @@ WITH after AS MATERIALIZED {{plans/loaded_securities}}, all_prices AS (
          securities AS (SELECT ticker AS security_id, ticker, company_name, sector_name AS sector_id FROM after),
          daily_prices AS (FROM all_prices QUALIFY turn = min(turn) OVER (PARTITION BY security_id, date)),
          fundamentals AS (FROM all_statements QUALIFY turn = min(turn) OVER (PARTITION BY security_id, fiscal_quarter)),
-         analyst_estimates AS (FROM all_estimates QUALIFY turn = min(turn) OVER (PARTITION BY security_id, fiscal_quarter))
+         analyst_estimates AS (
+             FROM all_estimates QUALIFY turn = min(turn) OVER (PARTITION BY security_id, fiscal_quarter)
+         )
     FROM {{screens/composite_score}}
 )
 SELECT ranked.* EXCLUDE (company_name, momentum_rank, value_rank, earnings_rank),

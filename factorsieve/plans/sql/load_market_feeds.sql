@@ -5,7 +5,8 @@ WITH after AS MATERIALIZED {{plans/loaded_securities}}, prices AS (
     SELECT ticker, new.date, adj_close, true FROM {{ingest/first_bars}} new JOIN after ON ticker = symbol AND loaded
     ANTI JOIN daily_prices old ON security_id = stored_id AND old.date = new.date
 ), priced AS (
-    SELECT ticker, count(*) FILTER (added) AS n, max(date) AS latest_date, last(adj_close ORDER BY date) AS latest_adj_close
+    SELECT ticker, count(*) FILTER (added) AS n,
+           max(date) AS latest_date, last(adj_close ORDER BY date) AS latest_adj_close
     FROM prices GROUP BY ticker
 ), statements AS (
     SELECT ticker, count(*) AS n FROM {{ingest/delivered_fundamentals}} new JOIN after ON ticker = symbol AND loaded

@@ -1,6 +1,6 @@
 """Weights and returns by market value."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factorsieve.factors.returns import month_end_prices
@@ -8,7 +8,7 @@ from factorsieve.factors.valuation import latest_prices, latest_quarter, with_pu
 from factorsieve.factors.windows import history
 from factorsieve.folders import staged
 from factorsieve.functions.arithmetic import change
-from factorsieve.operators.ordering import by_place, running_total, with_rankings
+from factorsieve.operators.ordering import Place, by_place, running_total, with_rankings
 from factorsieve.sources.market import MarketData
 
 # The most that a security may weigh, as a multiple of an equal weight in its sector.
@@ -37,10 +37,14 @@ def cap_weights(values: DataFrame, multiple: float = CEILING_MULTIPLE) -> DataFr
     """
     if multiple < 1:
         raise ValueError("weights below an equal share cannot add up to 1")
+
+    def weight_left_over(place: Place) -> Column:
+        return 1 - (place.size - place.through) * multiple / place.size
+
     values, sector = staged(values), ["sector_name"]
     candidates = with_rankings(
         values,
-        left_over=by_place(lambda place: 1 - (1 - place.through / place.size) * multiple, "market_value", within=sector),
+        left_over=by_place(weight_left_over, "market_value", within=sector),
         uncapped_value=running_total("market_value", "market_value", within=sector),
     )
     sectors = candidates.groupBy(sector).agg(

@@ -90,7 +90,8 @@ def specific_variances(prices: DataFrame, classified: DataFrame) -> DataFrame:
 
 def expected_returns(scores: DataFrame, variances: DataFrame, mandate: Mandate) -> DataFrame:
     """Grinold's rule: ``alpha`` is skill times volatility times the standardised score. Low scores are good."""
-    candidates = staged(scores.select("security_id", "month", "composite_score").join(variances, ["security_id", "month"]))
+    key = ["security_id", "month"]
+    candidates = staged(scores.select(*key, "composite_score").join(variances, key))
     months = candidates.groupBy("month").agg(
         F.avg("composite_score").alias("typical"), F.stddev_pop("composite_score").alias("spread")
     )

@@ -17,7 +17,8 @@ SELECT table_name, rule, violations FROM keys UNPIVOT (violations FOR rule IN (r
 UNION ALL SELECT 'securities', 'repeated_key', count(*) - count(DISTINCT ticker) FROM securities
 UNION ALL SELECT 'securities', 'orphan', count(sector_id) FROM securities ANTI JOIN sectors USING (sector_id)
 UNION ALL SELECT 'securities', 'no_sector', count(*) FROM securities WHERE sector_id IS NULL
-UNION ALL SELECT 'securities', 'bad_tier', count(*) FROM securities WHERE market_cap_tier NOT IN ('large', 'mid', 'small')
+UNION ALL SELECT 'securities', 'bad_tier', count(*) FROM securities
+          WHERE market_cap_tier NOT IN ('large', 'mid', 'small')
 UNION ALL SELECT 'securities', 'no_prices', count(*) FROM securities ANTI JOIN daily_prices USING (security_id)
 UNION ALL SELECT 'daily_prices', 'missing_price', count(*) FROM daily_prices WHERE adj_close IS NULL
 UNION ALL SELECT 'daily_prices', 'non_positive_price', count(*) FROM daily_prices
@@ -25,4 +26,5 @@ UNION ALL SELECT 'daily_prices', 'non_positive_price', count(*) FROM daily_price
 UNION ALL SELECT 'daily_prices', 'high_below_low', count(*) FROM daily_prices WHERE high < low
 UNION ALL SELECT 'daily_prices', 'jump', count(*) FROM moves WHERE price >= 1.5 * earlier OR price <= 0.6 * earlier
 UNION ALL SELECT 'fundamentals', 'missing_eps', count(*) FROM fundamentals WHERE eps IS NULL
-UNION ALL SELECT 'analyst_estimates', 'incomplete', count(*) FROM analyst_estimates WHERE eps_estimate + eps_actual IS NULL
+UNION ALL SELECT 'analyst_estimates', 'incomplete', count(*) FROM analyst_estimates
+          WHERE eps_estimate + eps_actual IS NULL

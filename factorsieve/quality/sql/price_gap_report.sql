@@ -6,7 +6,8 @@ WITH calendar AS (SELECT DISTINCT date FROM daily_prices), grid AS (
     JOIN calendar ON calendar.date >= since
     LEFT JOIN daily_prices p ON p.security_id = listed.security_id AND p.date = calendar.date
 )
-SELECT security_id, min(date) AS gap_start, max(date) AS gap_end, count(*) AS missing_days, count(row_date) AS null_rows,
+SELECT security_id, min(date) AS gap_start, max(date) AS gap_end,
+       count(*) AS missing_days, count(row_date) AS null_rows,
        gap_end = (SELECT max(date) FROM calendar) AS is_open
 FROM grid
 WHERE adj_close IS NULL

@@ -9,7 +9,8 @@ WITH priced AS (
     WHERE relative_surprise IS NOT NULL AND date <= fiscal_quarter + 52
 ), drifts AS (
     SELECT outcome, horizon, later.adj_close / entries.adj_close - 1 AS drift
-    FROM entries JOIN priced later ON later.security_id = entries.security_id AND later.number = entries.number + horizon
+    FROM entries
+    JOIN priced later ON later.security_id = entries.security_id AND later.number = entries.number + horizon
 )
 SELECT outcome, horizon, count(*) AS events, avg(drift) AS mean_return, stddev(drift) AS stddev_return,
        count(*) FILTER (drift > 0) / count(*) AS positive_share

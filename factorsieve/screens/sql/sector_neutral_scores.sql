@@ -1,6 +1,7 @@
 -- Three factors as z-scores within the sector.
 WITH factors AS (
-    SELECT ticker, sector_name, momentum AS m, (eps * 10000) / nullif(month_end_price * 10000, 0) AS v, mean_surprise AS s
+    SELECT ticker, sector_name,
+           momentum AS m, (eps * 10000) / nullif(month_end_price * 10000, 0) AS v, mean_surprise AS s
     FROM {{factors/monthly_momentum}}
     JOIN {{factors/latest_earnings}} USING (security_id)
     JOIN {{screens/labelled_reports}} USING (security_id)

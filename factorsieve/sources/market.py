@@ -8,10 +8,10 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorsieve.folders import Folder, scratch_folder
 from factorsieve.operators.reshape import union_all
 from factorsieve.session import map_together, small_frame
 from factorsieve.sources import schemas
-from factorsieve.folders import scratch_folder
 from factorsieve.sources.schemas import STORED_TABLES, TableSpec
 from factorsieve.sources.table import Table
 
@@ -40,6 +40,9 @@ class MarketData:
         layout = {"year": F.year("date")} if spec is schemas.DAILY_PRICES else None
         return Table(self.spark, f"{self.folder}/{spec.name}", spec.schema, spec.key, layout)
 
+    def holds(self, spec: TableSpec) -> bool:
+        return Folder(self.spark, self.folder).holds(f"{spec.name}.parquet") or self.table(spec).exists()
+
     def read(self, spec: TableSpec) -> DataFrame:
         table = self.table(spec)
         if table.exists():
@@ -87,23 +90,31 @@ class MarketData:
 
 
 class MarketStore(MarketData):
-    """A folder whose tables the loading and maintenance jobs write."""
+    """A folder, by default a new one in scratch space, whose tables the loading and maintenance jobs write.
 
-    @classmethod
-    def create(cls, spark: SparkSession, folder: str | None = None) -> MarketStore:
-        """Open the store in ``folder``, or a new one in scratch space. Missing tables start empty."""
-        store = cls(spark, folder or scratch_folder(spark, "store"))
-        map_together(spark, lambda spec: store.table(spec).create(small_frame(spark, [], spec.schema)), STORED_TABLES)
-        return store
+    A table that the store does not hold is read from its ``source``, and without one is empty.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | None = None, source: TableSource | None = None):
+        super().__init__(spark, folder or scratch_folder(spark, "store"))
+        self._source = source
 
     @classmethod
     def copy_of(
         cls, source: TableSource, folder: str | None = None, tables: Sequence[TableSpec] = STORED_TABLES
     ) -> MarketStore:
-        """Like ``create``, but missing tables start as copies of the source's."""
-        store = cls(source.spark, folder or scratch_folder(source.spark, "store"))
-        map_together(source.spark, lambda spec: store.table(spec).create(source.read(spec)), tables)
-        return store
+        """A store that holds the given tables, starting those it lacks as copies of the source's."""
+        return cls(source.spark, folder, source).set_up(tables)
+
+    def set_up(self, tables: Sequence[TableSpec] = STORED_TABLES) -> MarketStore:
+        """Write those of the tables that the store does not hold yet, and leave the others alone."""
+        missing = [spec for spec in tables if not self.table(spec).exists()]
+        map_together(self.spark, lambda spec: self.table(spec).replace(self.read(spec)), missing)
+        return self
+
+    def read(self, spec: TableSpec) -> DataFrame:
+        table = self.table(spec)
+        return table.read() if self._source is None or table.exists() else self._source.read(spec)
 
 
 def profile_columns(rows: DataFrame, table_name: str) -> DataFrame:

@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from factorsieve.folders import Folder
 from factorsieve.operators.keyed import last_per_key
+from factorsieve.operators.reshape import union_all
 from factorsieve.session import small_frame
-from factorsieve.folders import Folder
 
 _WRITE_FOLDER = re.compile(r"(\d{8})-(snapshot|append|upsert)(?:-(.+))?")
 
@@ -76,18 +77,13 @@ class Table:
 
         if all(write.kind != "upsert" for write in writes):
             return restrict(self._scan(*writes))
-        versions = self._scan(*writes).withColumn("_write", _write_number())
+        versions = union_all(self._scan(write).withColumn("_write", F.lit(write.number)) for write in writes)
         return last_per_key(restrict(versions), self.key, "_write").drop("_write")
 
     def read_appended(self) -> DataFrame:
         """The rows appended since the newest snapshot."""
         return self._scan(*[write for write in self._current_writes() if write.kind == "append"])
 
-    def create(self, rows: DataFrame) -> None:
-        """Start the table with these rows, unless it exists already."""
-        if not self.exists():
-            self.replace(rows)
-
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make these rows the whole table. They may be derived from its present rows."""
         return self._write(rows, "snapshot")
@@ -101,14 +97,9 @@ class Table:
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         return self._write(rows, "append", label)
 
-    def append_absent(self, rows: DataFrame, among: Column | None = None) -> DataFrame:
-        """Append the rows whose key the table lacks, so that the first write of a key wins.
-
-        ``rows`` must be unique by key. ``among`` is a condition on the key that all of them meet;
-        it spares reading the rest of the table.
-        """
-        stored = self.read() if among is None else self.read().where(among)
-        return self.append(rows.join(stored.select(self.key), self.key, "left_anti").select(rows.columns))
+    def append_absent(self, rows: DataFrame) -> DataFrame:
+        """Append the rows, unique by key, whose key the table lacks, so that the first write wins."""
+        return self.append(rows.join(self.read(), self.key, "left_anti").select(rows.columns))
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Write rows that supersede those with the same key, leaving all other files untouched."""
@@ -176,10 +167,6 @@ def save(rows: DataFrame, path: str) -> DataFrame:
     return Table(rows.sparkSession, path).replace(rows)
 
 
-def _write_number() -> Column:
-    return F.regexp_extract("_metadata.file_path", r".*/(\d{8})-(snapshot|append|upsert)", 1).cast("int")
-
-
 def _same_rows(left: DataFrame, right: DataFrame) -> bool:
     if left.dtypes != right.dtypes:
         return False

@@ -2,19 +2,19 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from factorsieve.folders import scratch_folder
+from factorsieve.folders import Folder, scratch_folder, staging_scope
 from factorsieve.sources.market import MarketData
 from factorsieve.sources.schemas import TableSpec
 from factorsieve.sources.table import Table
 
 REPLAY_DELIVERIES = 3
+_REPLAY_FILE_ROWS = 500_000
 # A table that every batch adds to is compacted once reading it takes more folders than this.
 _MAX_WRITES = 32
 
@@ -51,11 +51,16 @@ class StreamJob(ABC):
 
     def start(self, inbox_dir: str, **trigger) -> StreamingQuery:
         """Start following the inbox, with a trigger such as ``processingTime="1 minute"``."""
+
+        def write(batch: DataFrame, number: int) -> None:
+            with staging_scope():
+                self.write_batch(batch, f"batch-{number}")
+
         rows = self.spark.readStream.schema(self.feed.schema).option("recursiveFileLookup", True).parquet(inbox_dir)
         return (
             self.transform(rows)
             .writeStream.outputMode("update")
-            .foreachBatch(lambda batch, number: self.write_batch(batch, f"batch-{number}"))
+            .foreachBatch(write)
             .option("checkpointLocation", f"{self.folder}/progress/{type(self).__name__}")
             .trigger(**trigger)
             .start()
@@ -67,11 +72,16 @@ class StreamJob(ABC):
 
     def replay(self, recorded: DataFrame, deliveries: int = REPLAY_DELIVERIES) -> None:
         """Feed recorded rows through the job in ``seq`` order, stopping and restarting between deliveries."""
-        inbox_dir = f"{self.folder}/replayed/{type(self).__name__}"
-        first, last = recorded.agg(F.zeroifnull(F.min("seq")), F.zeroifnull(F.max("seq"))).first()
-        edges = [first + (last + 1 - first) * part // deliveries for part in range(deliveries + 1)]
-        for number, (start, end) in enumerate(pairwise(edges), start=1):
-            recorded.where(F.col("seq").between(start, end - 1)).write.parquet(f"{inbox_dir}/delivery-{number}")
+        replay_dir = f"{self.folder}/replay/{type(self).__name__}"
+        waiting, inbox_dir = Folder(self.spark, f"{replay_dir}/waiting"), f"{replay_dir}/inbox"
+        if not waiting.holds("_SUCCESS"):
+            _split_by_seq(recorded, deliveries, waiting.path)
+        elif Folder(self.spark, inbox_dir).names():
+            # An earlier replay may have stopped with a delivery still unprocessed.
+            self.catch_up(inbox_dir)
+
+        for name in filter(waiting.holds, [f"delivery={number}" for number in range(1, deliveries + 1)]):
+            Folder(self.spark, f"{waiting.path}/{name}").move_into(inbox_dir)
             self.catch_up(inbox_dir)
 
     def run(self, inbox_dir: str | None = None) -> DataFrame:
@@ -102,3 +112,11 @@ class TableJob(StreamJob):
 
     def result(self) -> DataFrame:
         return self.output.read()
+
+
+def _split_by_seq(recorded: DataFrame, deliveries: int, path: str) -> None:
+    """Write the rows, unchanged and in one pass, to a folder ``delivery=<number>`` per equal range of ``seq``."""
+    first, last = recorded.agg(F.zeroifnull(F.min("seq")), F.zeroifnull(F.max("seq"))).first()
+    starts = [first + (last + 1 - first) * part // deliveries for part in range(deliveries)]
+    numbered = recorded.withColumn("delivery", sum((F.col("seq") >= start).cast("int") for start in starts))
+    numbered.write.option("maxRecordsPerFile", _REPLAY_FILE_ROWS).partitionBy("delivery").parquet(path)

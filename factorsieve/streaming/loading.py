@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from factorsieve.conventions import LOAD_DATE
 from factorsieve.folders import staged
-from factorsieve.ingest.facts import as_stored, exceeds, symbol_ids
+from factorsieve.ingest.facts import append_absent_facts, exceeds, symbol_ids
 from factorsieve.ingest.prices import dated_bars, first_bars, lookback_start
 from factorsieve.ingest.profiles import (
     described_securities,
@@ -30,7 +30,7 @@ class PriceAppend(StreamJob):
     def __init__(self, data: MarketData, folder: str | None = None, load_date: date = LOAD_DATE):
         super().__init__(data, folder)
         self.since = lookback_start(load_date)
-        self.prices = MarketStore.copy_of(data, self.folder, [DAILY_PRICES]).table(DAILY_PRICES)
+        self.store = MarketStore.copy_of(data, self.folder, [DAILY_PRICES])
         self.quarantine = self.table("quarantine/overflowing_bars", FEED_BARS.schema)
 
     def transform(self, rows: DataFrame) -> DataFrame:
@@ -38,15 +38,15 @@ class PriceAppend(StreamJob):
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         first_day, last_day, unfit = batch.agg(F.min("date"), F.max("date"), F.count_if("unfit")).first()
-        ids = symbol_ids(self.data.securities).join(self.data.universe, "symbol", "left_semi")
+        ids = symbol_ids(self.store.securities).join(self.data.universe, "symbol", "left_semi")
         if unfit:
             self.quarantine.append(batch.where("unfit").join(ids, "symbol", "left_semi"), label)
         if first_day is not None:
-            days = as_stored(first_bars(batch.where("NOT unfit")), DAILY_PRICES).join(ids, "symbol")
-            self.prices.append_absent(days, among=F.col("date").between(first_day, last_day))
+            days, span = first_bars(batch.where("NOT unfit")), F.col("date").between(first_day, last_day)
+            append_absent_facts(self.store, DAILY_PRICES, days, ids, scope=span)
 
     def result(self) -> DataFrame:
-        return self.prices.read_appended()
+        return self.store.table(DAILY_PRICES).read_appended()
 
 
 class SecurityUpsert(StreamJob):

@@ -17,7 +17,7 @@ from factorsieve.streaming.job import TableJob
 
 
 class EarningsAlerts(TableJob):
-    """Judges a quarter by its first complete report, so corrections neither raise nor withdraw an alert."""
+    """Goes by a quarter's first complete report, so corrections neither raise nor withdraw an alert."""
 
     feed = FEED_EARNINGS
     name = "earnings_alerts"
@@ -34,8 +34,8 @@ class EarningsAlerts(TableJob):
         return first_per_key(surprises, self.key, "seq")
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        judged = batch.where("surprise_pct IS NOT NULL").withColumn("outcome", surprise_outcome(F.col("surprise_pct")))
-        alerts = staged(judged.where("outcome IN ('large beat', 'large miss')"))
+        known = batch.where("surprise_pct IS NOT NULL").withColumn("outcome", surprise_outcome(F.col("surprise_pct")))
+        alerts = staged(known.where("outcome IN ('large beat', 'large miss')"))
         self.output.append_absent(alerts.join(self.data.classified, "ticker"))
 
 

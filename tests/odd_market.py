@@ -17,8 +17,10 @@ DAYS = weekdays("2023-12-01", 401)
 _FIRST_ID = 2**40
 _TIERS = ["large", "mid", "Large", None]
 _LEVELS = [8, 10, 16, 20, 20.001, 32, 40, 80, 80.01, 3.3, 1.1, 0.0001, 0, -5, None]
+_QUOTES = [33.080002, 33.08, 20.0, 20.02, 20.0201, 1.00005, -1.00005, 0.00004, 0.00005, 0.0, 99999999.9999, NAN, None]
 _EPS = [1, 1, 2, 0.95, 1.05, 0.2, 0.0016, 0.8, 1.0001, -0.4, -0.5, 0, None]
-_EPS_TEXTS = ["1", "1.05", " 0.95 ", "+2.", ".5", "1.23455", "-1.23455", "12e-1", "0", "-0.4", "1E-9", "NaN", " nan ", None]
+_EPS_TEXTS = ["1", "1.05", " 0.95 ", "+2.", ".5", "1.23455", "-1.23455", "12e-1", "0", "-0.4", "1E-9"]
+_OPEN_TEXTS = ["NaN", " nan ", None]
 _JUNK_TEXTS = ["", " ", "n/a", "1,23", "$1.23", "1.2\n", "\t1", "Infinity", "1d", "0x10", "-NaN"]
 _ITEMS = {
     "income": ["Total Revenue", "Net Income", "Basic EPS", "net income", "Total Assets"],
@@ -77,10 +79,9 @@ def _prices(pick: random.Random, ids: list[int]) -> list[tuple]:
             history = {when: pick.choice(_LEVELS) for when in span if pick.random() < presence}
         if number == 7:
             history = dict.fromkeys(DAYS, 25)
-        table += [
-            (security_id, when, price, pick.choice([price, price, 9]), price, price, pick.choice([0, 7, 900, None]), price)
-            for when, price in history.items()
-        ]
+        for when, price in history.items():
+            high, volume = pick.choice([price, price, 9]), pick.choice([0, 7, 900, None])
+            table.append((security_id, when, price, high, price, price, volume, price))
     pick.shuffle(table)
     return table
 
@@ -115,14 +116,13 @@ def _profiles(pick: random.Random, symbols: list) -> list[tuple]:
 def _bars(pick: random.Random, symbols: list) -> list[tuple]:
     days = [date(2023, 8, 14), date(2023, 8, 15), date(2024, 9, 29), *weekdays("2025-04-28", 80)]
     clocks = [time(0), time(16), time(2, 30), time(23, 59, 59, 999_999)]
-    values = [33.080002, 33.08, 20.0, 20.02, 20.0201, 1.00005, -1.00005, 0.00004, 0.00005, 0.0, 99999999.9999, NAN, None]
 
     def bar(symbol: str | None, close: float | None, volume: float | None) -> tuple:
         stamp = datetime.combine(pick.choice(days), pick.choice(clocks)) if pick.random() < 0.97 else None
-        return (symbol, stamp, *pick.choices(values, k=3), close, volume)
+        return (symbol, stamp, *pick.choices(_QUOTES, k=3), close, volume)
 
     bars = [
-        bar(symbol, pick.choice(values), pick.choice([0.0, 10.9, -10.9, 2e6, NAN, None]))
+        bar(symbol, pick.choice(_QUOTES), pick.choice([0.0, 10.9, -10.9, 2e6, NAN, None]))
         for symbol in symbols
         for _ in range(1500 if symbol == "T2" else pick.choice([1, 15, 150]))
     ]
@@ -145,7 +145,7 @@ def _statements(pick: random.Random, symbols: list) -> list[tuple]:
 
 def _earnings(pick: random.Random, symbols: list) -> list[tuple]:
     def text() -> str | None:
-        return pick.choice(_EPS_TEXTS if pick.random() < 0.85 else _JUNK_TEXTS)
+        return pick.choice(_EPS_TEXTS + _OPEN_TEXTS if pick.random() < 0.85 else _JUNK_TEXTS)
 
     reports = []
     for symbol in symbols:

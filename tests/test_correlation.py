@@ -56,7 +56,8 @@ def test_small_tiles_give_the_same_groups_and_peers(spark, odd_market):
     data = MarketData(spark, odd_market)
     securities = return_vectors(data.prices).join(data.securities, "security_id")
     groups = group_by_comovement(securities, block_rows=2).toArrow()
-    peers = nearest_peers(securities.join(data.watched(), "ticker", "left_semi"), securities, 10, block_rows=3).toArrow()
+    watched = securities.join(data.watched(), "ticker", "left_semi")
+    peers = nearest_peers(watched, securities, 10, block_rows=3).toArrow()
     assert max(groups["group_size"].to_pylist()) > 2
     assert_same_table(groups, run_sql(odd_market, "FROM {{correlation/comovement_groups}}"))
     assert_same_table(peers, run_sql(odd_market, "FROM {{correlation/watchlist_peers}}"))
@@ -73,9 +74,9 @@ def test_a_chain_of_links_and_a_crowd_of_copies_are_one_group_each(spark):
         "security_id bigint, ticker string, sector_id bigint, returns array<double>",
     )
     groups = by_key(group_by_comovement(securities, block_rows=9), "ticker", "group_ticker", "group_size", "links")
-    assert groups == {
-        ticker: ("B00", 40, 39) if ticker >= "B" else ("A00", 12, 1 if ticker in ("A00", "A11") else 2) for ticker in members
-    }
+    assert groups.pop("A00") == groups.pop("A11") == ("A00", 12, 1)
+    assert groups == {ticker: ("A00", 12, 2) if ticker < "B" else ("B00", 40, 39) for ticker in groups}
+    assert len(groups) == 50
 
 
 def test_loadings_equal_those_of_the_correlation_matrix(spark, markets):

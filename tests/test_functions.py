@@ -56,7 +56,8 @@ def test_overflow_begins_exactly_where_the_column_ends(spark, stored_as, largest
 
 
 def test_numbers_are_read_from_their_own_digits(spark):
-    readable = {" 1.5 ": 1.5, "+.5": 0.5, "2.": 2.0, "-1.23455": -1.2346, "12E-1": 1.2, "0e400": 0.0, "1e-999999999": 0.0}
+    readable = {" 1.5 ": 1.5, "+.5": 0.5, "2.": 2.0, "-1.23455": -1.2346, "12E-1": 1.2}
+    readable |= {"0e400": 0.0, "1e-999999999": 0.0}
     # Made-up junk of the kinds that feeds carry.
     unreadable = ["", "n/a", "1,23", "$1", "1\n", "NaN", "Infinity", "1d", "１", "1e6", "1e999999999999", None]
     assert evaluate(spark, parse_decimal("value", PER_SHARE), "string", readable) == list(readable.values())

@@ -14,9 +14,9 @@ from factorsieve.maintenance.month_ends import refresh_month_end_prices
 from factorsieve.maintenance.restatements import merge_restated_prices
 from factorsieve.plans.load import load_market_feeds, summarise_store
 from factorsieve.sources.market import MarketData, MarketStore, compact_store, create_market_store
-from factorsieve.sources.schemas import FEEDS, STORED_TABLES
+from factorsieve.sources.schemas import FEED_BARS, FEED_PROFILES, FEEDS, STORED_TABLES, UNIVERSE
 from factorsieve.sources.table import Table
-from tests.support import INF, NAN, assert_same_table, by_key, closes, files_under, listed, rows, run_sql
+from tests.support import INF, NAN, assert_same_table, by_key, closes, files_under, listed, rows, run_sql, write_table
 
 
 def feed(*records: tuple) -> list[tuple]:
@@ -83,7 +83,8 @@ def test_a_days_first_bar_wins_and_only_it_can_reject_the_symbol(spark, market):
 def test_which_statement_quarters_are_kept(spark, market):
     def quarter(symbol: str, end: str, *equity_and_shares: float) -> list[tuple]:
         balance = zip(["Stockholders Equity", "Ordinary Shares Number"], equity_and_shares)
-        return [(symbol, "income", "Tax", end, 1.0), *[(symbol, "balance", item, end, value) for item, value in balance]]
+        income = (symbol, "income", "Tax", end, 1.0)
+        return [income, *[(symbol, "balance", item, end, value) for item, value in balance]]
 
     statements = feed(
         *quarter("A", "2024-03-31", 0.0, 10.0),
@@ -95,7 +96,8 @@ def test_which_statement_quarters_are_kept(spark, market):
         *quarter("B", "2025-06-30"),
     )
     folder = market(**listed(A="X", B="X"), universe=symbols("A", "B"), feed_statements=statements)
-    assert by_key(append_fundamentals(spark, folder), "fiscal_quarter", "shares_outstanding", "book_value_per_share") == {
+    table = append_fundamentals(spark, folder)
+    assert by_key(table, "fiscal_quarter", "shares_outstanding", "book_value_per_share") == {
         "2024-03-31": (10, None),
         "2024-06-30": (0, None),
         "2024-09-30": (10, -5.0),
@@ -146,8 +148,20 @@ def test_one_bad_value_keeps_its_symbol_out_of_every_table(spark, two_symbol_del
     assert rows(Table(spark, f"{tmp_path}/skipped_symbols/2025-08-15").read()) == [("BAD", "estimate_range")]
 
 
+def test_a_folder_of_feeds_alone_starts_a_store_and_adds_to_it(spark, tmp_path):
+    delivery, store_dir = tmp_path / "delivery", f"{tmp_path}/store"
+    delivered = {UNIVERSE: symbols("A"), FEED_PROFILES: feed(("A", "Acme", "X", 1.0))}
+    for spec in (UNIVERSE, *FEEDS):
+        write_table(delivery / f"{spec.name}.parquet", spec, delivered.get(spec, []))
+    load_market_feeds(spark, str(delivery), store_dir)
+
+    write_table(delivery / "feed_bars.parquet", FEED_BARS, feed(bar("A", "2025-08-01", 2.0)))
+    assert rows(append_prices(spark, str(delivery), store_dir), "security_id", "adj_close") == [(1, 2.0)]
+
+
 def test_a_new_ticker_does_not_inherit_the_prices_of_a_removed_security(spark, market):
-    folder = market(daily_prices=closes(1, ["2025-08-01"], [5]), universe=symbols("N"), feed_profiles=[("N", "", "", 0.0, 1)])
+    orphans = closes(1, ["2025-08-01"], [5])
+    folder = market(daily_prices=orphans, universe=symbols("N"), feed_profiles=[("N", "", "", 0.0, 1)])
     assert rows(load_market_feeds(spark, folder), "is_new", "latest_adj_close") == [(True, None)]
 
 
@@ -156,8 +170,8 @@ class Stopped(Exception):
 
 
 @pytest.mark.parametrize("stop_at", [spec.name for spec in STORED_TABLES])
-def test_a_load_that_stops_at_any_table_is_finished_by_a_rerun(spark, two_symbol_delivery, tmp_path, monkeypatch, stop_at):
-    store = MarketStore.create(spark, str(tmp_path))
+def test_a_rerun_finishes_a_load_wherever_it_stopped(spark, two_symbol_delivery, tmp_path, monkeypatch, stop_at):
+    store = MarketStore(spark, str(tmp_path)).set_up()
 
     def stopping(write):
         def guarded(table, *arguments):
@@ -229,7 +243,8 @@ def test_quarantine_splits_the_universes_rows_without_changing_any(spark, odd_ma
 def test_a_refresh_writes_only_touched_months_and_counts_nothing_twice(spark, market, tmp_path):
     stored = {**listed(A="X"), "daily_prices": closes(1, ["2025-01-31", "2025-03-31"], [1, 3])}
     late_bar = bar("A", "2025-03-03", 9.0)
-    refresh_month_end_prices(spark, market(**stored, feed_bars=feed(late_bar, bar("A", "2025-01-31", 9.0))), str(tmp_path))
+    first_delivery = market(**stored, feed_bars=feed(late_bar, bar("A", "2025-01-31", 9.0)))
+    refresh_month_end_prices(spark, first_delivery, str(tmp_path))
     assert rows(spark.read.parquet(f"{tmp_path}/month_end_prices/*-upsert"), "month") == [("2025-03-01",)]
 
     next_delivery = market(**stored, feed_bars=feed(late_bar, bar("A", "2025-04-01", INF)))

@@ -1,4 +1,4 @@
-"""Models are judged on held-out rows against simple baselines, and must not see the answers."""
+"""Models are measured on held-out rows against simple baselines, and must not see the answers."""
 
 from datetime import date
 
@@ -15,6 +15,7 @@ from factorsieve.models.styles import TRAITS, cluster_styles, style_clusters
 from factorsieve.models.volatility import FIRST_FORECAST_MONTH, forecast_volatility, volatility_forecast
 from factorsieve.session import map_together, small_frame
 from factorsieve.sources.market import MarketData
+from factorsieve.sources.schemas import FEED_BARS
 from tests.support import INF, NAN, assert_same_table, by_key, listed, run_sql, sql_frame, weekdays, window_returns
 
 SCORED_QUARTERS = """
@@ -47,7 +48,7 @@ STORED_LABELS = """
 SELECT ticker, nullif(sector_name, 'Unknown') AS sector_name FROM securities LEFT JOIN sectors USING (sector_id)
 WHERE security_id IN (SELECT security_id FROM {{correlation/window_returns}}) ORDER BY security_id
 """
-DISTINCT_BARS = "SELECT DISTINCT seq, symbol, ts FROM feed_bars WHERE symbol IS NOT NULL AND ts IS NOT NULL"
+DATED_BARS = "SELECT seq, symbol, ts FROM feed_bars WHERE symbol IS NOT NULL AND ts IS NOT NULL"
 
 
 @pytest.fixture(scope="module")
@@ -68,7 +69,7 @@ def data(spark, samples) -> MarketData:
         (learned_composite_score, SCORED_MONTHS, "-inf < score < inf"),
         (style_clusters, TRADING_TRAITS, "1 <= cluster <= 5"),
         (sector_classifier, STORED_LABELS, "predicted_sector.isin(sector_name.dropna())"),
-        (bar_anomaly_scores, DISTINCT_BARS, "0 <= anomaly_score < inf"),
+        (bar_anomaly_scores, DATED_BARS, "0 <= anomaly_score < inf"),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
@@ -196,7 +197,7 @@ def test_planted_bad_ticks_are_flagged_but_a_split_and_a_wild_securitys_moves_ar
     }
     # The whole delivered history is rescaled by a ten-for-one split. The faults are made up for the test.
     bars = [
-        {"symbol": ticker, "ts": str(when), "volume": 1000.0, **dict.fromkeys(("open", "high", "low", "close"), price / 10)}
+        dict(zip(FEED_BARS.columns, (ticker, str(when), *[price / 10] * 4, 1000.0)))
         for ticker, path in paths.items()
         for when, price in zip(days, path)
     ]

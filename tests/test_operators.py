@@ -26,10 +26,9 @@ from tests.support import as_if_large, by_key, rows
 def skewed(request, spark):
     """Half of the rows are in one group, and a third share one value. Groups and values can be null."""
     pick = Random(5)
-    table = [
-        (number, pick.choice(["hot", "hot", "warm", None]), pick.choice([7.0, 7.0, None, *pick.choices(range(-40, 40), k=3)]))
-        for number in range(3000)
-    ]
+    teams = pick.choices(["hot", "hot", "warm", None], k=3000)
+    values = pick.choices([7.0] * 50 + [None] * 20 + list(range(-40, 40)), k=3000)
+    table = list(zip(range(3000), teams, values))
     table += [(3000, "alone", 1.0), (3001, "pair", 1.0), (3002, "pair", 2.0)]
     session = as_if_large(spark) if request.param == "sliced" else spark
     return small_frame(session, table, "id bigint, team string, value double")
@@ -69,7 +68,8 @@ def test_one_hot_value_is_spread_over_the_tasks(spark, ranking):
 
 
 def test_one_row_per_key_keeps_its_nulls(spark):
-    arrivals = small_frame(spark, [("k", None, 1), ("k", None, 1), ("k", 5, 2), ("k", None, 3)], "k string, v int, seq int")
+    records = [("k", None, 1), ("k", None, 1), ("k", 5, 2), ("k", None, 3)]
+    arrivals = small_frame(spark, records, "k string, v int, seq int")
     assert rows(first_per_key(arrivals, ["k"], "seq")) == [("k", None, 1)]
     assert rows(last_per_key(arrivals, ["k"], "seq")) == [("k", None, 3)]
 

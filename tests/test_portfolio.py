@@ -19,8 +19,8 @@ FROM {{factors/traded_returns}} JOIN {{sources/classified}} USING (security_id)
 
 
 def test_the_excess_of_a_giant_can_push_the_next_to_the_ceiling(spark):
-    sizes = {"A": 1000.0, "B": 100.0, "C": 3.0, "D": 1.0}
-    values = small_frame(spark, [(*row, "X") for row in sizes.items()], "ticker string, market_value double, sector_name string")
+    sizes = zip("ABCD", [1000.0, 100.0, 3.0, 1.0], "XXXX")
+    values = small_frame(spark, sizes, "ticker string, market_value double, sector_name string")
     weights = by_key(cap_weights(values, multiple=1.6), "ticker", "weight")
     assert weights == pytest.approx({"A": 0.4, "B": 0.4, "C": 0.15, "D": 0.05})
 
@@ -38,7 +38,9 @@ def test_sectors_contribute_equal_risk(spark, samples, odd_market):
         assert found.portfolio_vol_pct.values == pytest.approx((returns @ found.weight).std() * 252**0.5 * 100)
 
 
-@pytest.mark.parametrize("second", [[10, 12, 9, 14, 11], [5, 5, 5, 5, 5], [3, 4, 2], []], ids=["twin", "frozen", "short", "none"])
+@pytest.mark.parametrize(
+    "second", [[10, 12, 9, 14, 11], [5, 5, 5, 5, 5], [3, 4, 2], []], ids=["twin", "frozen", "short", "none"]
+)
 def test_there_is_no_risk_parity_without_an_invertible_covariance(spark, market, second):
     days = weekdays("2025-01-06", len(second))
     prices = closes(1, days, [10, 12, 9, 14, 11][: len(days)]) + closes(2, days, second)

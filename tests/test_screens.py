@@ -112,7 +112,8 @@ def test_value_screen_ranks_the_ratios_at_two_decimals(spark, value_market):
 
 def test_bounded_value_screen_drops_a_null_book_value_after_bucketing(spark, value_market):
     assert rows(bounded_value_screen(spark, value_market), "ticker", "pe_quintile") == [("C", 1), ("A", 2)]
-    assert by_key(bounded_value_screen(spark, value_market, low=20, high=150), "ticker", "pe_quintile") == {"A": 1, "D": 3}
+    on_both_bounds = bounded_value_screen(spark, value_market, low=20, high=150)
+    assert by_key(on_both_bounds, "ticker", "pe_quintile") == {"A": 1, "D": 3}
 
 
 REPORTS = [(1, 1.05), (1, 0.95), (1, 1), (1, None), (-0.5, -0.4), (10, 10.5004), (0, 0.2), (1, 0.98)]
@@ -178,7 +179,10 @@ def test_compounded_sector_returns_keep_the_move_between_months(spark, market):
 def test_a_month_that_one_sector_lacks_is_dropped_for_all(spark, market, tmp_path):
     folder = market(**listed(A="x.1", B="x.1", C="X.1"), daily_prices=SECTOR_PRICES[:-2])
     cells = sector_return_matrix(spark, folder, END_OF_FEBRUARY, str(tmp_path))
-    assert rows(cells, "month", "sector_name", "column_position") == [("2024-01-01", "X.1", 1), ("2024-01-01", "x.1", 2)]
+    assert rows(cells, "month", "sector_name", "column_position") == [
+        ("2024-01-01", "X.1", 1),
+        ("2024-01-01", "x.1", 2),
+    ]
     assert Table(spark, f"{tmp_path}/sector_return_matrix").read().columns == ["month", "1 X.1", "2 x.1"]
 
     heatmap = sector_return_heatmap(spark, folder, END_OF_FEBRUARY)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from factorsieve.sources.adhoc import run_sql_over_store
-from factorsieve.sources.database import export_to_database, import_from_database, private_database_url
+from factorsieve.sources.database import export_to_database, import_from_database, private_database
 from factorsieve.sources.landed import LANDED_NAMES, import_landed_feeds, read_landed, summarise_landed_bars
 from factorsieve.sources.market import MarketData
 from factorsieve.sources.schemas import FEED_BARS, FEED_PROFILES, STORED_TABLES
@@ -63,10 +63,11 @@ def test_all_feeds_survive_landing_unchanged(spark, odd_market, tmp_path, file_f
 
 
 def test_sql_parameters_are_bound_not_pasted(spark, odd_market, tmp_path):
-    (tmp_path / "ask.sql").write_text("SELECT count(*) AS found, :as_of AS day\nFROM securities WHERE ticker = :ticker;\n")
+    question = tmp_path / "ask.sql"
+    question.write_text("SELECT count(*) AS found, :as_of AS day\nFROM securities WHERE ticker = :ticker;\n")
 
     def ask(ticker: str) -> list[tuple]:
-        return rows(run_sql_over_store(spark, odd_market, sql_file=f"{tmp_path}/ask.sql", parameters={"ticker": ticker}))
+        return rows(run_sql_over_store(spark, odd_market, sql_file=str(question), parameters={"ticker": ticker}))
 
     assert ask("T1") == [(1, "2025-06-13")]
     # A made-up injection attempt.
@@ -74,10 +75,10 @@ def test_sql_parameters_are_bound_not_pasted(spark, odd_market, tmp_path):
 
 
 def test_a_store_exported_twice_imports_unchanged(spark, odd_market, tmp_path):
-    url = private_database_url(spark)
-    export_to_database(spark, odd_market, url)
-    exported = export_to_database(spark, odd_market, url)
-    assert sorted(rows(import_from_database(spark, str(tmp_path), url))) == sorted(rows(exported))
+    with private_database(spark) as url:
+        export_to_database(spark, odd_market, url)
+        exported = export_to_database(spark, odd_market, url)
+        assert sorted(rows(import_from_database(spark, str(tmp_path), url))) == sorted(rows(exported))
     for spec in STORED_TABLES:
         copy, source = (MarketData(spark, folder).read(spec).toArrow() for folder in (str(tmp_path), odd_market))
         assert_same_table(copy, source, spec.name)

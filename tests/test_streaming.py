@@ -62,7 +62,8 @@ def test_a_crash_after_writing_a_batch_changes_nothing(spark, odd_market, tmp_pa
 def test_streamed_securities_keep_stored_ids_and_get_distinct_new_ones(spark, markets):
     for folder in markets:
         result = stream_security_upsert(spark, folder)
-        assert_same_table(result.drop("security_id").toArrow(), run_sql(folder, "FROM {{streaming/current_securities}}"))
+        expected = run_sql(folder, "FROM {{streaming/current_securities}}")
+        assert_same_table(result.drop("security_id").toArrow(), expected)
         ids = by_key(result, "security_id", "ticker")
         assert ids.items() >= by_key(MarketData(spark, folder).securities, "security_id", "ticker").items()
 
@@ -73,13 +74,14 @@ def test_an_id_outlives_later_profiles_and_an_overlong_one_is_set_aside(spark, m
     first_id = job.run(str(tmp_path)).first().security_id
     later = [("A", "Other", "Y", None, 2), ("Z", "Second", "Y", None, 3), ("Z", "x" * 101, "Y", None, 4)]
     write_table(tmp_path / "2.parquet", FEED_PROFILES, later)
-    assert by_key(job.run(str(tmp_path)), "ticker", "security_id", "company_name", "last_seq")["Z"] == (first_id, "Second", 3)
+    securities = by_key(job.run(str(tmp_path)), "ticker", "security_id", "company_name", "last_seq")
+    assert securities["Z"] == (first_id, "Second", 3)
     assert rows(job.quarantine.read(), "seq") == [(4,)]
 
 
 def test_an_overflowing_bar_is_set_aside_and_the_next_takes_its_day(spark, market, tmp_path):
     job = PriceAppend(MarketData(spark, market(**listed(A="X"), universe=[("A",)])))
-    bars = [{"symbol": "A", "ts": "2025-08-01", "close": close, "seq": seq} for seq, close in enumerate([INF, 2.0, 3.0])]
+    bars = [("A", "2025-08-01", 1.0, 1.0, 1.0, close, 1.0, seq) for seq, close in enumerate([INF, 2.0, 3.0])]
     write_table(tmp_path / "1.parquet", FEED_BARS, bars)
     assert rows(job.run(str(tmp_path)), "close") == [(2.0,)]
     assert rows(job.quarantine.read(), "seq", "close") == [(0, INF)]

@@ -1,12 +1,15 @@
 """Tables stay readable and whole, wherever a write stops."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from factorsieve.folders import scratch_folder, staged
-from factorsieve.session import small_frame
+from factorsieve.folders import scratch_folder, staged, staging_scope
+from factorsieve.session import run_together, small_frame
 from factorsieve.sources.table import Table
 from tests.support import by_key, files_under, rows
 
@@ -31,8 +34,7 @@ def test_a_table_that_was_never_written_is_empty_only_if_it_has_a_schema(spark,
 
 
 def test_the_first_append_and_the_last_upsert_of_a_key_win(table, frame):
-    table.create(frame(a=1, b=2))
-    table.create(frame(z=0))
+    table.replace(frame(a=1, b=2))
     assert rows(table.append_absent(frame(b=20, c=3))) == [("c", 3)]
     table.upsert(frame(a=10, d=4))
     table.upsert(frame(a=None))
@@ -42,7 +44,7 @@ def test_the_first_append_and_the_last_upsert_of_a_key_win(table, frame):
 
 @pytest.mark.parametrize("write", [Table.replace, Table.append, Table.upsert])
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table, frame, write):
-    table.create(frame(a=1))
+    table.replace(frame(a=1))
     failing = spark.range(0, 4, 1, 4).selectExpr("string(id) AS k", "if(id = 3, raise_error('stopped'), 1) AS v")
     with pytest.raises(SparkRuntimeException, match="stopped"):
         write(table, failing)
@@ -52,14 +54,14 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table, frame, write):
 
 
 def test_files_without_the_success_marker_are_ignored(table, frame):
-    table.create(frame(a=1))
+    table.replace(frame(a=1))
     unmarked = frame(a=2).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     unmarked.parquet(f"{table.path}/00000002-snapshot")
     assert rows(table.read()) == [("a", 1)]
 
 
 def test_a_reader_keeps_its_rows_while_the_table_is_replaced(table, frame):
-    table.create(frame(a=1))
+    table.replace(frame(a=1))
     before = table.read()
     table.replace(before.withColumn("v", F.col("v") + 1))
     assert (rows(before), rows(table.read())) == ([("a", 1)], [("a", 2)])
@@ -94,3 +96,15 @@ def test_scratch_space_is_in_the_sessions_checkpoint_folder(spark):
     root = spark.conf.get("spark.checkpoint.dir", None) or scratch_folder(spark, "probe").rpartition("/")[0]
     assert scratch_folder(spark, "a") != scratch_folder(spark, "a")
     assert all(root.removeprefix("file:") in path for path in staged(spark.range(3)).inputFiles())
+
+
+def test_a_staging_scope_discards_only_what_was_staged_in_it(spark):
+    def stage() -> Path:
+        return Path(urlparse(staged(spark.range(3)).inputFiles()[0]).path)
+
+    outside = stage()
+    with staging_scope():
+        (inside,) = run_together(spark, stage)
+        assert inside.exists()
+    assert outside.exists()
+    assert not inside.parent.exists()
