@@ -37,6 +37,18 @@ def month_end_prices(prices: DataFrame) -> DataFrame:
     )
 
 
+def calendar_month_returns(prices: DataFrame) -> DataFrame:
+    """The ``monthly_return`` between the positive month-end prices of two adjacent calendar months."""
+    by_month = history("month")
+    follows_on = F.lag("month").over(by_month) == F.add_months("month", -1)
+    return (
+        month_end_prices(prices)
+        .withColumn("opening_price", F.when(follows_on, F.lag("month_end_price").over(by_month)))
+        .where("opening_price > 0 AND month_end_price > 0")
+        .withColumn("monthly_return", change("month_end_price", "opening_price"))
+    )
+
+
 def first_to_last_returns(prices: DataFrame) -> DataFrame:
     """The return from a month's first row to its last. The move between two months is in neither."""
     return (

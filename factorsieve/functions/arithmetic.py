@@ -6,7 +6,7 @@ fractions. A null or zero divisor always gives null.
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from factorsieve.conventions import TRADING_DAYS_PER_YEAR
@@ -54,6 +54,11 @@ def percent_change(later: Column | str, earlier: Column | str, places: int) -> C
     return percent(F.try_divide(later, earlier) - 1, places)
 
 
+def compounded(returns: Column | str, window: WindowSpec) -> Column:
+    """The return that results from earning each non-null return of the frame in turn."""
+    return F.product(as_column(returns) + 1).over(window) - 1
+
+
 def clamp(value: Column | str, limit: Column | float) -> Column:
     """A non-null value, brought to within ``limit`` of zero."""
     return F.greatest(F.least(value, F.lit(limit)), F.lit(-limit))

@@ -20,6 +20,7 @@ from factorsieve.maintenance.late_actuals import merge_late_actuals
 from factorsieve.maintenance.month_ends import refresh_month_end_prices
 from factorsieve.maintenance.profile_history import security_profile_history
 from factorsieve.maintenance.restatements import merge_restated_prices, price_restatement_audit
+from factorsieve.maintenance.splits import split_adjusted_prices
 from factorsieve.models.bad_ticks import bar_anomaly_scores
 from factorsieve.models.earnings_beats import earnings_beat_model
 from factorsieve.models.factor_blend import learned_composite_score
@@ -34,7 +35,9 @@ from factorsieve.portfolio.market_value import cap_weighted_sector_returns, capp
 from factorsieve.portfolio.optimiser import optimised_factor_portfolio
 from factorsieve.portfolio.risk_based import inverse_volatility_weights, sector_risk_parity
 from factorsieve.quality.feeds import approx_feed_cardinality, check_feed_constraints, universe_coverage
-from factorsieve.quality.store import audit_store_quality, price_gap_report
+from factorsieve.quality.histories import frozen_price_report, price_gap_report
+from factorsieve.quality.store import audit_store_quality
+from factorsieve.research.backtests import composite_quintile_returns, factor_portfolio_backtest
 from factorsieve.research.distributions import approx_pe_percentiles, approx_return_quantiles
 from factorsieve.research.earnings_seasons import (
     earnings_season_scorecard,
@@ -135,6 +138,8 @@ BY_TOPIC = {
         watchlist_volatility,
     ),
     "Research": (
+        composite_quintile_returns,
+        factor_portfolio_backtest,
         approx_return_quantiles,
         approx_pe_percentiles,
         earnings_season_scorecard,
@@ -172,8 +177,9 @@ BY_TOPIC = {
         check_feed_constraints,
         universe_coverage,
         approx_feed_cardinality,
-        audit_store_quality,
         price_gap_report,
+        frozen_price_report,
+        audit_store_quality,
     ),
     "Maintenance": (
         merge_late_actuals,
@@ -181,6 +187,7 @@ BY_TOPIC = {
         security_profile_history,
         price_restatement_audit,
         merge_restated_prices,
+        split_adjusted_prices,
     ),
     "Streaming": (
         stream_late_bar_report,

@@ -1,7 +1,7 @@
-"""Keep one row per key.
+"""Select rows by key.
 
-These are aggregates rather than windows: each task reduces its own rows before the shuffle, so a
-key that holds a third of the input costs no more than any other.
+One row per key is found by aggregation rather than by a window: each task reduces its own rows before
+the shuffle, so a key that holds a third of the input costs no more than any other.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,6 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_MAX_PUSHED_KEYS = 1000
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """The whole row with the lowest ``order`` per key, nulls included. Tied rows must be copies."""
@@ -20,6 +22,15 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     return _one_per_key(rows, key, order, F.max_by)
 
 
+def with_keys_of(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in ``wanted``.
+
+    A short list becomes a filter, by which the scan skips whole row groups. A long one is joined.
+    """
+    keys = [row[0] for row in wanted.select(key).take(_MAX_PUSHED_KEYS + 1)]
+    return rows.where(F.col(key).isin(keys)) if len(keys) <= _MAX_PUSHED_KEYS else rows.join(wanted, key, "left_semi")
+
+
 def _one_per_key(rows: DataFrame, key: Sequence[str], order: str, pick: Callable[[str, str], Column]) -> DataFrame:
     # Picking column by column keeps numeric rows in a hash aggregate; a struct would force a sort.
     picked = [pick(column, order).alias(column) for column in rows.columns if column not in key]

@@ -178,7 +178,8 @@ def _comparable(order: Sequence[SortKey]) -> Column:
 
 def _sample_cuts(rows: DataFrame, keys: Sequence[Column], cut_count: int) -> list[Column]:
     """For each key, a constant array of evenly spaced values from one sample of bounded size."""
-    sample = rows.orderBy(F.xxhash64(*rows.columns)).limit(cut_count * _SAMPLES_PER_CUT)
+    sample_size = cut_count * _SAMPLES_PER_CUT
+    sample = rows.sample(sample_size / max(rows.count(), sample_size), seed=0)
     cuts = sample.agg(
         *[F.filter(F.sort_array(F.collect_list(key)), lambda _, index: index % _SAMPLES_PER_CUT == 0) for key in keys]
     ).toDF(*[f"cuts{index}" for index in range(len(keys))])

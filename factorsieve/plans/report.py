@@ -33,7 +33,7 @@ def _section(name: str, rows: DataFrame, order: Sequence[Column | str], **shown:
 def preview_charts(charts: dict[str, DataFrame]) -> DataFrame:
     """The first rows of four charts, the last months of the sector curves, and the sector legend."""
 
-    def top(name: str, *order: Column | str, **shown: str) -> DataFrame:
+    def first_rows(name: str, *order: Column | str, **shown: str) -> DataFrame:
         return _section(name, charts[name].orderBy(*order).limit(PREVIEW_ROWS), order, label="ticker", **shown)
 
     curves = charts["sector_cumulative_returns"]
@@ -41,10 +41,10 @@ def preview_charts(charts: dict[str, DataFrame]) -> DataFrame:
     sectors = charts["peak_momentum"].select("sector_name").distinct()
     return union_all(
         [
-            top("watchlist_volatility", "ticker", "date", day="date", measure="vol_pct"),
-            top("peak_momentum", F.desc("momentum_pct"), "ticker", measure="momentum_pct"),
-            top("bounded_value_screen", "pe_ratio", "ticker", measure="pe_ratio"),
-            top("latest_surprise", "surprise_pct", "ticker", day="fiscal_quarter", measure="surprise_pct"),
+            first_rows("watchlist_volatility", "ticker", "date", day="date", measure="vol_pct"),
+            first_rows("peak_momentum", F.desc("momentum_pct"), "ticker", measure="momentum_pct"),
+            first_rows("bounded_value_screen", "pe_ratio", "ticker", measure="pe_ratio"),
+            first_rows("latest_surprise", "surprise_pct", "ticker", day="fiscal_quarter", measure="surprise_pct"),
             _section(
                 "sector_cumulative_returns",
                 curves.join(last_months, "month"),

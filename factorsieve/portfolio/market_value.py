@@ -3,11 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from factorsieve.factors.returns import month_end_prices
+from factorsieve.factors.returns import calendar_month_returns
 from factorsieve.factors.valuation import latest_prices, latest_quarter, with_public_quarter
-from factorsieve.factors.windows import history
 from factorsieve.folders import staged
-from factorsieve.functions.arithmetic import change
 from factorsieve.operators.ordering import Place, by_place, running_total, with_rankings
 from factorsieve.sources.market import MarketData
 
@@ -59,17 +57,10 @@ def cap_weights(values: DataFrame, multiple: float = CEILING_MULTIPLE) -> DataFr
 
 def value_weighted_returns(prices: DataFrame, fundamentals: DataFrame, classified: DataFrame) -> DataFrame:
     """Monthly sector returns, each member weighted by its market value as known at the month's start."""
-    by_month = history("month")
-    follows_on = F.lag("month").over(by_month) == F.add_months("month", -1)
-    months = (
-        month_end_prices(prices)
-        .withColumn("opening_price", F.when(follows_on, F.lag("month_end_price").over(by_month)))
-        .where("opening_price > 0 AND month_end_price > 0")
-    )
     value = F.col("opening_price").cast("double") * F.col("shares_outstanding")
-    monthly_return = change("month_end_price", "opening_price")
+    monthly_return = F.col("monthly_return")
     return (
-        with_public_quarter(months, _share_counts(fundamentals), on=F.col("month"))
+        with_public_quarter(calendar_month_returns(prices), _share_counts(fundamentals), on=F.col("month"))
         .where("shares_outstanding IS NOT NULL")
         .join(classified, "security_id")
         .groupBy("month", "sector_name")

@@ -249,6 +249,7 @@ def optimised_factor_portfolio(
         .join(data.classified, "security_id")
         .select(
             "month",
+            "security_id",
             "ticker",
             "sector_name",
             "composite_score",

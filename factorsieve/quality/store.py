@@ -1,4 +1,4 @@
-"""What is wrong with, or missing from, the stored tables."""
+"""Rules that stored rows should keep, and the rows that break them."""
 
 from collections.abc import Mapping
 from typing import NamedTuple
@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from factorsieve.factors.windows import history, so_far
+from factorsieve.factors.windows import history
 from factorsieve.folders import scratch_folder
 from factorsieve.functions.arithmetic import ratio
 from factorsieve.functions.labels import TIERS
@@ -82,54 +82,6 @@ def audit_prices(prices: DataFrame, securities: DataFrame) -> Audit:
     )
 
 
-def find_price_gaps(prices: DataFrame) -> DataFrame:
-    """The runs of trading days, from a security's first row on, with no row or a null price.
-
-    Trading days are the dates on which any security has a row. Gaps are read off the distance to
-    the security's next row, so no grid of securities by days is ever built.
-    """
-    # The calendar has one row per date whatever the size of the universe.
-    in_order = Window.orderBy("date")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    calendar = (
-        prices.select("date")
-        .distinct()
-        .withColumns(
-            {
-                "day": F.row_number().over(in_order),
-                "day_before": F.lag("date").over(in_order),
-                "day_after": F.lead("date").over(in_order),
-                "final_day": F.count("*").over(whole),
-                "final_date": F.max("date").over(whole),
-            }
-        )
-    )
-    # A row covers its own day and the days up to the next row. Every priced row opens a stretch.
-    rows = (
-        prices.select("security_id", "date", F.isnotnull("adj_close").alias("priced"))
-        .withColumn("stretch", F.count_if("priced").over(so_far()))
-        .join(F.broadcast(calendar), "date")
-        .withColumns(
-            {
-                "covered": F.coalesce(F.lead("day").over(history()), F.col("final_day") + 1) - F.col("day"),
-                "covered_to": F.coalesce(F.lead("day_before").over(history()), "final_date"),
-            }
-        )
-    )
-    return (
-        rows.where("NOT priced OR covered > 1")
-        .groupBy("security_id", "stretch")
-        .agg(
-            F.expr("min(if(priced, day_after, date))").alias("gap_start"),
-            F.max("covered_to").alias("gap_end"),
-            (F.sum("covered") - F.count_if("priced")).alias("missing_days"),
-            F.expr("count_if(NOT priced)").alias("null_rows"),
-            F.expr("bool_or(covered_to = final_date)").alias("is_open"),
-        )
-        .drop("stretch")
-    )
-
-
 def audit_store_quality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the keys of stored rows that are broken, incomplete or implausible, and count them by rule."""
     data = MarketData(spark, data_dir)
@@ -152,8 +104,3 @@ def audit_store_quality(spark: SparkSession, data_dir: str, output_dir: str | No
     )
     found = violations.groupBy("table_name", "rule").agg(F.count("*").alias("violations"))
     return checked.join(found, ["table_name", "rule"], "left").fillna(0)
-
-
-def price_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the runs of trading days on which a security has no price; they stretch every row-counted window."""
-    return find_price_gaps(MarketData(spark, data_dir).prices)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from factorsieve.factors.momentum import monthly_momentum
 from factorsieve.factors.windows import history
+from factorsieve.functions.arithmetic import compounded
 from factorsieve.operators.ordering import desc, in_top, ntile, with_rankings
 from factorsieve.sources.market import MarketData
 
@@ -16,11 +17,10 @@ def _with_quintile(months: DataFrame) -> DataFrame:
 def quintile_returns(momentum: DataFrame) -> DataFrame:
     """The equal-weighted return of each quintile in each month, and its compounded return so far."""
     members = _with_quintile(momentum.select("security_id", "month", "momentum", "monthly_return").dropna())
-    growth = F.product(F.col("mean_return") + 1).over(Window.partitionBy("quintile").orderBy("month"))
     return (
         members.groupBy("month", "quintile")
         .agg(F.count("*").alias("members"), F.avg("monthly_return").alias("mean_return"))
-        .withColumn("cumulative_return", growth - 1)
+        .withColumn("cumulative_return", compounded("mean_return", Window.partitionBy("quintile").orderBy("month")))
     )
 
 

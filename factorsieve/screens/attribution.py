@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from factorsieve.conventions import AS_OF
 from factorsieve.factors.returns import first_to_last_returns
-from factorsieve.functions.arithmetic import percent
+from factorsieve.functions.arithmetic import compounded, percent
 from factorsieve.functions.dates import months_before
 from factorsieve.sources.market import MarketData
 
@@ -33,10 +33,10 @@ def attribute_sectors(sector_returns: DataFrame, as_of: date, months: int = 12)
     """
     sector, universe = F.col("sector_return"), F.col("universe_return")
     year = Window.partitionBy("sector_name").orderBy("month").rowsBetween(-11, 0)
-    compounded = F.when(F.min(sector).over(year) >= -1, F.product(sector + 1).over(year) - 1)
+    year_return = F.when(F.min(sector).over(year) >= -1, compounded(sector, year))
     return (
         sector_returns.withColumns(
-            {"universe_return": F.avg(sector).over(Window.partitionBy("month")), "compounded": compounded}
+            {"universe_return": F.avg(sector).over(Window.partitionBy("month")), "year_return": year_return}
         )
         .where(F.col("month") >= months_before(as_of, months).replace(day=1))
         .select(
@@ -46,7 +46,7 @@ def attribute_sectors(sector_returns: DataFrame, as_of: date, months: int = 12)
             percent(universe, 3).alias("universe_return_pct"),
             percent(sector - universe, 3).alias("active_return_pct"),
             # Rounding twice first removes binary noise that would tip an exact half the wrong way.
-            F.round(F.round(F.col("compounded") * 100, 10), 2).alias("trailing_12m_cum_return_pct"),
+            F.round(F.round(F.col("year_return") * 100, 10), 2).alias("trailing_12m_cum_return_pct"),
         )
         .orderBy(F.desc("month"), F.desc_nulls_first("active_return_pct"), "sector_name")
     )

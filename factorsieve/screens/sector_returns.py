@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from factorsieve.conventions import AS_OF
 from factorsieve.factors.returns import compound_by_month
 from factorsieve.folders import scratch_folder, staged
+from factorsieve.functions.arithmetic import compounded
 from factorsieve.functions.dates import months_before
 from factorsieve.operators.reshape import pivot_wide, wide_cells
 from factorsieve.sources.market import MarketData
@@ -39,11 +40,11 @@ def with_completeness(sector_returns: DataFrame) -> DataFrame:
 def cumulate_returns(sector_returns: DataFrame) -> DataFrame:
     """Compound each sector's returns over all complete months so far."""
     months_so_far = Window.partitionBy("sector_name").orderBy("month")
-    growth = F.product(F.col("monthly_return_pct") / 100 + 1).over(months_so_far)
+    so_far = compounded(F.col("monthly_return_pct") / 100, months_so_far)
     return (
         with_completeness(sector_returns)
         .where("complete")
-        .select("month", "sector_name", ((growth - 1) * 100).alias("cumulative_return_pct"))
+        .select("month", "sector_name", (so_far * 100).alias("cumulative_return_pct"))
         .orderBy("month", "sector_name")
     )
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from factorsieve.conventions import AS_OF, TRADING_DAYS_PER_YEAR
 from factorsieve.factors.volatility import FRAME_DAYS, with_price_volatility
 from factorsieve.functions.dates import months_before
+from factorsieve.operators.keyed import with_keys_of
 from factorsieve.sources.market import MarketData
 
 
@@ -43,4 +44,5 @@ def watchlist_volatility(
     """
     data = MarketData(spark, data_dir)
     last_year = data.prices.where(F.col("date") >= months_before(as_of, 12))
-    return volatility_by_ticker(last_year, data.watched(watchlist))
+    watched = data.watched(watchlist)
+    return volatility_by_ticker(with_keys_of(last_year, watched, "security_id"), watched)

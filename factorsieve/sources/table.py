@@ -150,13 +150,12 @@ class Table:
 
         number = earlier[-1].number + 1 if earlier else 1
         write = _Write("-".join(filter(None, [f"{number:08d}", kind, label])), number, kind, label)
-        (
-            rows.to(self.schema)
-            .withColumns(self._layout)
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            .partitionBy(*self._layout)
-            .parquet(f"{self.path}/{write.folder}")
-        )
+        rows = rows.to(self.schema)
+        if self._layout:
+            # Spark sorts by the folders anyway. Sorting by the key too lets readers skip on it.
+            rows = rows.withColumns(self._layout).sortWithinPartitions(*self._layout, *self.key)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.partitionBy(*self._layout).parquet(f"{self.path}/{write.folder}")
         if self._max_writes is not None and len(self._current_writes()) > self._max_writes:
             self.compact()
         return self._scan(write)

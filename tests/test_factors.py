@@ -12,7 +12,8 @@ from factorsieve.factors.returns import with_daily_return
 from factorsieve.factors.risk import deepest_drawdowns, max_drawdown, trailing_betas
 from factorsieve.factors.valuation import point_in_time_valuation
 from factorsieve.factors.volatility import ewma_volatility, weighted_volatility, with_price_volatility
-from factorsieve.quality.store import price_gap_report
+from factorsieve.maintenance.splits import split_adjusted_prices
+from factorsieve.quality.histories import frozen_price_report, price_gap_report
 from factorsieve.sources.market import MarketData
 from tests.support import assert_same_table, closes, rows, weekdays
 
@@ -69,3 +70,21 @@ def test_gaps_join_absent_rows_and_null_prices_across_a_weekend(spark, market):
         (2, "2025-01-10", "2025-01-13", 2, 1, False),
         (2, "2025-01-15", "2025-01-16", 2, 0, True),
     ]
+
+
+def test_a_frozen_run_outlasts_a_null_price(spark, market):
+    folder = market(daily_prices=closes(1, weekdays("2025-01-06", 10), [2, 2, None, 2, 3, 3, 2, 2, 2, None]))
+    assert sorted(rows(frozen_price_report(spark, folder, min_days=3))) == [
+        (1, "2025-01-06", "2025-01-09", 3, 2.0, False),
+        (1, "2025-01-14", "2025-01-16", 3, 2.0, True),
+    ]
+
+
+def test_splits_are_undone_but_a_crash_is_not(spark, market):
+    folder = market(daily_prices=closes(1, weekdays("2025-01-06", 5), [100, 51, None, 30, 300]))
+    assert rows(split_adjusted_prices(spark, folder).orderBy("date"), "split_ratio", "adjusted_close") == [
+        (None, 500.0),
+        (2.0, 510.0),
+        (None, 300.0),
+        (0.1, 300.0),
+    ]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from factorsieve.operators.asof import join_as_of
 from factorsieve.operators.components import connected_components
 from factorsieve.operators.ids import assign_ids
-from factorsieve.operators.keyed import first_per_key, last_per_key
+from factorsieve.operators.keyed import first_per_key, last_per_key, with_keys_of
 from factorsieve.operators.ordering import average_rank, desc, medians, ntile, rank, running_total, with_rankings
 from factorsieve.operators.reshape import pivot_wide
 from factorsieve.operators.tiles import map_tiles_between, map_tiles_within
@@ -74,6 +74,12 @@ def test_one_row_per_key_keeps_its_nulls(spark):
     assert rows(last_per_key(arrivals, ["k"], "seq")) == [("k", None, 3)]
 
 
+@pytest.mark.parametrize("wanted", [0, 3, 1500])
+def test_short_and_long_lists_of_keys_select_the_same_way(spark, wanted):
+    selected = with_keys_of(spark.range(2000), spark.range(wanted).union(spark.range(wanted)), "id")
+    assert sorted(rows(selected)) == [(key,) for key in range(wanted)]
+
+
 def test_as_of_join_takes_a_fact_from_its_own_day_and_does_not_fill_its_nulls(spark):
     days = small_frame(spark, [(1, 4), (1, 5), (1, 6), (1, 9), (2, 9)], "k int, t int")
     facts = small_frame(spark, [(1, 5, "first"), (1, 8, None), (3, 1, "other")], "k int, since int, fact string")

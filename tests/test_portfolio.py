@@ -9,8 +9,10 @@ import pytest
 from factorsieve.portfolio.market_value import cap_weights
 from factorsieve.portfolio.optimiser import Mandate, optimise_weights, optimised_factor_portfolio
 from factorsieve.portfolio.risk_based import sector_risk_parity
+from factorsieve.research.backtests import factor_portfolio_backtest, realise_positions
 from factorsieve.session import small_frame
-from tests.support import by_key, closes, listed, sql_frame, weekdays
+from factorsieve.sources.market import MarketData
+from tests.support import by_key, closes, listed, rows, sql_frame, weekdays
 
 SECTOR_DAYS = """
 SELECT date, sector_name, avg(daily_return) AS value
@@ -110,3 +112,29 @@ def test_weights_come_close_to_the_best_possible_and_costs_curb_trading(optimise
 def test_a_senseless_mandate_is_refused():
     with pytest.raises(ValueError):
         Mandate(risk_target=0)
+
+
+def test_positions_earn_the_following_months_return_less_their_cost(spark, market):
+    month_ends = ["2025-01-31", "2025-02-28", "2025-03-31"]
+    folder = market(daily_prices=closes(1, month_ends, [10, 15, 30]) + closes(2, month_ends[:2], [8, 6]))
+    positions = small_frame(
+        spark,
+        [
+            (date(2025, month, 1), security_id, weight, trade, abs(trade) / 8, 4.0)
+            for month in (1, 2, 3)
+            for security_id, weight in ((1, 0.5), (2, -0.5))
+            for trade in [weight if month == 1 else 0.0]
+        ],
+        "month date, security_id bigint, weight double, trade double, cost double, portfolio_vol_pct double",
+    )
+    realised = realise_positions(positions, MarketData(spark, folder).prices)
+    assert rows(realised, "month", "turnover", "gross_return", "net_return", "cumulative_return") == [
+        ("2025-02-01", 1.0, 0.375, 0.25, 0.25),
+        ("2025-03-01", 0.0, 0.5, 0.5, 0.875),
+    ]
+
+
+def test_realised_risk_is_near_the_target(spark, samples):
+    months = factor_portfolio_backtest(spark, str(samples / "sf0.1")).toPandas()
+    assert len(months) == 17
+    assert months.gross_return.std() * 12**0.5 == pytest.approx(Mandate.risk_target, rel=0.5)

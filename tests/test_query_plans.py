@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import DataFrame
 
 from factorsieve.jobs import BY_NAME
-from tests.support import as_if_large
+from factorsieve.models.bad_ticks import score_bars
+from factorsieve.sources.market import MarketData
+from tests.support import as_if_large, closes, listed, weekdays
 
 
 def plan_of(frame: DataFrame) -> str:
@@ -68,3 +70,21 @@ def test_look_backs_reach_the_scan_which_reads_three_columns(plan, name):
     (scan,) = [line for line in plan(name).splitlines() if "daily_prices.parquet" in line]
     assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(date,2024", scan)
     assert "ReadSchema: struct<security_id:bigint,date:date,adj_close:decimal(12,4)>" in scan
+
+
+def test_the_watch_list_reaches_the_price_scan(plan):
+    assert re.search(r"daily_prices.parquet.*PushedFilters: .*In\(security_id", plan("watchlist_volatility"))
+
+
+def test_a_hot_symbols_rows_are_split_where_every_raw_row_is_joined(spark, market):
+    session = as_if_large(spark)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    values = [f"double(id) AS {column}" for column in ("open", "high", "low", "close", "volume")]
+    feed = session.range(0, 20_000, 1, 4).selectExpr(
+        "if(id % 10 = 0, string(id), 'HOT') AS symbol", "TIMESTAMP_NTZ '2025-08-01' AS ts", *values, "id AS seq"
+    )
+    data = MarketData(session, market(**listed(HOT="X"), daily_prices=closes(1, weekdays("2025-01-06", 3), [1, 2, 3])))
+    scores = score_bars(feed, data.prices, data.securities)
+    assert len(scores.collect()) == 20_000
+    assert "skew=true" in plan_of(scores)
