@@ -2,11 +2,14 @@
 
 import argparse
 import inspect
+import sys
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from types import UnionType
 from typing import get_args, get_origin, get_type_hints
 
+from pyspark.errors import AnalysisException
+
 from factorsieve.jobs import BY_NAME, BY_TOPIC
 from factorsieve.session import build_session
 
@@ -17,14 +20,17 @@ _TODAY_BY_DEFAULT = ("as_of", "load_date")
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, then show its result or write it to a new folder."""
     options = vars(build_parser().parse_args(arguments))
-    job, master, rows = BY_NAME[options.pop("job")], options.pop("master"), options.pop("show")
+    job, rows = BY_NAME[options.pop("job")], options.pop("show")
     target, target_format = options.pop("save_to"), options.pop("save_as")
-
-    result = job(build_session(master), **options)
-    if target:
-        result.write.options(header=True, escape='"').save(target, format=target_format)
-    else:
-        result.show(rows, truncate=False)
+    spark = build_session(options.pop("master"), options.pop("conf"))
+    try:
+        result = job(spark, **options)
+        if target:
+            result.write.options(header=True, escape='"').save(target, format=target_format)
+        else:
+            result.show(rows, truncate=False)
+    except (AnalysisException, FileNotFoundError, ValueError) as mistake:
+        sys.exit(f"factorsieve: {mistake}")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -41,6 +47,7 @@ def build_parser() -> argparse.ArgumentParser:
         _add_job_options(command, job)
         run = command.add_argument_group("running")
         run.add_argument("--master", help="the Spark master, unless spark-submit chooses it")
+        run.add_argument("--conf", help="Spark settings", **_parsing_of(Mapping[str, str]))
         run.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print (default: 20)")
         run.add_argument("--save-to", metavar="NEW_FOLDER", help="write the whole result instead of printing it")
         run.add_argument("--save-as", choices=("parquet", "csv", "json"), default="parquet")

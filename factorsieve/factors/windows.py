@@ -13,6 +13,8 @@ def history(order: str = "date", security: str = "security_id") -> WindowSpec:
 
 def trailing(rows: int, order: str = "date", security: str = "security_id") -> WindowSpec:
     """The current row and those before it, ``rows`` at most in all."""
+    if rows < 1:
+        raise ValueError("a frame must span at least one row")
     return history(order, security).rowsBetween(1 - rows, 0)
 
 

@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -32,12 +34,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("factorsieve").config(map={**SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    # Spark cannot merge the partitions of streaming state, and its default of 200 swamps one machine.
+    if spark.sparkContext.master.startswith("local") and not spark.conf.get(_SHUFFLE_PARTITIONS, None):
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, from which operators size their own partitioning."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

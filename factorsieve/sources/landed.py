@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from factorsieve.folders import staged
+from factorsieve.folders import Folder, staged
 from factorsieve.functions.conversion import finite
 from factorsieve.operators.reshape import union_all
-from factorsieve.session import map_together
+from factorsieve.session import map_together, small_frame
 from factorsieve.sources.market import MarketData
-from factorsieve.sources.schemas import FEEDS, TableSpec
+from factorsieve.sources.schemas import FEEDS, UNIVERSE, WATCHLIST, TableSpec
 from factorsieve.sources.table import save
 
 # The names that landed files use where they differ from the feed's columns.
@@ -19,8 +19,18 @@ LANDED_NAMES = {"long_name": "longName", "market_cap": "marketCap"}
 
 _RAW = "raw_record"
 _READ_OPTIONS = {
-    # Text may hold line breaks. With a null marker that never occurs, "" stays apart from no value.
-    "csv": {"header": True, "enforceSchema": False, "multiLine": True, "escape": '"', "nullValue": "\0"},
+    "csv": {
+        "header": True,
+        "enforceSchema": False,
+        "multiLine": True,
+        "escape": '"',
+        # With a null marker that never occurs, a quoted empty text stays apart from no value.
+        "nullValue": "\0",
+        # Java's spellings, NaN and Infinity, are always understood. These are Python's and C's.
+        "nanValue": "nan",
+        "positiveInf": "inf",
+        "negativeInf": "-inf",
+    },
     "json": {},
     "parquet": {},
 }
@@ -37,7 +47,8 @@ def read_landed(spark: SparkSession, feed: TableSpec, path: str, file_format: st
     """Read CSV with headers, JSON lines or Parquet in the feed's declared schema.
 
     JSON records may lack keys and have others. A record with a value of the wrong type, or without
-    a ``seq``, is malformed and is written to the table ``quarantine_dir``.
+    a ``seq``, is malformed and is written to the table ``quarantine_dir``. CSV text may hold line
+    breaks, so each CSV file is read by one task: land a large feed as many files.
     """
     if file_format not in _READ_OPTIONS:
         raise ValueError(f"unknown format {file_format!r}; choose from {list(_READ_OPTIONS)}")
@@ -72,17 +83,20 @@ def summarise_landed_bars(bars: Landed) -> DataFrame:
 def import_landed_feeds(spark: SparkSession, data_dir: str, landing_dir: str, file_format: str = "json") -> DataFrame:
     """Make the files under ``<landing_dir>/<feed name>`` the folder's next delivery, and count their rows.
 
-    Malformed records go to ``malformed/<feed name>`` in ``data_dir``.
+    Malformed records go to ``malformed/<feed name>`` in ``data_dir``. A ``universe`` or ``watchlist``
+    landed beside the feeds, as text with one symbol per line, replaces the folder's own.
     """
     data = MarketData(spark, data_dir)
-
-    def import_feed(feed: TableSpec) -> DataFrame:
-        quarantine_dir = f"{data.folder}/malformed/{feed.name}"
-        landed = read_landed(spark, feed, f"{landing_dir}/{feed.name}", file_format, quarantine_dir)
-        return data.table(feed).replace(landed.good).agg(
-            F.lit(feed.name).alias("feed"),
-            F.count("*").alias("good_rows"),
-            F.lit(landed.malformed.count()).cast("bigint").alias("malformed_rows"),
-        )
-
-    return union_all(map_together(spark, import_feed, FEEDS))
+    symbol_lists = [spec for spec in (UNIVERSE, WATCHLIST) if Folder(spark, landing_dir).holds(spec.name)]
+
+    def import_table(spec: TableSpec) -> tuple[str, int, int]:
+        path = f"{landing_dir}/{spec.name}"
+        if spec in symbol_lists:
+            good, malformed_rows = spark.read.text(path).toDF("symbol").where("symbol != ''"), 0
+        else:
+            good, malformed = read_landed(spark, spec, path, file_format, f"{data.folder}/malformed/{spec.name}")
+            malformed_rows = malformed.count()
+        return spec.name, data.table(spec).replace(good).count(), malformed_rows
+
+    counts = map_together(spark, import_table, [*symbol_lists, *FEEDS])
+    return small_frame(spark, counts, "table_name string, good_rows bigint, malformed_rows bigint")

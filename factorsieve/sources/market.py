@@ -47,6 +47,8 @@ class MarketData:
         table = self.table(spec)
         if table.exists():
             return table.read()
+        if not self.holds(spec):
+            raise FileNotFoundError(f"{self.folder} has no table {spec.name}")
         return self.spark.read.schema(spec.schema).parquet(f"{table.path}.parquet")
 
     @property

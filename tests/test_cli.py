@@ -35,8 +35,19 @@ def test_mistakes_are_refused_before_spark_starts(line):
         parse(line)
 
 
-def test_a_result_is_printed_or_saved(spark, odd_market, tmp_path, capsys, monkeypatch):
-    monkeypatch.setattr("factorsieve.cli.build_session", lambda master: spark)
+@pytest.fixture
+def shared_session(spark, monkeypatch):
+    monkeypatch.setattr("factorsieve.cli.build_session", lambda master, settings: spark)
+
+
+def test_mistakes_found_later_end_in_one_line(shared_session, odd_market, tmp_path):
+    with pytest.raises(SystemExit, match="has no table daily_prices"):
+        main(["daily_returns", str(tmp_path)])
+    with pytest.raises(SystemExit, match="at least one row"):
+        main(["rolling_volatility", odd_market, "--days", "0"])
+
+
+def test_a_result_is_printed_or_saved(shared_session, odd_market, tmp_path, capsys):
     command = ["watchlist_volatility", odd_market, "--as-of", "2025-06-13", "--watchlist", "T3"]
     main([*command, "--show", "1"])
     assert "|T3    |2024-06-13|NULL   |" in capsys.readouterr().out

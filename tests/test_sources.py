@@ -15,7 +15,7 @@ from tests.support import assert_same_table, by_key, rows
 LANDED_BARS = {
     "csv": [
         "symbol,ts,open,high,low,close,volume,seq",
-        " a ,2024-09-29 02:30:00.000001,1,Infinity,,2.5,NaN,1",
+        " a ,2024-09-29 02:30:00.000001,nan,Infinity,-inf,2.5,NaN,1",
         " a ,2024-09-30 16:00:00,1,1,1,bad,1,2",
         "cut off",
     ],
@@ -55,9 +55,11 @@ def test_all_feeds_survive_landing_unchanged(spark, odd_market, tmp_path, file_f
             ignoreTrailingWhiteSpace=False,
             timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
         ).save(f"{tmp_path}/landing/{feed.name}", format=file_format)
+    (tmp_path / "landing/universe").write_text("A\n B\n\n")
 
     counts = import_landed_feeds(spark, f"{tmp_path}/data", f"{tmp_path}/landing", file_format)
     assert counts.agg(F.sum("malformed_rows")).first()[0] == 0
+    assert rows(MarketData(spark, f"{tmp_path}/data").universe) == [("A",), (" B",)]
     for feed, records in feeds.items():
         assert_same_table(MarketData(spark, f"{tmp_path}/data").read(feed).toArrow(), records.toArrow(), feed.name)
 
