@@ -31,8 +31,8 @@ from factorsieve.plans.daily_run import feeds_to_composite_ranking
 from factorsieve.plans.load import load_market_feeds, resume_interrupted_load
 from factorsieve.plans.publish import publish_screens
 from factorsieve.plans.report import analysis_report
+from factorsieve.portfolio.long_short import optimised_factor_portfolio
 from factorsieve.portfolio.market_value import cap_weighted_sector_returns, capped_sector_weights
-from factorsieve.portfolio.optimiser import optimised_factor_portfolio
 from factorsieve.portfolio.risk_based import inverse_volatility_weights, sector_risk_parity
 from factorsieve.quality.feeds import approx_feed_cardinality, check_feed_constraints, universe_coverage
 from factorsieve.quality.histories import frozen_price_report, price_gap_report
@@ -153,9 +153,9 @@ BY_TOPIC = {
         allocation_selection_attribution,
     ),
     "Portfolios": (
+        optimised_factor_portfolio,
         capped_sector_weights,
         cap_weighted_sector_returns,
-        optimised_factor_portfolio,
         inverse_volatility_weights,
         sector_risk_parity,
     ),

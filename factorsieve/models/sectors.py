@@ -68,5 +68,5 @@ def sector_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest a sector for securities that have none or 'Unknown', and check the label of the rest."""
     data = MarketData(spark, data_dir)
     known_sectors = data.sectors.where(F.col("sector_name") != UNKNOWN_SECTOR)
-    labels = data.securities.join(known_sectors, "sector_id", "left")
-    return classify_sectors(return_vectors(data.prices).join(labels, "security_id"))
+    securities = return_vectors(data.prices).join(data.securities, "security_id")
+    return classify_sectors(securities.join(known_sectors, "sector_id", "left"))

@@ -7,7 +7,7 @@ from factorsieve.factors.returns import calendar_month_returns
 from factorsieve.factors.valuation import latest_prices, latest_quarter, with_public_quarter
 from factorsieve.folders import staged
 from factorsieve.operators.ordering import Place, by_place, running_total, with_rankings
-from factorsieve.sources.market import MarketData
+from factorsieve.sources.market import Listings, MarketData
 
 # The most that a security may weigh, as a multiple of an equal weight in its sector.
 CEILING_MULTIPLE = 3.0
@@ -55,14 +55,14 @@ def cap_weights(values: DataFrame, multiple: float = CEILING_MULTIPLE) -> DataFr
     )
 
 
-def value_weighted_returns(prices: DataFrame, fundamentals: DataFrame, classified: DataFrame) -> DataFrame:
+def value_weighted_returns(prices: DataFrame, fundamentals: DataFrame, listings: Listings) -> DataFrame:
     """Monthly sector returns, each member weighted by its market value as known at the month's start."""
     value = F.col("opening_price").cast("double") * F.col("shares_outstanding")
     monthly_return = F.col("monthly_return")
     return (
         with_public_quarter(calendar_month_returns(prices), _share_counts(fundamentals), on=F.col("month"))
         .where("shares_outstanding IS NOT NULL")
-        .join(classified, "security_id")
+        .transform(listings.label)
         .groupBy("month", "sector_name")
         .agg(
             F.count("*").alias("members"),
@@ -79,11 +79,11 @@ def value_weighted_returns(prices: DataFrame, fundamentals: DataFrame, classifie
 def capped_sector_weights(spark: SparkSession, data_dir: str, multiple: float = CEILING_MULTIPLE) -> DataFrame:
     """Market-value weights within each sector, with the excess of giants passed on to the others."""
     data = MarketData(spark, data_dir)
-    values = market_values(data.prices, data.fundamentals).join(data.classified, "security_id")
+    values = data.listings.label(market_values(data.prices, data.fundamentals))
     return cap_weights(values.select("ticker", "sector_name", "market_value"), multiple)
 
 
 def cap_weighted_sector_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sector returns weighted by market value, and each sector's contribution to the market's."""
     data = MarketData(spark, data_dir)
-    return value_weighted_returns(data.prices, data.fundamentals, data.classified)
+    return value_weighted_returns(data.prices, data.fundamentals, data.listings)

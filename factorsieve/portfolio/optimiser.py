@@ -1,17 +1,16 @@
-"""A monthly long-short portfolio on the composite score.
+"""Optimal monthly long and short weights, found without gathering the securities in one place.
 
-At each month's end the weights ``w`` maximise expected return less trading costs,
+In each month the weights ``w`` maximise expected return less trading costs,
 
     sum(alpha * w) - trading_cost * sum(abs(w - last month's w))
 
 subject to: each sector's weights add up to zero, no weight exceeds the position limit, and
-``sum(variance * w ** 2)`` stays within the risk target. Sector neutrality cancels market and sector
-moves, so ``variance`` is that of a security's returns against its sector.
+``sum(variance * w ** 2)`` stays within the risk target.
 
 The constraints are priced rather than enforced (dual decomposition). Given a price on each month's
 risk and on each sector's net weight, every security finds its own best path of weights in closed
-form, in parallel. A pass adds up the breaches per sector and month, and the prices are adjusted
-until none is left. Only those totals are ever collected.
+form, in parallel. A pass adds up the breaches in each cell, that is each sector and month, and the
+prices are adjusted until none is left. Only the cells' totals are ever collected.
 """
 
 import logging
@@ -22,23 +21,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorsieve.conventions import TRADING_DAYS_PER_YEAR
-from factorsieve.factors.returns import traded_returns
-from factorsieve.factors.windows import trailing
 from factorsieve.folders import staged
 from factorsieve.functions.arithmetic import clamp
-from factorsieve.functions.dates import month_of
-from factorsieve.screens.composite import monthly_composite_scores
-from factorsieve.session import run_together, small_frame
-from factorsieve.sources.market import MarketData
+from factorsieve.session import small_frame
 
 _log = logging.getLogger(__name__)
 
-_RISK_MONTHS = 6
-# Daily moves beyond this are mostly unadjusted splits, and count only this much towards risk.
-_LARGEST_MOVE = 0.25
-# No security is believed to be calmer than this, as a yearly deviation against its sector.
-_LOWEST_VOLATILITY = 0.10
+_CELL = ["sector_name", "month"]
+# One month of a security's path. ``give`` is how far its ideal weight moves per unit of expected return.
+_STEP = "struct<month: date, weight: double, variance: double, give: double>"
 
 _MAX_PASSES = 60
 # Prices are settled once risk and net weights are this close to their targets, relatively.
@@ -49,58 +40,24 @@ _LOWEST_RISK_PRICE = 0.25
 
 @dataclass(frozen=True)
 class Mandate:
-    """The portfolio's limits and beliefs, all as fractions of capital.
+    """The portfolio's limits, as fractions of capital.
 
-    ``risk_target`` is a yearly standard deviation and ``trading_cost`` is paid on each unit traded.
-    ``information_coefficient`` is the correlation that the score is believed to have with returns.
+    ``risk_target`` is a yearly standard deviation, and ``trading_cost`` is paid on each unit traded.
     """
 
     risk_target: float = 0.04
     position_limit: float = 0.02
     trading_cost: float = 0.001
-    information_coefficient: float = 0.05
 
     def __post_init__(self):
-        if min(self.risk_target, self.position_limit, self.information_coefficient) <= 0 or self.trading_cost < 0:
-            raise ValueError("limits and the information coefficient must be positive, and the cost not negative")
+        if self.risk_target <= 0 or self.position_limit <= 0 or self.trading_cost < 0:
+            raise ValueError("the risk target and position limit must be positive, and the cost not negative")
 
     @property
     def monthly_variance(self) -> float:
         return self.risk_target**2 / 12
 
 
-def specific_variances(prices: DataFrame, classified: DataFrame) -> DataFrame:
-    """The monthly ``variance`` of each security against its sector, from the half year up to each month."""
-    returns = (
-        traded_returns(prices)
-        .join(classified, "security_id")
-        .select("security_id", "sector_name", "date", clamp("daily_return", _LARGEST_MOVE).alias("move"))
-    )
-    sectors = staged(returns.groupBy("sector_name", "date").agg(F.avg("move").alias("sector_move")))
-    frame = trailing(_RISK_MONTHS, "month")
-    yearly = F.sum("squares").over(frame) / F.sum("days").over(frame) * TRADING_DAYS_PER_YEAR
-    return (
-        returns.join(sectors, ["sector_name", "date"])
-        .groupBy("security_id", "sector_name", month_of("date").alias("month"))
-        .agg(F.expr("sum(pow(move - sector_move, 2))").alias("squares"), F.count("*").alias("days"))
-        .withColumn("variance", F.greatest(yearly, F.lit(_LOWEST_VOLATILITY**2)) / 12)
-        .drop("squares", "days")
-    )
-
-
-def expected_returns(scores: DataFrame, variances: DataFrame, mandate: Mandate) -> DataFrame:
-    """Grinold's rule: ``alpha`` is skill times volatility times the standardised score. Low scores are good."""
-    key = ["security_id", "month"]
-    candidates = staged(scores.select(*key, "composite_score").join(variances, key))
-    months = candidates.groupBy("month").agg(
-        F.avg("composite_score").alias("typical"), F.stddev_pop("composite_score").alias("spread")
-    )
-    alpha = F.expr("zeroifnull(try_divide(typical - composite_score, spread)) * sqrt(variance)")
-    return candidates.join(F.broadcast(months), "month").select(
-        *candidates.columns, (alpha * mandate.information_coefficient).alias("alpha")
-    )
-
-
 def optimise_weights(candidates: DataFrame, mandate: Mandate) -> DataFrame:
     """The ``weight`` of each security and month, from its ``sector_name``, ``alpha`` and ``variance``.
 
@@ -110,20 +67,12 @@ def optimise_weights(candidates: DataFrame, mandate: Mandate) -> DataFrame:
     spark = candidates.sparkSession
     months = F.sort_array(F.collect_list(F.struct("month", "alpha", "variance")))
     paths = staged(candidates.groupBy("security_id", "sector_name").agg(months.alias("months")))
-    best_path = _best_path(mandate)
-
-    def respond(prices: pd.DataFrame) -> DataFrame:
-        quoted = [
-            (sector, [(cell.month, (cell.risk_price, cell.net_price)) for cell in cells.itertuples()])
-            for sector, cells in prices.groupby("sector_name")
-        ]
-        quotes = small_frame(spark, quoted, "sector_name string, prices map<date, struct<risk: double, net: double>>")
-        return paths.join(quotes, "sector_name").select("security_id", "sector_name", F.inline(best_path))
+    best_steps = F.inline(_best_path(mandate))
 
     prices = _frictionless_prices(candidates, mandate)
     for _ in range(_MAX_PASSES):
-        weights = respond(prices)
-        cells = prices.merge(_totals(weights))
+        weights = paths.join(_quotes(spark, prices), "sector_name").select("security_id", "sector_name", best_steps)
+        cells = prices.merge(_totals(weights), on=_CELL)
         prices, breach = _reprice(cells, mandate)
         if breach <= _TOLERANCE:
             break
@@ -135,13 +84,13 @@ def optimise_weights(candidates: DataFrame, mandate: Mandate) -> DataFrame:
         _final_scales(cells, mandate).itertuples(index=False),
         "sector_name string, month date, long_scale double, short_scale double, portfolio_vol_pct double",
     )
-    return weights.join(scales, ["sector_name", "month"]).selectExpr(
+    return weights.join(scales, _CELL).selectExpr(
         "month", "security_id", "weight * if(weight > 0, long_scale, short_scale) AS weight", "portfolio_vol_pct"
     )
 
 
 def _best_path(mandate: Mandate) -> Column:
-    """A security's best weight in each of its months at the quoted prices, given the month before."""
+    """A security's best weight in each of its ``months`` at the quoted ``prices``, given the month before."""
 
     def extend(path: Column, now: Column) -> Column:
         price, last = F.col("prices")[now.month], F.try_element_at(path, F.lit(-1))
@@ -150,115 +99,83 @@ def _best_path(mandate: Mandate) -> Column:
         ideal = (now.alpha - price.net) * give
         # Trading pays only up to a band around the ideal weight; inside it the position is left alone.
         weight = clamp(ideal + clamp(held - ideal, give * mandate.trading_cost), mandate.position_limit)
-        return F.array_append(path, F.struct(now.month, weight, now.variance, give).cast(step_type))
+        return F.array_append(path, F.struct(now.month, weight, now.variance, give).cast(_STEP))
 
-    step_type = "struct<month: date, weight: double, variance: double, give: double>"
-    return F.aggregate("months", F.array().cast(f"array<{step_type}>"), extend)
+    return F.aggregate("months", F.array().cast(f"array<{_STEP}>"), extend)
+
+
+def _quotes(spark: SparkSession, prices: pd.DataFrame) -> DataFrame:
+    """The cells' prices as one map per sector."""
+    sectors = [
+        (sector, [(cell.month, (cell.risk_price, cell.net_price)) for cell in cells.itertuples()])
+        for sector, cells in prices.groupby("sector_name")
+    ]
+    return small_frame(spark, sectors, "sector_name string, prices map<date, struct<risk: double, net: double>>")
+
+
+def _sum_by_cell(rows: DataFrame, **terms: str) -> pd.DataFrame:
+    return rows.groupBy(_CELL).agg(*[F.expr(f"sum({term}) AS {name}") for name, term in terms.items()]).toPandas()
 
 
 def _frictionless_prices(candidates: DataFrame, mandate: Mandate) -> pd.DataFrame:
     """The prices that would be exact without costs and position limits."""
-    cells = (
-        candidates.groupBy("sector_name", "month")
-        .agg(
-            F.expr("sum(alpha / variance) / sum(1 / variance)").alias("net_price"),
-            F.expr("sum(alpha * alpha / variance) - pow(sum(alpha / variance), 2) / sum(1 / variance)").alias("signal"),
-        )
-        .toPandas()
-    )
-    signal = cells.pop("signal").groupby(cells.month).transform("sum").clip(lower=1e-12)
+    sums = _sum_by_cell(candidates, ones="1 / variance", alphas="alpha / variance", squares="alpha * alpha / variance")
+    net_price = sums.alphas / sums.ones
+    signal = (sums.squares - net_price * sums.alphas).groupby(sums.month).transform("sum").clip(lower=1e-12)
     risk_price = np.sqrt(signal / mandate.monthly_variance)
-    return cells.assign(risk_price=risk_price, lowest_risk_price=risk_price * _LOWEST_RISK_PRICE)
+    prices = sums[_CELL].assign(net_price=net_price, risk_price=risk_price, net_streak=0, risk_streak=0)
+    return prices.assign(lowest_risk_price=risk_price * _LOWEST_RISK_PRICE)
 
 
 def _totals(weights: DataFrame) -> pd.DataFrame:
-    totals = {
-        "long": "greatest(weight, 0)",
-        "short": "greatest(-weight, 0)",
-        "risk": "variance * weight * weight",
-        "long_risk": "variance * pow(greatest(weight, 0), 2)",
-        "give": "give",
-    }
-    cells = weights.groupBy("sector_name", "month")
-    return cells.agg(*[F.expr(f"sum({term}) AS {name}") for name, term in totals.items()]).toPandas()
+    return _sum_by_cell(
+        weights,
+        long="greatest(weight, 0)",
+        short="greatest(-weight, 0)",
+        long_risk="variance * pow(greatest(weight, 0), 2)",
+        short_risk="variance * pow(least(weight, 0), 2)",
+        give="give",
+    )
 
 
 def _reprice(cells: pd.DataFrame, mandate: Mandate) -> tuple[pd.DataFrame, float]:
     """The next prices, and the largest relative breach at the present ones."""
-    by_month = cells.assign(net=(cells.long - cells.short).abs(), gross=cells.long + cells.short).groupby("month")
-    totals = by_month[["risk", "net", "gross"]].transform("sum")
-    risk_price = np.maximum(cells.risk_price * np.sqrt(totals.risk / mandate.monthly_variance), cells.lowest_risk_price)
-    # ``give`` is the most by which the net weight can follow its price, so this step cannot overshoot.
-    net_price = cells.net_price + (cells.long - cells.short) / cells.give
-    breaches = np.maximum((risk_price / cells.risk_price - 1).abs(), totals.net / totals.gross.clip(lower=1e-6))
-    prices = cells[["sector_name", "month", "lowest_risk_price"]].assign(risk_price=risk_price, net_price=net_price)
-    return prices, max(breaches, default=0.0)
+
+    def of_month(values: pd.Series) -> pd.Series:
+        return values.groupby(cells.month).transform("sum")
+
+    risk_used = np.sqrt(of_month(cells.long_risk + cells.short_risk) / mandate.monthly_variance)
+    risk_streak = _extend_streak(cells.risk_streak, risk_used - 1)
+    risk_price = np.maximum(cells.risk_price * risk_used ** risk_streak.abs(), cells.lowest_risk_price)
+
+    net = cells.long - cells.short
+    net_streak = _extend_streak(cells.net_streak, net)
+    net_price = cells.net_price + net / cells.give * net_streak.abs()
+
+    imbalance = of_month(net.abs()) / of_month(cells.long + cells.short).clip(lower=1e-6)
+    breach = max(np.maximum((risk_price / cells.risk_price - 1).abs(), imbalance), default=0.0)
+    updated = {"risk_price": risk_price, "risk_streak": risk_streak, "net_price": net_price, "net_streak": net_streak}
+    return cells[[*_CELL, "lowest_risk_price"]].assign(**updated), breach
+
+
+def _extend_streak(streak: pd.Series, error: pd.Series) -> pd.Series:
+    """The signed number of passes in a row in which a price erred the same way.
+
+    A plain step is right where weights move freely, but falls short where limits and costs pin many
+    of them. Steps are therefore multiplied by the streak.
+    """
+    return streak.where(streak * error > 0, 0) + np.sign(error)
 
 
 def _final_scales(cells: pd.DataFrame, mandate: Mandate) -> pd.DataFrame:
     """Shrink each sector's heavier side to match the lighter, then any month that is above its risk target."""
     matched = np.minimum(cells.long, cells.short)
     long_scale, short_scale = (matched / cells.long).fillna(0), (matched / cells.short).fillna(0)
-    risk = (cells.long_risk * long_scale**2 + (cells.risk - cells.long_risk) * short_scale**2).groupby(cells.month)
-    volatility = np.sqrt(risk.transform("sum") * 12)
+    risk = cells.long_risk * long_scale**2 + cells.short_risk * short_scale**2
+    volatility = np.sqrt(risk.groupby(cells.month).transform("sum") * 12)
     within_target = np.minimum(mandate.risk_target / volatility, 1)
-    return cells[["sector_name", "month"]].assign(
+    return cells[_CELL].assign(
         long_scale=long_scale * within_target,
         short_scale=short_scale * within_target,
         portfolio_vol_pct=volatility * within_target * 100,
     )
-
-
-def with_trades(weights: DataFrame) -> DataFrame:
-    """Add ``previous_weight`` and ``trade``. A security that drops out gets a last row that closes it."""
-    carried = weights.select(
-        F.add_months("month", 1).alias("month"), "security_id", F.col("weight").alias("previous_weight")
-    ).where("previous_weight != 0")
-    # One row per calendar month.
-    months = F.broadcast(weights.groupBy("month").agg(F.max("portfolio_vol_pct").alias("portfolio_vol_pct")))
-    return (
-        weights.drop("portfolio_vol_pct")
-        .join(carried, ["month", "security_id"], "full")
-        .fillna(0.0, ["weight", "previous_weight"])
-        .withColumn("trade", F.expr("weight - previous_weight"))
-        .join(months, "month")
-    )
-
-
-def optimised_factor_portfolio(
-    spark: SparkSession,
-    data_dir: str,
-    risk_target: float = Mandate.risk_target,
-    position_limit: float = Mandate.position_limit,
-    trading_cost: float = Mandate.trading_cost,
-) -> DataFrame:
-    """Turn composite scores into sector-neutral long and short weights under risk, size and cost limits.
-
-    A month's weights use only what was known at its end, and are meant to be held through the next.
-    """
-    data, mandate = MarketData(spark, data_dir), Mandate(risk_target, position_limit, trading_cost)
-    scores, variances = run_together(
-        spark,
-        lambda: monthly_composite_scores(data.prices, data.fundamentals, data.estimates),
-        lambda: specific_variances(data.prices, data.classified),
-    )
-    candidates = expected_returns(scores, variances, mandate)
-    positions = with_trades(staged(optimise_weights(candidates, mandate)))
-    return (
-        positions.join(candidates.drop("sector_name"), ["month", "security_id"], "left")
-        .join(data.classified, "security_id")
-        .select(
-            "month",
-            "security_id",
-            "ticker",
-            "sector_name",
-            "composite_score",
-            F.col("alpha").alias("expected_return"),
-            (F.sqrt(F.col("variance") * 12) * 100).alias("specific_vol_pct"),
-            "weight",
-            "previous_weight",
-            "trade",
-            (F.abs("trade") * trading_cost).alias("cost"),
-            "portfolio_vol_pct",
-        )
-    )

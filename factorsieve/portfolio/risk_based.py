@@ -12,7 +12,7 @@ from factorsieve.factors.volatility import with_price_volatility
 from factorsieve.folders import staged
 from factorsieve.functions.dates import month_of
 from factorsieve.session import small_frame
-from factorsieve.sources.market import MarketData
+from factorsieve.sources.market import Listings, MarketData
 
 _PARITY_COLUMNS = "sector_name string, days bigint, weight double, sector_vol_pct double, portfolio_vol_pct double"
 # A covariance matrix is singular if its smallest eigenvalue is no more than this share of its largest.
@@ -51,10 +51,10 @@ def equal_risk_weights(covariance: np.ndarray) -> np.ndarray:
     return x / x.sum()
 
 
-def balance_sector_risk(prices: DataFrame, classified: DataFrame) -> DataFrame:
+def balance_sector_risk(prices: DataFrame, listings: Listings) -> DataFrame:
     """Equal-risk weights of the sectors, over the dates on which all have a return. None if they are not unique."""
     spark = prices.sparkSession
-    names, returns = _shared_history(prices, classified)
+    names, returns = _shared_history(prices, listings)
     if not names:
         return small_frame(spark, [], _PARITY_COLUMNS)
     covariance = np.atleast_2d(np.cov(returns))
@@ -70,7 +70,7 @@ def balance_sector_risk(prices: DataFrame, classified: DataFrame) -> DataFrame:
     return small_frame(spark, rows, _PARITY_COLUMNS)
 
 
-def _shared_history(prices: DataFrame, classified: DataFrame) -> tuple[list[str], np.ndarray]:
+def _shared_history(prices: DataFrame, listings: Listings) -> tuple[list[str], np.ndarray]:
     """The sectors and their mean returns, a row per sector and a column per date that all of them share.
 
     Without more dates than sectors the covariances are singular and nothing is fetched, so the
@@ -78,7 +78,7 @@ def _shared_history(prices: DataFrame, classified: DataFrame) -> tuple[list[str]
     """
     daily = staged(
         traded_returns(prices)
-        .join(classified, "security_id")
+        .transform(listings.label)
         .groupBy("sector_name", "date")
         .agg(F.avg("daily_return").alias("value"))
     )
@@ -102,4 +102,4 @@ def inverse_volatility_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def sector_risk_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sector weights at which every sector contributes the same share of portfolio risk."""
     data = MarketData(spark, data_dir)
-    return balance_sector_risk(data.prices, data.classified)
+    return balance_sector_risk(data.prices, data.listings)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from factorsieve.factors.returns import calendar_month_returns
 from factorsieve.functions.arithmetic import compounded
 from factorsieve.operators.ordering import ntile, with_rankings
-from factorsieve.portfolio.optimiser import Mandate, optimised_factor_portfolio
+from factorsieve.portfolio.long_short import optimised_factor_portfolio
+from factorsieve.portfolio.optimiser import Mandate
 from factorsieve.screens.composite import monthly_composite_scores
 from factorsieve.sources.market import MarketData
 

@@ -9,7 +9,7 @@ from factorsieve.folders import staged
 from factorsieve.functions.arithmetic import rounded_ratio
 from factorsieve.functions.arrays import array_constant, count_at_most
 from factorsieve.functions.dates import month_of
-from factorsieve.sources.market import MarketData
+from factorsieve.sources.market import Listings, MarketData
 
 RETURN_QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
@@ -18,12 +18,12 @@ _ACCURACY = 2000
 _PERCENTILE_STEPS = 500
 
 
-def return_quantiles(prices: DataFrame, classified: DataFrame) -> DataFrame:
+def return_quantiles(prices: DataFrame, listings: Listings) -> DataFrame:
     """Five quantiles of the pooled daily returns of each sector and month. Each is a return that occurred."""
     sketch = F.percentile_approx("daily_return", list(RETURN_QUANTILES.values()), _ACCURACY)
     return (
         traded_returns(prices)
-        .join(classified, "security_id")
+        .transform(listings.label)
         .groupBy("sector_name", month_of("date").alias("month"))
         .agg(
             F.count("*").alias("return_count"),
@@ -46,7 +46,7 @@ def with_percentile(rows: DataFrame, column: str) -> DataFrame:
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tail and median daily returns for each sector and month, approximately."""
     data = MarketData(spark, data_dir)
-    return return_quantiles(data.prices, data.classified)
+    return return_quantiles(data.prices, data.listings)
 
 
 def approx_pe_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

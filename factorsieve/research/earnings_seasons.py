@@ -12,7 +12,7 @@ from factorsieve.functions.dates import public_from, season_of
 from factorsieve.functions.labels import surprise_outcome
 from factorsieve.operators.ordering import medians
 from factorsieve.operators.trimming import trimmed_moments
-from factorsieve.sources.market import MarketData
+from factorsieve.sources.market import Listings, MarketData
 
 DRIFT_HORIZONS = (5, 20, 60)
 # A report is followed only if the security trades within so many days of its publication.
@@ -26,7 +26,7 @@ def _season_reports(estimates: DataFrame) -> DataFrame:
     )
 
 
-def score_seasons(estimates: DataFrame, classified: DataFrame) -> DataFrame:
+def score_seasons(estimates: DataFrame, listings: Listings) -> DataFrame:
     """Beats, misses and the exact median surprise per season: by sector and tier, by each, and in total."""
     sector, tier, every = F.col("sector_name"), F.coalesce("market_cap_tier", F.lit("(none)")), F.lit(_ALL)
     levels = {"sector_tier": (sector, tier), "sector": (sector, every), "tier": (every, tier), "total": (every, every)}
@@ -37,7 +37,7 @@ def score_seasons(estimates: DataFrame, classified: DataFrame) -> DataFrame:
     key = ["season", "level", "sector_name", "market_cap_tier"]
     grouped = (
         _season_reports(estimates)
-        .join(classified, "security_id")
+        .transform(listings.label)
         .select("season", F.inline(F.array(*groups)), "surprise", "surprise_pct")
     )
     counts = grouped.groupBy(key).agg(
@@ -91,7 +91,7 @@ def drift_by_outcome(estimates: DataFrame, prices: DataFrame, horizons: Sequence
 def earnings_season_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Beat rates and median surprise for each earnings season, by sector and size tier, with subtotals."""
     data = MarketData(spark, data_dir)
-    return score_seasons(data.estimates, data.classified)
+    return score_seasons(data.estimates, data.listings)
 
 
 def post_earnings_drift(spark: SparkSession, data_dir: str, horizons: Sequence[int] = DRIFT_HORIZONS) -> DataFrame:

@@ -7,7 +7,7 @@ from factorsieve.factors.momentum import monthly_momentum
 from factorsieve.factors.windows import history
 from factorsieve.functions.arithmetic import compounded
 from factorsieve.operators.ordering import desc, in_top, ntile, with_rankings
-from factorsieve.sources.market import MarketData
+from factorsieve.sources.market import Listings, MarketData
 
 
 def _with_quintile(months: DataFrame) -> DataFrame:
@@ -41,9 +41,9 @@ def quintile_turnover(momentum: DataFrame) -> DataFrame:
     )
 
 
-def decile_sector_mix(momentum: DataFrame, classified: DataFrame) -> DataFrame:
+def decile_sector_mix(momentum: DataFrame, listings: Listings) -> DataFrame:
     """Each sector's share of each decile, and its ``tilt``: that share less its share of the month."""
-    ordered = momentum.join(classified, "security_id").select("month", "momentum", "ticker", "sector_name").dropna()
+    ordered = listings.label(momentum).select("month", "momentum", "ticker", "sector_name").dropna()
 
     def members_of(*group: str) -> Column:
         return F.sum("members").over(Window.partitionBy("month", *group))
@@ -59,13 +59,13 @@ def decile_sector_mix(momentum: DataFrame, classified: DataFrame) -> DataFrame:
     )
 
 
-def split_active_return(momentum: DataFrame, classified: DataFrame) -> DataFrame:
+def split_active_return(momentum: DataFrame, listings: Listings) -> DataFrame:
     """Brinson-Fachler effects of holding the top fifth by momentum against all securities, equally weighted.
 
     A month's ``allocation`` and ``selection`` add up to the portfolio's return less the benchmark's.
     """
     benchmark = (
-        momentum.join(classified, "security_id")
+        listings.label(momentum)
         .select("security_id", "month", "sector_name", "momentum", "monthly_return")
         .dropna()
     )
@@ -109,10 +109,10 @@ def momentum_quintile_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
 def momentum_decile_sector_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which sectors crowd the top and bottom momentum deciles, month by month."""
     data = MarketData(spark, data_dir)
-    return decile_sector_mix(monthly_momentum(data.prices), data.classified)
+    return decile_sector_mix(monthly_momentum(data.prices), data.listings)
 
 
 def allocation_selection_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split a momentum portfolio's monthly active return into sector allocation and stock selection."""
     data = MarketData(spark, data_dir)
-    return split_active_return(monthly_momentum(data.prices), data.classified)
+    return split_active_return(monthly_momentum(data.prices), data.listings)

@@ -12,14 +12,14 @@ from factorsieve.conventions import AS_OF
 from factorsieve.factors.returns import first_to_last_returns
 from factorsieve.functions.arithmetic import compounded, percent
 from factorsieve.functions.dates import months_before
-from factorsieve.sources.market import MarketData
+from factorsieve.sources.market import Listings, MarketData
 
 
-def intramonth_sector_returns(prices: DataFrame, classified: DataFrame) -> DataFrame:
+def intramonth_sector_returns(prices: DataFrame, listings: Listings) -> DataFrame:
     """The equal-weighted ``sector_return`` of each month. It is a decimal, so row order cannot change it."""
     return (
         first_to_last_returns(prices)
-        .join(classified, "security_id")
+        .transform(listings.label)
         .groupBy("sector_name", "month")
         .agg(F.avg(F.try_divide("last_price", "first_price") - 1).alias("sector_return"))
     )
@@ -77,10 +77,10 @@ def measure_dispersion(sector_returns: DataFrame) -> DataFrame:
 def sector_attribution(spark: SparkSession, data_dir: str, as_of: date = AS_OF, months: int = 12) -> DataFrame:
     """Monthly sector returns against the universe, with active and trailing twelve-month returns."""
     data = MarketData(spark, data_dir)
-    return attribute_sectors(intramonth_sector_returns(data.prices, data.classified), as_of, months)
+    return attribute_sectors(intramonth_sector_returns(data.prices, data.listings), as_of, months)
 
 
 def sector_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How widely sector returns spread in each month, which sector led, and for how long it has led."""
     data = MarketData(spark, data_dir)
-    return measure_dispersion(intramonth_sector_returns(data.prices, data.classified))
+    return measure_dispersion(intramonth_sector_returns(data.prices, data.listings))

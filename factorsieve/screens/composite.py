@@ -12,7 +12,7 @@ from factorsieve.folders import scratch_folder, staged
 from factorsieve.functions.arithmetic import percent, ratio, rounded_ratio
 from factorsieve.functions.labels import LARGE_SURPRISE_PCT
 from factorsieve.operators.ordering import desc, in_top, rank, with_rankings
-from factorsieve.sources.market import MarketData
+from factorsieve.sources.market import Listings, MarketData
 from factorsieve.sources.table import Table
 
 _SCORE_COLUMNS = (
@@ -57,7 +57,7 @@ def with_rank_sum(factors: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
 
 def rank_on_composite(
-    prices: DataFrame, fundamentals: DataFrame, estimates: DataFrame, classified: DataFrame
+    prices: DataFrame, fundamentals: DataFrame, estimates: DataFrame, listings: Listings
 ) -> DataFrame:
     """Today's composite ranking; the lowest score wins.
 
@@ -69,7 +69,7 @@ def rank_on_composite(
     ).select("security_id", "momentum", "momentum_pct", "pe_ratio", "trailing_4q_surprise")
     scored = (
         with_rank_sum(factors)
-        .join(classified, "security_id")
+        .transform(listings.label)
         .select("ticker", "company_name", "sector_name", "momentum_pct", *_SCORE_COLUMNS)
     )
     return with_rankings(scored, composite_rank=rank("composite_score")).orderBy("composite_rank", "ticker")
@@ -107,7 +107,7 @@ def flag_factor_signals(
 
 
 def score_within_sectors(
-    prices: DataFrame, fundamentals: DataFrame, estimates: DataFrame, classified: DataFrame
+    prices: DataFrame, fundamentals: DataFrame, estimates: DataFrame, listings: Listings
 ) -> DataFrame:
     """Standardise momentum, earnings yield and mean surprise within each sector and average the three."""
     names = ("momentum", "value", "surprise")
@@ -115,7 +115,7 @@ def score_within_sectors(
         _current_factors(prices, earnings_quarters(fundamentals), trailing_surprises(estimates))
         .withColumns({"value": ratio("eps", "month_end_price"), "surprise": F.col("mean_surprise")})
         .where("value IS NOT NULL")
-        .join(classified, "security_id")
+        .transform(listings.label)
         .select("ticker", "sector_name", *names)
     )
     sectors = factors.groupBy("sector_name").agg(
@@ -133,7 +133,7 @@ def score_within_sectors(
 def composite_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank securities on the sum of their momentum, value and earnings-surprise ranks."""
     data = MarketData(spark, data_dir)
-    return rank_on_composite(data.prices, data.fundamentals, data.estimates, data.classified)
+    return rank_on_composite(data.prices, data.fundamentals, data.estimates, data.listings)
 
 
 def composite_score_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -155,4 +155,4 @@ def cross_factor_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 def sector_neutral_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score securities against their own sector, so that no sector dominates the ranking."""
     data = MarketData(spark, data_dir)
-    return score_within_sectors(data.prices, data.fundamentals, data.estimates, data.classified)
+    return score_within_sectors(data.prices, data.fundamentals, data.estimates, data.listings)

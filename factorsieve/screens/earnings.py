@@ -8,12 +8,12 @@ from factorsieve.factors.valuation import latest_quarter
 from factorsieve.factors.windows import so_far
 from factorsieve.functions.arithmetic import percent
 from factorsieve.functions.labels import LARGE_SURPRISE_PCT, surprise_outcome
-from factorsieve.sources.market import MarketData
+from factorsieve.sources.market import Listings, MarketData
 
 
 def label_surprises(
     estimates: DataFrame,
-    classified: DataFrame,
+    listings: Listings,
     quarters: int = TRAILING_QUARTERS,
     large_pct: float = LARGE_SURPRISE_PCT,
 ) -> DataFrame:
@@ -24,7 +24,7 @@ def label_surprises(
     surprise_pct = percent(F.col("exact_share"), 2)
     return (
         trailing_surprises(estimates, quarters)
-        .join(classified, "security_id")
+        .transform(listings.label)
         .select(
             "ticker",
             "company_name",
@@ -41,7 +41,7 @@ def label_surprises(
     )
 
 
-def label_latest_surprises(estimates: DataFrame, classified: DataFrame) -> DataFrame:
+def label_latest_surprises(estimates: DataFrame, listings: Listings) -> DataFrame:
     """Each security's latest report with one of four labels, worst first.
 
     The label follows the unrounded surprise. A security whose latest estimate is zero is left out.
@@ -50,7 +50,7 @@ def label_latest_surprises(estimates: DataFrame, classified: DataFrame) -> DataF
     return (
         latest_quarter(reports(estimates).select("security_id", "fiscal_quarter", "exact_share"))
         .where(share.isNotNull())
-        .join(classified, "security_id")
+        .transform(listings.label)
         .select(
             "ticker",
             "sector_name",
@@ -94,13 +94,13 @@ def earnings_surprise(
 ) -> DataFrame:
     """Each quarter's earnings surprise, with its trailing four-quarter mean and a beat or miss label."""
     data = MarketData(spark, data_dir)
-    return label_surprises(data.estimates, data.classified, quarters, large_pct)
+    return label_surprises(data.estimates, data.listings, quarters, large_pct)
 
 
 def latest_surprise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each security's most recent earnings surprise, with a beat or miss label."""
     data = MarketData(spark, data_dir)
-    return label_latest_surprises(data.estimates, data.classified)
+    return label_latest_surprises(data.estimates, data.listings)
 
 
 def earnings_beat_streaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,12 @@ from factorsieve.factors.momentum import LOOKBACK_MONTHS, SKIP_MONTHS, current_m
 from factorsieve.functions.arithmetic import change, percent_change
 from factorsieve.functions.dates import months_before
 from factorsieve.operators.ordering import desc, rank, with_rankings
-from factorsieve.sources.market import MarketData
+from factorsieve.sources.market import Listings, MarketData
 
 
-def rank_on_momentum(momentum: DataFrame, classified: DataFrame) -> DataFrame:
+def rank_on_momentum(momentum: DataFrame, listings: Listings) -> DataFrame:
     """Rank securities with a sector on unrounded ``momentum``. A null ranks ahead of every number."""
-    labelled = momentum.join(classified, "security_id").select(
+    labelled = listings.label(momentum).select(
         "ticker", "company_name", "sector_name", "momentum", "momentum_pct"
     )
     return with_rankings(
@@ -51,7 +51,7 @@ def momentum_screen(
     """
     data = MarketData(spark, data_dir)
     return (
-        rank_on_momentum(current_momentum(data.prices, skip, lookback), data.classified)
+        rank_on_momentum(current_momentum(data.prices, skip, lookback), data.listings)
         .select("ticker", "company_name", "sector_name", "momentum_pct", "sector_rank", "universe_rank")
         .orderBy("universe_rank", "ticker")
     )
@@ -64,7 +64,7 @@ def peak_momentum(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Da
     """
     data = MarketData(spark, data_dir)
     return (
-        rank_on_momentum(peak_to_peak_momentum(data.prices, as_of), data.classified)
+        rank_on_momentum(peak_to_peak_momentum(data.prices, as_of), data.listings)
         .where("momentum IS NOT NULL")
         .select("ticker", "sector_name", "momentum_pct", "universe_rank", "sector_rank")
         .orderBy(F.desc("momentum_pct"), "ticker")

@@ -11,20 +11,20 @@ from factorsieve.folders import scratch_folder, staged
 from factorsieve.functions.arithmetic import compounded
 from factorsieve.functions.dates import months_before
 from factorsieve.operators.reshape import pivot_wide, wide_cells
-from factorsieve.sources.market import MarketData
+from factorsieve.sources.market import Listings, MarketData
 from factorsieve.sources.table import save
 
 _MONTHS_SHOWN = 13
 
 
-def compounded_sector_returns(prices: DataFrame, classified: DataFrame, as_of: date) -> DataFrame:
+def compounded_sector_returns(prices: DataFrame, listings: Listings, as_of: date) -> DataFrame:
     """Each sector's equal-weighted ``monthly_return_pct`` in the months that began in the last thirteen."""
     # One more month is read, so that the first day shown has a previous price.
     recent = prices.where(F.col("date") >= months_before(as_of, _MONTHS_SHOWN + 1))
     return (
         compound_by_month(recent)
         .where(F.col("month") >= months_before(as_of, _MONTHS_SHOWN))
-        .join(classified, "security_id")
+        .transform(listings.label)
         .groupBy("sector_name", "month")
         .agg((F.avg("monthly_return") * 100).alias("monthly_return_pct"))
     )
@@ -63,7 +63,7 @@ def lay_out_heatmap(sector_returns: DataFrame, as_of: date) -> DataFrame:
 
 def _sector_returns(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
     data = MarketData(spark, data_dir)
-    return compounded_sector_returns(data.prices, data.classified, as_of)
+    return compounded_sector_returns(data.prices, data.listings, as_of)
 
 
 def sector_monthly_returns(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

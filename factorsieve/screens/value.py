@@ -7,7 +7,7 @@ from factorsieve.factors.valuation import current_valuation
 from factorsieve.folders import staged
 from factorsieve.functions.arithmetic import rounded_ratio
 from factorsieve.operators.ordering import medians, ntile, rank, with_rankings
-from factorsieve.sources.market import MarketData
+from factorsieve.sources.market import Listings, MarketData
 
 
 def _at_two_decimals(valuation: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def _at_two_decimals(valuation: DataFrame) -> DataFrame:
     )
 
 
-def rank_on_value(valuation: DataFrame, classified: DataFrame, buckets: int = 5) -> DataFrame:
+def rank_on_value(valuation: DataFrame, listings: Listings, buckets: int = 5) -> DataFrame:
     """Sector ranks and P/E buckets of securities with a positive P/E, cheapest first.
 
     The ratios are rounded before they are filtered and ranked. A negative P/B ranks best, a null last.
@@ -27,7 +27,7 @@ def rank_on_value(valuation: DataFrame, classified: DataFrame, buckets: int = 5)
     candidates = (
         _at_two_decimals(valuation)
         .where("pe_ratio > 0")
-        .join(classified, "security_id")
+        .transform(listings.label)
         .withColumn("current_price", F.col("adj_close").cast("double"))
         .select("ticker", "company_name", "sector_name", "fiscal_quarter", "current_price", "pe_ratio", "pb_ratio")
     )
@@ -39,11 +39,11 @@ def rank_on_value(valuation: DataFrame, classified: DataFrame, buckets: int = 5)
     ).orderBy("pe_ratio", "ticker")
 
 
-def bucket_within_band(valuation: DataFrame, classified: DataFrame, low: float, high: float) -> DataFrame:
+def bucket_within_band(valuation: DataFrame, listings: Listings, low: float, high: float) -> DataFrame:
     """Quintiles of the unrounded P/E from ``low`` to ``high``. Rows without a P/B count, then are dropped."""
     candidates = (
         valuation.where(F.col("pe_ratio").between(low, high))
-        .join(classified, "security_id")
+        .transform(listings.label)
         .select(
             "ticker",
             "sector_name",
@@ -60,12 +60,12 @@ def bucket_within_band(valuation: DataFrame, classified: DataFrame, low: float,
     )
 
 
-def place_in_quadrants(valuation: DataFrame, classified: DataFrame) -> DataFrame:
+def place_in_quadrants(valuation: DataFrame, listings: Listings) -> DataFrame:
     """Split securities with two positive ratios at the exact median of each."""
     ratios = staged(
         _at_two_decimals(valuation)
         .where("pe_ratio > 0 AND pb_ratio > 0")
-        .join(classified, "security_id")
+        .transform(listings.label)
         .select("ticker", "sector_name", "pe_ratio", "pb_ratio")
     )
     by_ratio = ratios.unpivot([], ["pe_ratio", "pb_ratio"], "ratio", "value")
@@ -85,16 +85,16 @@ def place_in_quadrants(valuation: DataFrame, classified: DataFrame) -> DataFrame
 def value_screen(spark: SparkSession, data_dir: str, buckets: int = 5) -> DataFrame:
     """Rank securities on P/E and P/B within their sector, with P/E quintiles across the universe."""
     data = MarketData(spark, data_dir)
-    return rank_on_value(current_valuation(data.prices, data.fundamentals), data.classified, buckets)
+    return rank_on_value(current_valuation(data.prices, data.fundamentals), data.listings, buckets)
 
 
 def bounded_value_screen(spark: SparkSession, data_dir: str, low: float = 0.0, high: float = 100.0) -> DataFrame:
     """P/E and P/B of the securities whose P/E lies in a band, with quintiles."""
     data = MarketData(spark, data_dir)
-    return bucket_within_band(current_valuation(data.prices, data.fundamentals), data.classified, low, high)
+    return bucket_within_band(current_valuation(data.prices, data.fundamentals), data.listings, low, high)
 
 
 def deep_value_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place each security in a P/E and P/B quadrant, to find those cheap on both or on only one."""
     data = MarketData(spark, data_dir)
-    return place_in_quadrants(current_valuation(data.prices, data.fundamentals), data.classified)
+    return place_in_quadrants(current_valuation(data.prices, data.fundamentals), data.listings)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,21 @@ class TableSource(Protocol):
     def read(self, spec: TableSpec) -> DataFrame: ...
 
 
+class Listings(NamedTuple):
+    """The two dimension tables, for labelling rows."""
+
+    securities: DataFrame
+    sectors: DataFrame
+
+    def label(self, rows: DataFrame, on: str = "security_id") -> DataFrame:
+        """Add the security's columns and its ``sector_name``. Rows of a security without a sector drop out.
+
+        The tables are joined one after the other because Spark knows the size of each, whereas it
+        would far overestimate their join and broadcast the rows instead.
+        """
+        return rows.join(self.securities, on).join(self.sectors.select("sector_id", "sector_name"), "sector_id")
+
+
 class MarketData:
     """The tables in a folder, each read on demand with its declared schema.
 
@@ -60,9 +75,8 @@ class MarketData:
         return self.read(schemas.SECURITIES)
 
     @property
-    def classified(self) -> DataFrame:
-        """The securities that have a sector, each with its ``sector_name``."""
-        return self.securities.join(self.sectors.select("sector_id", "sector_name"), "sector_id")
+    def listings(self) -> Listings:
+        return Listings(self.securities, self.sectors)
 
     @property
     def prices(self) -> DataFrame:

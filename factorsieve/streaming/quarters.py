@@ -36,7 +36,7 @@ class EarningsAlerts(TableJob):
     def write_batch(self, batch: DataFrame, label: str) -> None:
         known = batch.where("surprise_pct IS NOT NULL").withColumn("outcome", surprise_outcome(F.col("surprise_pct")))
         alerts = staged(known.where("outcome IN ('large beat', 'large miss')"))
-        self.output.append_absent(alerts.join(self.data.classified, "ticker"))
+        self.output.append_absent(self.data.listings.label(alerts, on="ticker"))
 
 
 class StatementPairing(TableJob):

@@ -148,7 +148,7 @@ def test_a_blended_score_ignores_its_months_prices_and_unpublished_quarters(data
 
 
 def test_a_securitys_own_label_does_not_inform_its_prediction(data):
-    securities = return_vectors(data.prices).join(data.classified, "security_id")
+    securities = data.listings.label(return_vectors(data.prices))
     ticker = securities.agg(F.min("ticker")).first()[0]
 
     def predict(own_label: str | None) -> str:

@@ -6,8 +6,9 @@ from datetime import date
 import numpy as np
 import pytest
 
+from factorsieve.portfolio.long_short import optimised_factor_portfolio
 from factorsieve.portfolio.market_value import cap_weights
-from factorsieve.portfolio.optimiser import Mandate, optimise_weights, optimised_factor_portfolio
+from factorsieve.portfolio.optimiser import Mandate, optimise_weights
 from factorsieve.portfolio.risk_based import sector_risk_parity
 from factorsieve.research.backtests import factor_portfolio_backtest, realise_positions
 from factorsieve.session import small_frame

@@ -72,6 +72,11 @@ def test_look_backs_reach_the_scan_which_reads_three_columns(plan, name):
     assert "ReadSchema: struct<security_id:bigint,date:date,adj_close:decimal(12,4)>" in scan
 
 
+@pytest.mark.parametrize("name", ["sector_attribution", "sector_monthly_returns", "approx_return_quantiles"])
+def test_the_dimensions_are_broadcast_and_not_the_facts(plan, name):
+    assert re.findall(r"Build\w+|SortMergeJoin", plan(name)) == ["BuildRight", "BuildRight"]
+
+
 def test_the_watch_list_reaches_the_price_scan(plan):
     assert re.search(r"daily_prices.parquet.*PushedFilters: .*In\(security_id", plan("watchlist_volatility"))
 
