@@ -40,7 +40,8 @@ class PriceAppend(StreamJob):
         first_day, last_day, unfit = batch.agg(F.min("date"), F.max("date"), F.count_if("unfit")).first()
         ids = symbol_ids(self.store.securities).join(self.data.universe, "symbol", "left_semi")
         if unfit:
-            self.quarantine.append(batch.where("unfit").join(ids, "symbol", "left_semi"), label)
+            # Against a staged side, Spark can split the join if one symbol's bars are all unfit.
+            self.quarantine.append(batch.where("unfit").join(staged(ids), "symbol", "left_semi"), label)
         if first_day is not None:
             days, span = first_bars(batch.where("NOT unfit")), F.col("date").between(first_day, last_day)
             append_absent_facts(self.store, DAILY_PRICES, days, ids, scope=span)

@@ -1,7 +1,7 @@
 """Helpers to build small markets and to compare results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from factorsieve.operators.ordering import SLICE_ABOVE
+from factorsieve.session import map_together
 from factorsieve.sources.schemas import FEEDS, STORED_TABLES, UNIVERSE, WATCHLIST, TableSpec
 from factorsieve.specs import expand
 
@@ -101,6 +102,11 @@ def as_if_large(spark: SparkSession) -> SparkSession:
     return session
 
 
+def results_on(spark: SparkSession, job: Callable, folders: Sequence[str]) -> list[tuple[str, pa.Table]]:
+    """Run a job on several markets side by side, and pair each with its result."""
+    return map_together(spark, lambda folder: (folder, job(spark, folder).toArrow()), folders)
+
+
 def files_under(folder: Path | str) -> set[Path]:
     return set(Path(folder).rglob("*"))
 
@@ -130,8 +136,11 @@ def assert_same_table(actual: pa.Table, expected: pa.Table, context: str = "") -
     assert actual.num_rows == expected.num_rows, f"{context}: {actual.num_rows} rows, not {expected.num_rows}"
     exact_first = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
     order = [(field.name, "ascending") for field in exact_first]
-    for got, wanted in zip(actual.sort_by(order).to_pylist(), expected.sort_by(order).to_pylist()):
-        assert got == wanted or all(map(_close, got.values(), wanted.values())), f"{context}: {got} is not {wanted}"
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    for name in actual.column_names:
+        if actual[name] != expected[name]:
+            for row, (got, wanted) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
+                assert _close(got, wanted), f"{context}: {name} is not {wanted} in {actual.slice(row, 1).to_pylist()}"
 
 
 def _close(got, wanted) -> bool:

@@ -7,7 +7,7 @@ from factorsieve.quality.feeds import approx_feed_cardinality, estimate_cardinal
 from factorsieve.research.distributions import RETURN_QUANTILES, approx_pe_percentiles, approx_return_quantiles
 from factorsieve.sources.market import MarketData
 from factorsieve.sources.schemas import FEED_BARS
-from tests.support import assert_same_table, by_key, rows, run_sql, sql_frame
+from tests.support import assert_same_table, by_key, results_on, rows, run_sql, sql_frame
 
 POOLED_RETURNS = """
 SELECT sector_name, date_trunc('month', date)::DATE AS month, list(daily_return ORDER BY daily_return) AS returns
@@ -45,8 +45,7 @@ def test_quantiles_are_returns_close_to_their_position(spark, folders):
 
 
 def test_percentiles_rise_with_the_ratio_and_are_close_to_its_true_place(spark, folders):
-    for folder in folders:
-        found = approx_pe_percentiles(spark, folder).toArrow()
+    for folder, found in results_on(spark, approx_pe_percentiles, folders):
         assert_same_table(found.drop("percentile"), run_sql(folder, POSITIVE_RATIOS))
         ratios = found.to_pandas().groupby("pe_ratio").percentile.agg(["min", "max", "size"])
         at_or_below = ratios["size"].cumsum() / found.num_rows

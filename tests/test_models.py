@@ -16,7 +16,18 @@ from factorsieve.models.volatility import FIRST_FORECAST_MONTH, forecast_volatil
 from factorsieve.session import map_together, small_frame
 from factorsieve.sources.market import MarketData
 from factorsieve.sources.schemas import FEED_BARS
-from tests.support import INF, NAN, assert_same_table, by_key, listed, run_sql, sql_frame, weekdays, window_returns
+from tests.support import (
+    INF,
+    NAN,
+    assert_same_table,
+    by_key,
+    listed,
+    results_on,
+    run_sql,
+    sql_frame,
+    weekdays,
+    window_returns,
+)
 
 SCORED_QUARTERS = """
 SELECT security_id, fiscal_quarter, eps_actual > eps_estimate AS beat,
@@ -74,7 +85,7 @@ def data(spark, samples) -> MarketData:
     ids=lambda value: getattr(value, "__name__", ""),
 )
 def test_every_due_row_gets_a_sound_prediction(spark, markets, job, known_part, sound):
-    for folder, found in zip(markets, map_together(spark, lambda folder: job(spark, folder).toArrow(), markets)):
+    for folder, found in results_on(spark, job, markets):
         expected = run_sql(folder, known_part)
         assert_same_table(found.select(expected.column_names), expected, folder)
         assert found.to_pandas().eval(sound).all()

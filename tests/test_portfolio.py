@@ -13,7 +13,7 @@ from factorsieve.portfolio.risk_based import sector_risk_parity
 from factorsieve.research.backtests import factor_portfolio_backtest, realise_positions
 from factorsieve.session import small_frame
 from factorsieve.sources.market import MarketData
-from tests.support import by_key, closes, listed, rows, sql_frame, weekdays
+from tests.support import by_key, closes, listed, results_on, rows, sql_frame, weekdays
 
 SECTOR_DAYS = """
 SELECT date, sector_name, avg(daily_return) AS value
@@ -51,8 +51,8 @@ def test_there_is_no_risk_parity_without_an_invertible_covariance(spark, market,
 
 
 def test_the_factor_portfolio_keeps_every_limit(spark, markets):
-    for folder in markets:
-        positions = optimised_factor_portfolio(spark, folder).toPandas()
+    for _, result in results_on(spark, optimised_factor_portfolio, markets):
+        positions = result.to_pandas()
         risk = (positions.weight * positions.specific_vol_pct).pow(2).groupby(positions.month).transform("sum") ** 0.5
         assert positions.groupby(["month", "sector_name"]).weight.sum().abs().le(1e-12).all()
         assert positions.weight.abs().le(Mandate.position_limit).all()

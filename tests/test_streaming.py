@@ -7,12 +7,13 @@ from pyspark.errors import StreamingQueryException
 
 from factorsieve.sources.market import MarketData
 from factorsieve.sources.schemas import FEED_BARS, FEED_PROFILES, FEED_STATEMENTS
-from factorsieve.streaming.lateness import LateBarReport
+from factorsieve.streaming.job import REPLAY_DELIVERIES
+from factorsieve.streaming.lateness import LateBarReport, stream_late_bar_report
 from factorsieve.streaming.loading import PriceAppend, SecurityUpsert, stream_security_upsert
 from factorsieve.streaming.prices import LiveValuation, MonthlyBars, RollingVolatility
 from factorsieve.streaming.quarters import EarningsAlerts, StatementPairing
 from tests.odd_market import odd_tables
-from tests.support import INF, assert_same_table, by_key, listed, rows, run_sql, write_table
+from tests.support import INF, assert_same_table, by_key, listed, results_on, rows, run_sql, write_table
 
 SPECIFICATIONS = {
     PriceAppend: "stream_price_append",
@@ -59,12 +60,17 @@ def test_a_crash_after_writing_a_batch_changes_nothing(spark, odd_market, tmp_pa
     assert_same_table(job_type(data, folder).run(str(inbox)).select(expected.column_names).toArrow(), expected)
 
 
+def test_a_replay_takes_several_batches_and_a_second_one_adds_nothing(spark, odd_market, tmp_path):
+    first = stream_late_bar_report(spark, odd_market, str(tmp_path)).toArrow()
+    assert_same_table(stream_late_bar_report(spark, odd_market, str(tmp_path)).toArrow(), first)
+    assert len(list(tmp_path.glob("late_bar_report/*"))) == REPLAY_DELIVERIES
+
+
 def test_streamed_securities_keep_stored_ids_and_get_distinct_new_ones(spark, markets):
-    for folder in markets:
-        result = stream_security_upsert(spark, folder)
-        expected = run_sql(folder, "FROM {{streaming/current_securities}}")
-        assert_same_table(result.drop("security_id").toArrow(), expected)
-        ids = by_key(result, "security_id", "ticker")
+    for folder, result in results_on(spark, stream_security_upsert, markets):
+        assert_same_table(result.drop("security_id"), run_sql(folder, "FROM {{streaming/current_securities}}"))
+        ids = dict(zip(result["security_id"].to_pylist(), result["ticker"].to_pylist()))
+        assert len(ids) == result.num_rows
         assert ids.items() >= by_key(MarketData(spark, folder).securities, "security_id", "ticker").items()
 
 
