@@ -38,20 +38,28 @@ def first_bars(bars: DataFrame) -> DataFrame:
 
 
 def prepare_prices(feed: DataFrame, load_date: date) -> Facts:
-    """Daily rows for the look-back period. A bar that does not fit matters only if it is a day's first."""
-    bars = dated_bars(feed, lookback_start(load_date)).withColumn("unfit", exceeds(DAILY_PRICES))
-    # Unfit bars are rare. Settling only their days keeps the check to scans, with no large shuffle.
-    suspect_days = staged(bars.where("unfit").select("symbol", "date").distinct())
-    suspects = first_bars(bars.join(suspect_days, ["symbol", "date"], "left_semi"))
+    """Daily rows for the look-back period."""
+    since = lookback_start(load_date)
+    bars = dated_bars(feed, since)
     return Facts(
         DAILY_PRICES,
         rows=first_bars(bars),
-        unfit_symbols=suspects.where("unfit").select("symbol").distinct(),
+        unfit_symbols=_unfit_symbols(bars),
         fault="price_range",
-        scope=F.col("date") >= lookback_start(load_date),
+        scope=F.col("date") >= since,
     )
 
 
+def _unfit_symbols(bars: DataFrame) -> DataFrame:
+    """The symbols with a bar that does not fit the store and is its day's first.
+
+    Such bars are rare. Settling only their days keeps the check to two scans, with no large shuffle.
+    """
+    day = ["symbol", "date"]
+    suspects = staged(bars.where(exceeds(DAILY_PRICES)).groupBy(day).agg(F.min("seq").alias("first_unfit")))
+    return first_bars(bars.join(suspects, day)).where("seq = first_unfit").select("symbol").distinct()
+
+
 def append_prices(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, load_date: date = LOAD_DATE
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from factorsieve.functions.conversion import to_stored
 from factorsieve.functions.dates import day_bit, month_of
 from factorsieve.ingest.facts import symbol_ids
 from factorsieve.ingest.prices import dated_bars, first_bars, lookback_start
+from factorsieve.operators.day_sets import without_days
 from factorsieve.sources.market import MarketData, MarketStore
 from factorsieve.sources.schemas import FEED_BARS, PRICE
 from factorsieve.sources.table import Table
@@ -32,16 +33,11 @@ def build_month_ends(prices: DataFrame) -> DataFrame:
     return _combine(_as_months(prices, F.col("adj_close"), new=False))
 
 
-def refresh_month_ends(table: Table, bars: DataFrame) -> None:
-    """Merge bars, one per ``security_id`` and ``date``, into the table, rewriting only months that gain one."""
-    counted = table.read().select(*_KEY, F.col("days").alias("counted"))
-    gains = staged(
-        _combine(
-            _as_months(bars, to_stored("close", PRICE), new=True)
-            .join(counted, _KEY, "left")
-            .where("zeroifnull(counted) & days = 0")
-        )
-    )
+def refresh_month_ends(table: Table, bars: DataFrame, securities: DataFrame) -> None:
+    """Merge each day's first dated bar into the table, rewriting only the months that gain one."""
+    ids = symbol_ids(securities)
+    new_bars = without_days(first_bars(bars), table.read().join(ids, "security_id"), "symbol").join(ids, "symbol")
+    gains = staged(_combine(_as_months(new_bars, to_stored("close", PRICE), new=True)))
     if not gains.isEmpty():
         table.upsert(_combine(table.read(matching=gains.select(_KEY)).unionByName(gains)))
 
@@ -77,6 +73,5 @@ def refresh_month_end_prices(
     table = month_end_table(store)
     if not table.exists():
         table.replace(build_month_ends(store.prices))
-    bars = first_bars(dated_bars(data.read(FEED_BARS), lookback_start(load_date)))
-    refresh_month_ends(table, bars.join(symbol_ids(store.securities), "symbol"))
+    refresh_month_ends(table, dated_bars(data.read(FEED_BARS), lookback_start(load_date)), store.securities)
     return table.read().drop("days")

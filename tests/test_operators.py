@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from factorsieve.operators.asof import join_as_of
 from factorsieve.operators.components import connected_components
+from factorsieve.operators.day_sets import day_sets, without_days
 from factorsieve.operators.ids import assign_ids
 from factorsieve.operators.keyed import first_per_key, last_per_key, with_keys_of
 from factorsieve.operators.ordering import average_rank, desc, medians, ntile, rank, running_total, with_rankings
@@ -80,6 +81,15 @@ def test_short_and_long_lists_of_keys_select_the_same_way(spark, wanted):
     assert sorted(rows(selected)) == [(key,) for key in range(wanted)]
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_known_days_are_dropped_for_their_own_key_only(spark, large):
+    session = as_if_large(spark) if large else spark
+    days = session.range(300).selectExpr("id", "id % 3 AS k", "date_add(DATE '2024-01-01', int(id / 3)) AS date")
+    is_known = F.expr("k = 0 AND id < 200 OR k = 1 AND id % 2 = 1")
+    remaining = without_days(days, day_sets(days.where(is_known), "k"), "k")
+    assert sorted(rows(remaining)) == sorted(rows(days.where(~is_known)))
+
+
 def test_as_of_join_takes_a_fact_from_its_own_day_and_does_not_fill_its_nulls(spark):
     days = small_frame(spark, [(1, 4), (1, 5), (1, 6), (1, 9), (2, 9)], "k int, t int")
     facts = small_frame(spark, [(1, 5, "first"), (1, 8, None), (3, 1, "other")], "k int, since int, fact string")

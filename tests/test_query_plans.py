@@ -5,9 +5,13 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from factorsieve.ingest.facts import symbol_ids
+from factorsieve.ingest.prices import dated_bars, first_bars
 from factorsieve.jobs import BY_NAME
 from factorsieve.models.bad_ticks import score_bars
+from factorsieve.operators.day_sets import day_sets, without_days
 from factorsieve.sources.market import MarketData
+from factorsieve.sources.schemas import FEED_BARS
 from tests.support import as_if_large, closes, listed, weekdays
 
 
@@ -81,6 +85,13 @@ def test_the_watch_list_reaches_the_price_scan(plan):
     assert re.search(r"daily_prices.parquet.*PushedFilters: .*In\(security_id", plan("watchlist_volatility"))
 
 
+def test_stored_days_are_dropped_before_bars_are_shuffled(spark, odd_market):
+    data = MarketData(spark, odd_market)
+    stored = day_sets(data.prices.join(symbol_ids(data.securities), "security_id"), "symbol")
+    text = plan_of(without_days(first_bars(dated_bars(data.read(FEED_BARS))), stored, "symbol"))
+    assert text.index("Exchange hashpartitioning(symbol") < text.index("LeftAnti")
+
+
 def test_a_hot_symbols_rows_are_split_where_every_raw_row_is_joined(spark, market):
     session = as_if_large(spark)
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
