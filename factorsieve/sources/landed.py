@@ -81,10 +81,11 @@ def summarise_landed_bars(bars: Landed) -> DataFrame:
 
 
 def import_landed_feeds(spark: SparkSession, data_dir: str, landing_dir: str, file_format: str = "json") -> DataFrame:
-    """Make the files under ``<landing_dir>/<feed name>`` the folder's next delivery, and count their rows.
+    """Make a vendor's landed files the folder's next delivery, and count their rows.
 
-    Malformed records go to ``malformed/<feed name>`` in ``data_dir``. A ``universe`` or ``watchlist``
-    landed beside the feeds, as text with one symbol per line, replaces the folder's own.
+    Each feed is read from ``<landing_dir>/<feed name>``, and its malformed records go to
+    ``<data_dir>/malformed/<feed name>``. A ``universe`` or ``watchlist`` landed beside the feeds, as
+    text with one symbol per line, replaces the folder's own.
     """
     data = MarketData(spark, data_dir)
     symbol_lists = [spec for spec in (UNIVERSE, WATCHLIST) if Folder(spark, landing_dir).holds(spec.name)]

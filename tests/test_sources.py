@@ -1,13 +1,14 @@
 """Landed files, SQL access and databases."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from factorsieve.sources.adhoc import run_sql_over_store
-from factorsieve.sources.database import export_to_database, import_from_database, private_database
+from factorsieve.sources.database import Database, export_to_database, import_from_database, private_database
 from factorsieve.sources.landed import LANDED_NAMES, import_landed_feeds, read_landed, summarise_landed_bars
 from factorsieve.sources.market import MarketData
-from factorsieve.sources.schemas import FEED_BARS, FEED_PROFILES, STORED_TABLES
+from factorsieve.sources.schemas import FEED_BARS, FEED_PROFILES, SECURITIES, STORED_TABLES
 from factorsieve.sources.table import Table
 from tests.support import assert_same_table, by_key, rows
 
@@ -84,3 +85,18 @@ def test_a_store_exported_twice_imports_unchanged(spark, odd_market, tmp_path):
     for spec in STORED_TABLES:
         copy, source = (MarketData(spark, folder).read(spec).toArrow() for folder in (str(tmp_path), odd_market))
         assert_same_table(copy, source, spec.name)
+
+
+def test_an_export_whose_rows_were_committed_twice_is_written_anew(spark, odd_market, monkeypatch):
+    securities, save = MarketData(spark, odd_market).securities, DataFrameWriter.save
+
+    def save_with_a_retried_task(writer, mode):
+        monkeypatch.undo()
+        save(writer, mode=mode)
+        save(writer, mode="append")
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_with_a_retried_task)
+    with private_database(spark) as url:
+        database = Database(spark, url)
+        database.write(SECURITIES, securities)
+        assert_same_table(database.read(SECURITIES).toArrow(), securities.toArrow())
