@@ -9,6 +9,6 @@ SELECT sector_name, month,
        round(pct::DECIMAL(38, 10), 3)::DOUBLE AS sector_return_pct,
        round(universe_pct::DECIMAL(38, 10), 3)::DOUBLE AS universe_return_pct,
        round((pct - universe_pct)::DECIMAL(38, 10), 3)::DOUBLE AS active_return_pct,
-       round(year_pct::DECIMAL(38, 10), 2)::DOUBLE AS trailing_12m_cum_return_pct
+       coalesce(round(try_cast(year_pct AS DECIMAL(38, 10)), 2)::DOUBLE, year_pct) AS trailing_12m_cum_return_pct
 FROM measured
 WHERE month >= DATE '2024-06-01'
