@@ -23,9 +23,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from factorsieve.folders import staged_with_size
+from factorsieve.folders import staged, staged_with_size
 from factorsieve.functions.arrays import count_at_most
-from factorsieve.session import shuffle_partitions
+from factorsieve.session import map_together, shuffle_partitions
 
 # The session setting for the staged size above which rows are sliced, and its default.
 SLICE_ABOVE = "spark.factorsieve.sliceAboveBytes"
@@ -152,19 +152,24 @@ def _whole_place(ranking: Ranking) -> Place:
 
 
 def _rank_in_slices(base: DataFrame, rankings: Mapping[str, Ranking]) -> DataFrame:
-    """Rankings with the same order share its slices, and each tally is taken from the staged rows."""
-    orders = list(dict.fromkeys(ranking.order for ranking in rankings.values()))
-    keys = [_comparable(order) for order in orders]
-    cut_count = min(_CUTS_PER_PARTITION * shuffle_partitions(base.sparkSession), _MAX_CUTS)
+    """Shuffle the rows once per distinct order, whatever the number of rankings that share it."""
+    spark = base.sparkSession
+    keys = {ranking.order: _comparable(ranking.order) for ranking in rankings.values()}
+    cut_count = min(_CUTS_PER_PARTITION * shuffle_partitions(spark), _MAX_CUTS)
+    cuts = dict(zip(keys, _sample_cuts(base, list(keys.values()), cut_count)))
     scatter = F.when(F.col("_slice") % 2 == 1, F.pmod(F.xxhash64(*base.columns), F.lit(cut_count)))
 
+    def sliced(rows: DataFrame, order: tuple[SortKey, ...]) -> DataFrame:
+        return _with_slice(rows, keys[order], cuts[order], cut_count).withColumn("_scatter", scatter)
+
+    # Unstaged, a tally would be taken for as large as the rows, and they would be shuffled to meet it.
+    tallies = map_together(spark, lambda each: staged(_tally(sliced(base, each.order), each)), rankings.values())
     ranked = base
-    for order, key, cuts in zip(orders, keys, _sample_cuts(base, keys, cut_count)):
-        sliced_base = _with_slice(base, key, cuts, cut_count)
-        ranked = _with_slice(ranked, key, cuts, cut_count).withColumn("_scatter", scatter)
-        for name, ranking in rankings.items():
+    for order in keys:
+        ranked = sliced(ranked, order)
+        for (name, ranking), tally in zip(rankings.items(), tallies):
             if ranking.order == order:
-                ranked = _add_ranking(ranked, sliced_base, name, ranking)
+                ranked = _add_ranking(ranked, tally, name, ranking)
     return ranked
 
 
@@ -200,28 +205,29 @@ def _with_slice(rows: DataFrame, key: Column, cuts: Column, cut_count: int) -> D
     return rows.withColumn("_key", key).withColumn("_slice", slice_number)
 
 
-def _add_ranking(rows: DataFrame, sliced_base: DataFrame, name: str, ranking: Ranking) -> DataFrame:
-    group = F.struct("_all", *ranking.within)
+def _group_of(ranking: Ranking) -> Column:
+    """The grouping columns as one struct, on which a join matches nulls too."""
+    return F.struct("_all", *ranking.within).alias("_group")
+
+
+def _tally(sliced: DataFrame, ranking: Ranking) -> DataFrame:
+    """For each group and slice: the rows in it, in the group's earlier slices, and in the whole group."""
     whole_group = Window.partitionBy("_group")
     earlier_slices = whole_group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    tally = (
-        sliced_base.groupBy(group.alias("_group"), "_slice")
+    return (
+        sliced.groupBy(_group_of(ranking), "_slice")
         .agg(F.sum(_weight(ranking)).alias("_in_slice"))
-        .select(
-            "*",
-            F.zeroifnull(F.sum("_in_slice").over(earlier_slices)).alias("_before"),
-            F.sum("_in_slice").over(whole_group).alias("_size"),
-        )
+        .withColumn("_before", F.zeroifnull(F.sum("_in_slice").over(earlier_slices)))
+        .withColumn("_size", F.sum("_in_slice").over(whole_group))
     )
 
+
+def _add_ranking(sliced: DataFrame, tally: DataFrame, name: str, ranking: Ranking) -> DataFrame:
     local = _place_in(Window.partitionBy("_slice", "_scatter", *ranking.within), ranking)
     place = Place(
         before=F.col("_before") + local.before,
         through=F.col("_before") + F.when(F.isnull("_scatter"), local.through).otherwise(F.col("_in_slice")),
         size=F.col("_size"),
     )
-    return (
-        rows.withColumn("_group", group)
-        .join(tally, ["_group", "_slice"])
-        .select(*rows.columns, ranking.value(place).alias(name))
-    )
+    placed = sliced.select("*", _group_of(ranking)).join(tally, ["_group", "_slice"])
+    return placed.select(*sliced.columns, ranking.value(place).alias(name))

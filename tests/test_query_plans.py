@@ -10,6 +10,7 @@ from factorsieve.ingest.prices import dated_bars, first_bars
 from factorsieve.jobs import BY_NAME
 from factorsieve.models.bad_ticks import score_bars
 from factorsieve.operators.day_sets import day_sets, without_days
+from factorsieve.operators.ordering import SLICE_ABOVE, rank, with_rankings
 from factorsieve.sources.market import MarketData
 from factorsieve.sources.schemas import FEED_BARS
 from tests.support import as_if_large, closes, listed, weekdays
@@ -85,6 +86,14 @@ def test_the_watch_list_reaches_the_price_scan(plan):
     assert re.search(r"daily_prices.parquet.*PushedFilters: .*In\(security_id", plan("watchlist_volatility"))
 
 
+def test_rankings_on_one_order_share_one_shuffle(spark):
+    session = spark.newSession()
+    session.conf.set(SLICE_ABOVE, -1)
+    teams = session.range(1000).selectExpr("id", "id % 3 AS team")
+    text = plan_of(with_rankings(teams, overall=rank("id"), in_team=rank("id", within=["team"])))
+    assert len(re.findall(r"\bExchange ", text)) == 1
+
+
 def test_stored_days_are_dropped_before_bars_are_shuffled(spark, odd_market):
     data = MarketData(spark, odd_market)
     stored = day_sets(data.prices.join(symbol_ids(data.securities), "security_id"), "symbol")
