@@ -11,11 +11,13 @@ from factorsieve.conventions import AS_OF
 from factorsieve.factors.returns import traded_returns
 from factorsieve.folders import staged
 from factorsieve.functions.dates import months_before
+from factorsieve.session import map_together
 from factorsieve.sources.market import MarketData
 
 TRAITS = ("mean_return", "return_stddev", "log_turnover")
 _MIN_RETURNS = 60
-_SEED = 7
+# K-means can settle in a poor local optimum, so it starts once from each seed and the best fit is kept.
+_SEEDS = (7, 8, 9)
 
 
 def describe_trading(prices: DataFrame, since: date) -> DataFrame:
@@ -48,7 +50,9 @@ def cluster_styles(traits: DataFrame, styles: int = 5) -> DataFrame:
     standardised = [(F.col(t) - mean) / spread if spread else F.lit(0.0) for t, (mean, spread) in zip(TRAITS, moments)]
     points = traits.withColumn("features", array_to_vector(F.array(*standardised)))
 
-    model = KMeans(k=styles, seed=_SEED, maxIter=200, tol=1e-3, predictionCol="found").fit(points)
+    starts = [KMeans(k=styles, seed=seed, maxIter=200, tol=1e-3, predictionCol="found") for seed in _SEEDS]
+    fits = map_together(traits.sparkSession, lambda start: start.fit(points), starts)
+    model = min(fits, key=lambda fit: fit.summary.trainingCost)
     found = [index for index, size in enumerate(model.summary.clusterSizes) if size]
     numbered = F.array_position(F.lit(found), F.col("found")).cast("int")
     clustered = model.transform(points).select(*traits.columns, numbered.alias("cluster"))

@@ -140,6 +140,13 @@ def _statements(pick: random.Random, symbols: list) -> list[tuple]:
                 (symbol, statement, pick.choice(_ITEMS[statement]), pick.choice(quarters), pick.choice(values))
                 for _ in range(pick.choice([6, 40]))
             ]
+    # In a quarter of their own, three symbols overflow by their EPS, their book value and their shares.
+    for symbol, eps, equity, shares in (("T8", 1e6, 1.0, 1.0), ("T9", 1.0, 1e6, 1.9), ("T10", 1.0, 1.0, 1e19)):
+        cells += [
+            (symbol, "income", "Basic EPS", date(2020, 3, 31), eps),
+            (symbol, "balance", "Stockholders Equity", date(2020, 3, 31), equity),
+            (symbol, "balance", "Ordinary Shares Number", date(2020, 3, 31), shares),
+        ]
     return cells + [(*pick.choice(cells)[:4], huge) for huge in (1e16, 1e19, -INF, INF, 1e6, 1e6)]
 
 
@@ -152,4 +159,5 @@ def _earnings(pick: random.Random, symbols: list) -> list[tuple]:
         quarters = [f"{quarter}{pick.choice(['', ' 00:00:00', 'x'])}" for quarter in _quarters(pick)]
         quarters += ["NaT", "2025-02-30", "2025-3-31", " 2025-03-31", "", None]
         reports += [(symbol, pick.choice(quarters), text(), text()) for _ in range(25)]
+    reports += [("T11", "2020-03-31", "999999.99995", None), ("T12", "2020-03-31", "1e6", "n/a")]
     return reports + [(*pick.choice(reports)[:3], huge) for huge in ("1e6", "999999.99995", "-1e400", "999999.9999")]

@@ -7,10 +7,30 @@ from factorsieve.session import map_together
 from factorsieve.specs import specification
 from tests.support import as_if_large, assert_same_table, run_sql
 
+SPECIFIED = [name for name, job in BY_NAME.items() if specification(job)]
 
-@pytest.mark.parametrize("name", [name for name, job in BY_NAME.items() if specification(job)])
+
+@pytest.mark.parametrize("name", SPECIFIED)
 def test_job_matches_its_specification(spark, markets, odd_market, name):
     job = BY_NAME[name]
     runs = [*[(spark.newSession(), folder) for folder in markets], (as_if_large(spark), odd_market)]
     for (_, folder), result in zip(runs, map_together(spark, lambda run: job(*run).toArrow(), runs)):
         assert_same_table(result, run_sql(folder, specification(job)), folder)
+
+
+def test_the_odd_market_gives_every_job_something_to_do(odd_market):
+    assert [name for name in SPECIFIED if run_sql(odd_market, specification(BY_NAME[name])).num_rows == 0] == []
+
+
+@pytest.mark.parametrize(
+    ("name", "column", "cases"),
+    [
+        ("quarantine_tickers", "reason", 7),
+        ("upsert_securities", "action", 3),
+        ("earnings_surprise", "outcome", 5),
+        ("latest_surprise", "outcome", 4),
+        ("deep_value_quadrants", "quadrant", 4),
+    ],
+)
+def test_the_odd_market_reaches_every_case(odd_market, name, column, cases):
+    assert len(run_sql(odd_market, specification(BY_NAME[name]))[column].unique()) == cases
