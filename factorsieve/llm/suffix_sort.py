@@ -5,14 +5,17 @@ logarithmic number of hash probes, and then by the next byte. A collision could
 the finished order is verified against the bytes, and sorted again with another base if it fails.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 
-from factorsieve.llm.arrays import opens_run, run_heads
+from factorsieve.llm.arrays import expand, opens_run, run_heads
 
 # A Mersenne prime small enough that the difference of two products of residues fits in 64 bits.
 MODULUS = (1 << 31) - 1
 
 _MAX_ATTEMPTS = 64
+_BYTES_AT_ONCE = 1 << 14
 
 
 def sort_suffixes(
@@ -20,14 +23,17 @@ def sort_suffixes(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Sort the suffixes of ``data`` from ``starts``, each read up to its end, within runs of equal ``buckets``.
 
-    Returns the stable order, and for each suffix in it the length of the prefix that it shares with
-    the one before; -1 for the first of a bucket.
+    None may be empty. Returns the stable order, and for each suffix in it the length of the prefix
+    that it shares with the one before; -1 for the first of a bucket.
     """
     opens = opens_run(buckets)
     later = np.flatnonzero(~opens)
     for base in np.random.default_rng(0).integers(2, modulus - 1, _MAX_ATTEMPTS).tolist():
         suffixes = _HashedSuffixes(data, starts, ends, base, modulus)
-        order = _merge_sort(suffixes, opens)
+        # As usual in suffix sorting, a first pass by leading bytes leaves only small groups to be compared.
+        groups = np.cumsum(opens) << 32 | suffixes.leading_bytes()
+        order = np.argsort(groups, kind="stable")
+        _merge_sort(suffixes, order, opens_run(groups[order]))
         left, right = order[later - 1], order[later]
         shared = np.full(len(order), -1)
         shared[later] = suffixes.common_extension(left, right)
@@ -42,40 +48,44 @@ class _HashedSuffixes:
     def __init__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int, modulus: int):
         self._data = np.append(data, np.zeros(8, np.uint8))
         self._starts, self._lengths, self._modulus = starts, ends - starts, modulus
-        powers = np.ones(len(data) + 1, np.int64)
+        powers = np.ones(min(len(data), _BYTES_AT_ONCE), np.int64)
         known = 1
         while known < len(powers):
             part = powers[known : 2 * known]
             part[:] = self._reduce(powers[: len(part)] * pow(base, known, modulus))
             known *= 2
-        self._shifts = powers[starts]
-        self._prefixes = np.zeros(len(data) + 1, np.int64)
-        self._prefixes[1:] = self._reduce(np.cumsum(self._reduce(powers[:-1] * data)))
-        self._initials = self._byte_at(np.arange(len(starts)), 0)
+        firsts = range(0, len(data), _BYTES_AT_ONCE)
+        first_powers = np.array([pow(base, first, modulus) for first in firsts], np.int64)
+        self._prefixes = np.zeros(len(data) + 1, np.int32)
+        for first, power in zip(firsts, first_powers):
+            part = data[first : first + _BYTES_AT_ONCE]
+            sums = self._reduce(np.cumsum(part * powers[: len(part)])) * power + self._prefixes[first]
+            self._prefixes[first + 1 : first + 1 + len(part)] = self._reduce(sums)
+        self._shifts = self._reduce(first_powers[starts // _BYTES_AT_ONCE] * powers[starts % _BYTES_AT_ONCE])
+
+    def leading_bytes(self) -> np.ndarray:
+        """Each suffix's first four bytes as a number, padded with zeros."""
+        leading = np.ndarray(len(self._data) - 3, ">u4", self._data, strides=1)[self._starts].astype(np.int64)
+        padding = 8 * np.maximum(4 - self._lengths, 0)
+        return leading >> padding << padding
 
     def common_extension(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The length of each pair's longest common prefix, unless hashes collide."""
-        agreed = np.zeros(len(left), np.int64)
-        possible = np.minimum(self._lengths[left], self._lengths[right])
-        active = np.flatnonzero(self._initials[left] == self._initials[right])
+        shared = np.minimum(self._lengths[left], self._lengths[right])
         # Equal suffixes are common among repeats, so the first probe tries the whole length.
-        probes = possible[active]
-        while len(active):
-            same = self._same_prefix(left[active], right[active], probes)
-            agreed[active] = low = np.where(same, probes, agreed[active])
-            possible[active] = high = np.where(same, possible[active], probes - 1)
-            unsettled = np.flatnonzero(low < high)
-            active, probes = active[unsettled], (low + high + 1)[unsettled] >> 1
-        return agreed
+        unequal = np.flatnonzero(~self._prefix_test(left, right)(shared))
+        agree, most = self._prefix_test(left[unequal], right[unequal]), shared[unequal] - 1
+        agreed = np.zeros_like(most)
+        for bit in reversed(range(int(most.max(initial=0)).bit_length())):
+            probes = np.minimum(agreed + (1 << bit), most)
+            agreed += (probes - agreed) * agree(probes)
+        shared[unequal] = agreed
+        return shared
 
     def in_order(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether each left suffix sorts before the right one, or equals it."""
-        gaps = self._initials[right] - self._initials[left]
-        tied = np.flatnonzero(gaps == 0)
-        left, right = left[tied], right[tied]
         shared = self.common_extension(left, right)
-        gaps[tied] = self._byte_at(right, shared) - self._byte_at(left, shared)
-        return gaps >= 0
+        return self._byte_at(left, shared) <= self._byte_at(right, shared)
 
     def confirm(self, left: np.ndarray, right: np.ndarray, shared: np.ndarray) -> bool:
         """Whether, by their bytes, all pairs are in order and share exactly the prefix claimed."""
@@ -91,13 +101,19 @@ class _HashedSuffixes:
             left, right, shared = left + 8, right + 8, shared - 8
         return True
 
-    def _same_prefix(self, left: np.ndarray, right: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        # A range's sum carries the power of its start as a factor, so each side is given the other's.
-        def shifted_hash(own: np.ndarray, other: np.ndarray) -> np.ndarray:
-            starts = self._starts[own]
-            return (self._prefixes[starts + lengths] - self._prefixes[starts]) * self._shifts[other]
+    def _prefix_test(self, left: np.ndarray, right: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+        """A test of whether the pairs' prefixes of given lengths hash alike."""
+        left_starts, right_starts = self._starts[left], self._starts[right]
+        left_before, right_before = self._prefixes[left_starts], self._prefixes[right_starts]
+        left_shifts, right_shifts = self._shifts[left], self._shifts[right]
+
+        def agree(lengths: np.ndarray) -> np.ndarray:
+            # A range's sum carries the power of its start as a factor, so each side is given the other's.
+            left_hashes = (self._prefixes.take(left_starts + lengths) - left_before) * right_shifts
+            right_hashes = (self._prefixes.take(right_starts + lengths) - right_before) * left_shifts
+            return self._reduce(left_hashes - right_hashes) == 0
 
-        return self._reduce(shifted_hash(left, right) - shifted_hash(right, left)) == 0
+        return agree
 
     def _byte_at(self, suffixes: np.ndarray, offsets: np.ndarray | int) -> np.ndarray:
         """-1 beyond a suffix's end."""
@@ -109,27 +125,28 @@ class _HashedSuffixes:
         return values - values // self._modulus * self._modulus
 
 
-def _merge_sort(suffixes: _HashedSuffixes, opens: np.ndarray) -> np.ndarray:
-    """Bottom-up mergesort of all buckets at once.
+def _merge_sort(suffixes: _HashedSuffixes, order: np.ndarray, opens: np.ndarray) -> None:
+    """Bottom-up mergesort of all groups at once, in place. Runs that are already in order stay.
 
     To merge two runs, each suffix of the right one finds its place in the left one by binary search.
     The left run's suffixes then fill the remaining slots in their order.
     """
-    order = np.arange(len(opens))
-    places = order - run_heads(opens)
-    width = 1
-    while width <= places.max(initial=0):
-        slots = np.flatnonzero(places & width)
-        moving, within_run = order[slots], places[slots] & (width - 1)
-        # The left run is full. Halving steps count its suffixes that come first, and one more step tests the last.
-        passed = slots - within_run - width
+    places = np.arange(len(order)) - run_heads(opens)
+    group_ends = np.append(np.flatnonzero(opens)[1:], len(order))[np.cumsum(opens) - 1]
+    seams, width = np.flatnonzero(places), 1
+    while len(seams):
+        is_middle = places[seams] & width > 0
+        middles, seams = seams[is_middle], seams[~is_middle]
+        middles = middles[~suffixes.in_order(order[middles - 1], order[middles])]
+        sizes = np.minimum(group_ends[middles] - middles, width)
+        merge, slots = expand(middles, sizes)
+        moving, passed = order[slots], middles[merge] - width
+        # The left run is full. Halving steps pass its suffixes that come first, and one more step tests the last.
         for step in [*(width >> shift for shift in range(1, width.bit_length())), 1]:
             passed += step * suffixes.in_order(order[passed + step - 1], moving)
-        # After a collision the counts may not ascend, and two suffixes must not get one slot.
-        targets = np.maximum.accumulate(passed) + within_run
-        is_free = np.ones(len(order), bool)
-        is_free[targets] = False
-        order[is_free] = order[places & width == 0]
+        # After a collision the places may not ascend, and two suffixes must not get one slot.
+        targets = np.maximum.accumulate(passed) + slots - middles[merge]
+        free = np.setdiff1d(expand(middles - width, sizes + width)[1], targets, assume_unique=True)
+        order[free] = order[expand(middles - width, np.full_like(middles, width))[1]]
         order[targets] = moving
         width *= 2
-    return order
