@@ -15,11 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from factorsieve.llm.arrays import RangeHashes, as_lists, opens_run, owners_of, scramble
+from factorsieve.llm.packed_records import PackedRecords
 from factorsieve.llm.text import Bytes, Words, block_slices
 
 _WINDOWS_AT_ONCE = 1 << 15
 _PLACE_BITS = np.uint64((1 << 24) - 1)
 
+_ANCHORS = PackedRecords(tags="<u4", counts="<i4", fingerprints="<i8", starts="<i4")
+_MARKS = PackedRecords(fingerprints="<i8", starts="<i4")
+
 
 class Passages(NamedTuple):
     """Half-open ranges of a block's units, with the text that each lies in and the hash of its anchor."""
@@ -35,11 +39,15 @@ class Passages(NamedTuple):
 
 @dataclass(frozen=True)
 class Windowing:
-    """Windows of ``length`` bytes or words, with anchors of ``anchor`` of them."""
+    """Windows of ``length`` bytes or words, with anchors of ``anchor`` of them.
+
+    ``within_document`` tells whether a window can repeat one of its own document.
+    """
 
     units: type[Bytes] | type[Words]
     length: int
     anchor: int
+    within_document: bool = True
 
     def __post_init__(self):
         if not 1 <= self.anchor <= self.length:
@@ -88,21 +96,30 @@ def anchor_keys(hashes: np.ndarray, buckets: int) -> np.ndarray:
 def count_anchors(texts: DataFrame, windowing: Windowing, buckets: int, hot_above: int) -> DataFrame:
     """Count the anchors of all ``texts`` (``fingerprint``, ``text``), one bucket of hashes at a time.
 
-    Returns two kinds of rows: a text's ``fingerprint`` with the ``starts`` of some of its passages whose
-    anchor also stands in another place; and a ``hot_key`` with its ``count``, if above ``hot_above``.
-    Copies of a whole text are one place. Anchors travel packed in arrays, without their text.
+    Returns each ``hot_key`` whose ``count`` is above ``hot_above``, and other rows for ``shared_passages``.
+    Anchors travel without their text.
     """
-    packed = texts.mapInArrow(
-        lambda batches: _pack_anchors(batches, windowing, buckets),
-        "bucket long, tags binary, counts binary, fingerprints binary, starts binary",
-    )
+    packed = texts.mapInArrow(lambda batches: _pack_anchors(batches, windowing, buckets), _ANCHORS.schema)
     return packed.groupBy("bucket").applyInArrow(
-        lambda anchors: _count_bucket(anchors, hot_above),
-        "fingerprint long, starts array<int>, hot_key long, count long",
+        lambda anchors: _count_bucket(anchors, buckets, hot_above), f"{_MARKS.schema}, hot_key long, count long"
     )
 
 
-_PACKED_TYPES = {"tags": "<u4", "counts": "<i4", "fingerprints": "<i8", "starts": "<i4"}
+def shared_passages(counted: DataFrame) -> DataFrame:
+    """For each text's ``fingerprint``, the ``starts`` of its passages whose anchor also stands in another place.
+
+    Copies of a whole text are one place.
+    """
+
+    def by_text(marks: pa.Table) -> pa.Table:
+        fingerprints, starts = _MARKS.unpack(marks)
+        order = np.argsort(fingerprints)
+        opens = opens_run(fingerprints[order])
+        lists = as_lists(np.count_nonzero(opens), np.cumsum(opens) - 1, starts[order])
+        return pa.table({"fingerprint": fingerprints[order[opens]], "starts": lists})
+
+    marks = counted.where("bucket IS NOT NULL")
+    return marks.groupBy("bucket").applyInArrow(by_text, "fingerprint long, starts array<int>")
 
 
 def _pack_anchors(batches: Iterator[pa.RecordBatch], windowing: Windowing, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -112,29 +129,21 @@ def _pack_anchors(batches: Iterator[pa.RecordBatch], windowing: Windowing, bucke
         passages = windowing.passages(units.symbols(), units.bounds)
         fingerprints = fingerprints[passages.owners]
 
-        # One occurrence carries the block's count to the anchor's bucket. The others are known to be
-        # shared already, so they go to any bucket with a count of zero, and no anchor can swamp one.
+        # Where the block alone shows an anchor to be shared, one occurrence carries the count to the anchor's
+        # bucket. The others go to any bucket with a count of zero, so that no anchor can swamp one.
         by_hash = np.argsort(passages.hashes)
-        heads = np.flatnonzero(opens_run(passages.hashes[by_hash]))
-        counts = np.zeros(len(fingerprints), np.int32)
-        counts[by_hash[heads]] = np.diff(heads, append=len(by_hash))
-        salt = passages.hashes.sum()
-        keys = anchor_keys(np.where(counts > 0, passages.hashes, fingerprints.view(np.uint64) + salt), buckets)
-
-        order = np.argsort((keys >> 32).astype(np.min_scalar_type(buckets)), kind="stable")
-        cuts = np.flatnonzero(opens_run(keys[order] >> 32))
-        columns = (keys, counts, fingerprints, passages.starts - units.bounds[passages.owners])
-        packed = {
-            name: pa.array([part.tobytes() for part in np.split(values[order].astype(kind), cuts)[1:]], pa.binary())
-            for (name, kind), values in zip(_PACKED_TYPES.items(), columns)
-        }
-        yield pa.record_batch({"bucket": keys[order[cuts]] >> 32, **packed})
-
-
-def _count_bucket(anchors: pa.Table, hot_above: int) -> pa.Table:
-    tags, counts, fingerprints, starts = (
-        np.frombuffer(b"".join(anchors[name].to_pylist()), kind) for name, kind in _PACKED_TYPES.items()
-    )
+        opens = opens_run(passages.hashes[by_hash])
+        anchor, places = np.cumsum(opens) - 1, passages.starts if windowing.within_document else passages.owners
+        is_shared = np.bincount(anchor, opens_run(places[by_hash]) & ~opens) > 0
+        counts = np.empty(len(by_hash), np.int32)
+        counts[by_hash] = np.where(is_shared[anchor], opens * np.bincount(anchor)[anchor], 1)
+        anywhere = fingerprints.view(np.uint64) + passages.hashes.sum()
+        keys = anchor_keys(np.where(counts > 0, passages.hashes, anywhere), buckets)
+        yield _ANCHORS.pack(keys >> 32, keys, counts, fingerprints, passages.starts - units.bounds[passages.owners])
+
+
+def _count_bucket(anchors: pa.Table, buckets: int, hot_above: int) -> pa.Table:
+    tags, counts, fingerprints, starts = _ANCHORS.unpack(anchors)
     rows = np.flatnonzero(counts)
     rows = np.sort(tags[rows].astype(np.int64) << 31 | rows) & 0x7FFFFFFF
     opens = opens_run(tags[rows])
@@ -142,14 +151,10 @@ def _count_bucket(anchors: pa.Table, hot_above: int) -> pa.Table:
     rows, opens = rows[~is_alone], opens[~is_alone]
 
     anchor = np.cumsum(opens) - 1
-    stands_elsewhere = (counts[rows] > 1) | (opens_run(fingerprints[rows], starts[rows]) & ~opens)
+    stands_elsewhere = (counts[rows] > 1) | (opens_run(fingerprints[rows]) & ~opens)
     shared = np.append(rows[np.bincount(anchor, stands_elsewhere)[anchor] > 0], np.flatnonzero(counts == 0))
-    shared = shared[np.argsort(fingerprints[shared])]
-    opens_text = opens_run(fingerprints[shared])
-    marks = {
-        "fingerprint": fingerprints[shared[opens_text]],
-        "starts": as_lists(np.count_nonzero(opens_text), np.cumsum(opens_text) - 1, starts[shared]),
-    }
+    shared.sort()
+    marks = _MARKS.pack(fingerprints[shared] % buckets, fingerprints[shared], starts[shared])
 
     totals = np.bincount(anchor, counts[rows]).astype(np.int64)
     keys = anchors["bucket"][0].as_py() << 32 | tags[rows[opens]].astype(np.int64)

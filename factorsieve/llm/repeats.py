@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorsieve.llm.anchors import Passages, Windowing, anchor_keys, count_anchors
+from factorsieve.llm.anchors import Passages, Windowing, anchor_keys, count_anchors, shared_passages
 from factorsieve.llm.arrays import (
     SPANS,
     RangeHashes,
@@ -36,12 +36,14 @@ from factorsieve.llm.arrays import (
     scramble,
 )
 from factorsieve.llm.frames import pack, staged_outcome, staged_step, utf8
+from factorsieve.llm.packed_records import PackedRecords
 from factorsieve.llm.text import BLOCK_BYTES, block_slices
 from factorsieve.session import shuffle_partitions
 
 _DOCUMENT = ["id", "fingerprint"]
 _LAST_ID = (1 << 63) - 1
-_PASSAGES_AT_ONCE = 1 << 14
+_PASSAGES_AT_ONCE = 1 << 16
+_FOUND = PackedRecords(ids="<i8", fingerprints="<i8", starts="<i4", lengths="<i4")
 
 # A kernel takes a shard's passages (``route``, ``id``, ``text``), sorted by route and then by their place in the
 # corpus. Equal windows have equal routes. It returns spans: the passage's row, and a start and end within it.
@@ -54,18 +56,17 @@ class TaskSizes:
 
     shard_bytes: int = BLOCK_BYTES
     anchors_per_bucket: int = 1_000_000
-    hot_above: int = 1000
+    hot_above: int = 4000
     # The most frequent hot anchors are broadcast, at eight bytes each. Any others are routed whole.
     max_hot_anchors: int = 1_000_000
 
 
 @dataclass(frozen=True)
 class RepeatSearch:
-    """A search for windows that also start in a document with a smaller id, or earlier ``within_document``."""
+    """A search for windows that also start in a document with a smaller id, or earlier in their own."""
 
     windowing: Windowing
     kernel: Kernel
-    within_document: bool
     sizes: TaskSizes
 
     def merged_spans(self, spans: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -78,7 +79,7 @@ class RepeatSearch:
     def route(self, batches: Iterator[pa.RecordBatch], hot_keys: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
         """Cut the marked passages out of their texts. One that is already known to repeat goes without its text."""
         for block in (batch[rows] for batch in batches for rows in block_slices(batch["text"])):
-            router = _BlockRouter(block, self.windowing, self.within_document)
+            router = _BlockRouter(block, self.windowing)
             marked = router.marked_passages()
             for first in range(0, len(marked.starts), _PASSAGES_AT_ONCE):
                 passages = marked.take(slice(first, first + _PASSAGES_AT_ONCE))
@@ -88,17 +89,19 @@ class RepeatSearch:
                 if is_hot.any():
                     yield from router.as_single_windows(passages.take(is_hot))
 
-    def search_partition(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search_partition(self, batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
         """Run the kernel on one sorted partition, a shard at a time."""
         carried = []
         for fresh in _regroup(batches, self.sizes.shard_bytes):
             known = fresh.filter(fresh["text"].is_null())
-            yield _by_document(known, known["start"].to_numpy(), known["end"].to_numpy())
+            yield _pack_spans(known, known["start"].to_numpy(), known["end"].to_numpy(), buckets)
             shard = _without_repeated(pa.concat_batches([*carried, fresh.drop_null()]), *_DOCUMENT, "start")
             if shard.num_rows:
                 rows, starts, ends = self.kernel(shard)
-                offsets = shard["start"].to_numpy()[rows]
-                yield _by_document(shard.select(_DOCUMENT).take(rows), offsets + starts, offsets + ends)
+                first, end = (shard[name].to_numpy()[rows] for name in ("start", "end"))
+                is_stretched = end - first > pc.binary_length(shard["text"]).to_numpy()[rows]
+                ends = np.where(is_stretched, end, first + ends)
+                yield _pack_spans(shard.select(_DOCUMENT).take(rows), first + starts, ends, buckets)
                 # The last route may go on in the next shard, which then needs the first of each of its texts.
                 last = shard.filter(pc.equal(shard["route"], shard["route"][-1]))
                 carried = [last.take(np.unique(first_equal(last["text"])))]
@@ -131,31 +134,26 @@ def _spans_of_originals(texts: DataFrame, search: RepeatSearch) -> DataFrame:
         np.sort(hottest.limit(search.sizes.max_hot_anchors).toArrow()["hot_key"].to_numpy())
     )
 
-    marks = (
-        counted.where("starts IS NOT NULL")
-        .select("fingerprint", F.explode("starts").alias("start"))
-        .groupBy("fingerprint")
-        .agg(F.collect_set("start").alias("starts"))
-        .join(originals.drop("bytes"), "fingerprint")
-    )
+    marks = shared_passages(counted).join(originals.drop("bytes"), "fingerprint")
     passage = "route long, id long, fingerprint long, start int, end int, text binary"
     found = (
         texts.join(marks, _DOCUMENT)
         .mapInArrow(lambda batches: search.route(batches, hot_keys.value, buckets), passage)
         .repartition("route")
         .sortWithinPartitions("route", *_DOCUMENT, "start")
-        .mapInArrow(search.search_partition, f"id long, fingerprint long, spans {SPANS}")
+        .mapInArrow(lambda batches: search.search_partition(batches, buckets), _FOUND.schema)
+        .groupBy("bucket")
+        .applyInArrow(_spans_by_document, f"id long, fingerprint long, spans {SPANS}")
     )
-    unmarked = originals.select(*_DOCUMENT, F.array().cast(SPANS).alias("spans"))
-    return found.union(unmarked).groupBy(_DOCUMENT).agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    return originals.join(found, _DOCUMENT, "left").select(*_DOCUMENT, F.coalesce("spans", F.array()).alias("spans"))
 
 
 class _BlockRouter:
     """Makes the rows that carry one block's passages to their shards."""
 
-    def __init__(self, block: pa.RecordBatch, windowing: Windowing, within_document: bool):
+    def __init__(self, block: pa.RecordBatch, windowing: Windowing):
         self._block = _without_repeated(block.sort_by([(name, "ascending") for name in _DOCUMENT]), *_DOCUMENT)
-        self._windowing, self._within_document = windowing, within_document
+        self._windowing = windowing
         self._units = windowing.units(self._block["text"])
         self._symbols = self._units.symbols()
         self._ids, self._fingerprints = (self._block[name].to_numpy() for name in _DOCUMENT)
@@ -178,12 +176,17 @@ class _BlockRouter:
         starts = places[first]
         windows, repeats = self._combine(Passages(passages.owners[rows[first]], starts, starts + length, hashes))
         yield repeats
-        yield self.with_text(windows)
+
+        # Equal windows that overlap in one document share their fate, so one row stretches over them all.
+        copy_of = first_equal(self._units.cut(windows.starts, windows.ends))
+        leaders, starts, ends = merge_spans(first_equal(pa.array(copy_of << 32 | windows.owners)), *windows[1:3])
+        stretched = windows.take(leaders)._replace(starts=starts, ends=ends)
+        yield self._rows(stretched, self._units.cut(starts, starts + length))
 
     def _combine(self, passages: Passages) -> tuple[Passages, pa.RecordBatch]:
         """The passages that equal no earlier one of them, and rows without text for the others."""
         first = first_equal(self._units.cut(passages.starts, passages.ends))
-        order = passages.starts if self._within_document else self._ids[passages.owners]
+        order = passages.starts if self._windowing.within_document else self._ids[passages.owners]
         is_repeat = order > order[first]
         owners, starts, ends = merge_spans(*passages.take(is_repeat)[:3])
         anywhere = (self._fingerprints[owners] ^ starts).view(np.uint64)
@@ -221,10 +224,15 @@ def _regroup(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Record
         yield pa.concat_batches(pending)
 
 
-def _by_document(places: pa.RecordBatch, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
-    """One row of merged spans for each document."""
-    ids, fingerprints = (places[name].to_numpy() for name in _DOCUMENT)
+def _pack_spans(documents: pa.RecordBatch, starts: np.ndarray, ends: np.ndarray, buckets: int) -> pa.RecordBatch:
+    ids, fingerprints = (documents[name].to_numpy() for name in _DOCUMENT)
+    return _FOUND.pack(fingerprints % buckets, ids, fingerprints, starts, ends - starts)
+
+
+def _spans_by_document(found: pa.Table) -> pa.Table:
+    ids, fingerprints, starts, lengths = _FOUND.unpack(found)
+    ends = starts + lengths
     order = np.lexsort((fingerprints, ids))
     opens = opens_run(ids[order], fingerprints[order])
     spans = as_span_lists(np.count_nonzero(opens), *merge_spans(np.cumsum(opens) - 1, starts[order], ends[order]))
-    return pa.record_batch({"id": ids[order[opens]], "fingerprint": fingerprints[order[opens]], "spans": spans})
+    return pa.table({"id": ids[order[opens]], "fingerprint": fingerprints[order[opens]], "spans": spans})

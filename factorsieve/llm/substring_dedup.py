@@ -34,9 +34,8 @@ def remove_repeated_words(
     are ordered by a hash of the text.
     """
     search = RepeatSearch(
-        Windowing(Words, window, anchor=(2 * window + 4) // 5),
+        Windowing(Words, window, anchor=(2 * window + 4) // 5, within_document=True),
         kernel=lambda shard: long_matches(Words(shard["text"]), window),
-        within_document=True,
         sizes=sizes,
     )
 

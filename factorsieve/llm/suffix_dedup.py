@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,9 +31,8 @@ def remove_repeated_bytes(
     as the largest. Rows with equal ids take nothing from each other, so repeated rows get equal results.
     """
     search = RepeatSearch(
-        Windowing(Bytes, window, anchor=(3 * window + 4) // 5),
+        Windowing(Bytes, window, anchor=(window + 1) // 2, within_document=False),
         kernel=lambda shard: repeated_windows(shard, window),
-        within_document=False,
         sizes=sizes,
     )
 
@@ -67,26 +67,26 @@ def repeated_windows(shard: pa.RecordBatch, window: int) -> tuple[np.ndarray, ..
     each run of them. The suffixes at the passages' starts are sorted first. That settles the passages
     which repeat whole, and only the others need a suffix at every byte.
     """
-    passages = Bytes(shard["text"])
-    data, offsets, lengths = passages.symbols(), passages.bounds[:-1], np.diff(passages.bounds)
-    routes, ids = shard["route"].to_numpy(), shard["id"].to_numpy()
-
-    def repeats(rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Which of these strings equal one with a smaller id."""
-        order, shared = sort_suffixes(data, offsets[rows] + starts, offsets[rows] + starts + sizes, routes[rows])
-        sorted_ids = ids[rows[order]]
-        return order[sorted_ids > sorted_ids[run_heads(shared < sizes[order])]]
-
-    everything = np.arange(len(ids))
-    whole = repeats(everything, np.zeros_like(everything), lengths)
+    everything = np.arange(shard.num_rows)
+    lengths = pc.binary_length(shard["text"]).to_numpy().astype(np.int64)
+    whole = _equal_to_smaller_id(shard, everything, np.zeros_like(everything), lengths)
 
     rest = np.delete(everything, whole)
-    heads = run_heads(opens_run(routes[rest]))
-    rest = rest[np.isin(heads, heads[ids[rest] > ids[rest[heads]]])]
+    ids, heads = shard["id"].to_numpy()[rest], run_heads(opens_run(shard["route"].to_numpy()[rest]))
+    rest = rest[np.isin(heads, heads[ids > ids[heads]])]
     rows, starts = expand(np.zeros_like(rest), lengths[rest] - window + 1)
-    partial = repeats(rest[rows], starts, np.full(len(rows), window))
+    partial = _equal_to_smaller_id(shard.take(rest), rows, starts, np.full(len(rows), window))
     return merge_spans(
         np.append(whole, rest[rows[partial]]),
         np.append(np.zeros_like(whole), starts[partial]),
         np.append(lengths[whole], starts[partial] + window),
     )
+
+
+def _equal_to_smaller_id(shard: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Which of some strings within the passages equal one from a smaller id."""
+    passages = Bytes(shard["text"])
+    starts = passages.bounds[rows] + starts
+    order, shared = sort_suffixes(passages.symbols(), starts, starts + sizes, shard["route"].to_numpy()[rows])
+    ids = shard["id"].to_numpy()[rows[order]]
+    return order[ids > ids[run_heads(shared < sizes[order])]]

@@ -44,7 +44,7 @@ class Bytes:
     """The bytes of some texts, end to end. Text ``i`` has those from ``bounds[i]`` up to ``bounds[i + 1]``."""
 
     def __init__(self, texts: pa.Array):
-        self.data = b"".join(texts.to_pylist())
+        self.data = b"".join(texts.to_numpy(zero_copy_only=False))
         self.bounds = bounds_of(pc.binary_length(texts).to_numpy())
 
     def symbols(self) -> np.ndarray:
