@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorsieve.llm.anchors import Windowing
-from factorsieve.llm.arrays import SPANS, as_lists, as_span_lists, covered
+from factorsieve.llm.arrays import SPANS, as_lists, as_span_lists, bounds_of, covered, expand, first_equal, merge_spans
 from factorsieve.llm.fm_index import FMIndex, close_texts, suffix_array
 from factorsieve.llm.frames import unpack
 from factorsieve.llm.repeats import RepeatSearch, TaskSizes, find_repeats
@@ -35,7 +35,7 @@ def remove_repeated_words(
     """
     search = RepeatSearch(
         Windowing(Words, window, anchor=(2 * window + 4) // 5, within_document=True),
-        kernel=lambda shard: long_matches(Words(shard["text"]), window),
+        kernel=lambda shard: _matches_in_shard(shard["text"], window),
         sizes=sizes,
     )
 
@@ -60,6 +60,17 @@ def remove_repeated_words(
     )
 
 
+def _matches_in_shard(passages: pa.Array, threshold: int) -> tuple[np.ndarray, ...]:
+    """``long_matches``, with the third and later copies of a passage sharing the answer of the second."""
+    first = first_equal(passages)
+    is_copy = first < np.arange(len(first))
+    streamed, answer = np.unique(first_equal(pa.array(2 * first + is_copy)), return_inverse=True)
+    found, starts, ends = merge_spans(*long_matches(Words(passages.take(streamed)), threshold))
+    counts = np.bincount(found, minlength=len(streamed))
+    rows, spans = expand(bounds_of(counts)[answer], counts[answer])
+    return rows, starts[spans], ends[spans]
+
+
 def long_matches(passages: Words, threshold: int) -> tuple[np.ndarray, ...]:
     """Intervals of at least ``threshold`` words that also stand in an earlier passage: row, start and end.
 
@@ -76,9 +87,12 @@ def long_matches(passages: Words, threshold: int) -> tuple[np.ndarray, ...]:
     starts = ends = np.diff(passages.bounds)[rows]
     ranges = index.empty_phrases(len(rows))
     while len(rows):
+        occurrences = ranges[1] - ranges[0]
         ranges = index.prepend(sequence[bounds[rows] + starts - 1], ranges)
         grows = (starts > 0) & (ranges[1] - ranges[0] > 1)
-        grows[grows] = index.earliest_passage(ranges.compress(grows, axis=1)) < rows[grows]
+        # A phrase that has lost no occurrence still has its earlier one.
+        unsure = np.flatnonzero(grows & (ranges[1] - ranges[0] < occurrences))
+        grows[unsure] = index.earliest_passage(ranges.take(unsure, axis=1)) < rows[unsure]
         found.append(np.stack((rows, starts, ends)).compress(~grows & (ends - starts >= threshold), axis=1))
 
         ends = np.where(grows, ends, np.minimum(ends, starts + threshold) - 1)

@@ -21,7 +21,10 @@ class BitVector:
 
     def ones_before(self, positions: np.ndarray) -> np.ndarray:
         cells = self._cells.take(positions >> 5)
-        return (cells >> 32) + np.bitwise_count(cells & ((1 << (positions & 31)) - 1))
+        below = cells.astype(np.uint32) << (32 - (positions.astype(np.uint32) & 31))
+        cells >>= 32
+        cells += np.bitwise_count(below)
+        return cells
 
 
 class WaveletTree:
@@ -70,5 +73,9 @@ class WaveletTree:
 
 
 def _in_child(level: BitVector, positions: np.ndarray, ones: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The positions in the left or right child. Uses up ``ones``."""
     zeros = positions - ones
-    return zeros + right * (level.zeros + ones - zeros)
+    ones += level.zeros
+    ones -= zeros
+    ones *= right
+    return np.add(ones, zeros, out=ones)
