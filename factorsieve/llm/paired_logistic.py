@@ -9,6 +9,8 @@ from factorsieve.llm.arrays import bounds_of
 # A fit ends when no weight's slope exceeds this, in units of one example's loss.
 _TOLERANCE = 0.05
 _MOST_SWEEPS = 10_000
+# Within this change of any logit, the curvature changes so little that a Newton step always lowers the loss.
+_SAFE_LOGIT_STEP = 1.75
 
 
 class SparseRows(NamedTuple):
@@ -53,17 +55,18 @@ def fit_paired_logistic(
     logits, gaps = np.full(len(labels), weights[-1]), np.zeros(len(pairs.weights))
 
     def improve(column: int) -> bool:
-        """Take one Newton step, at most 1 long so that it cannot overshoot far. Tells whether it was cut short."""
+        """Take one Newton step, and tell whether the weight should grow much further."""
         (rows, values), (pair_rows, differences) = in_examples[column], in_pairs[column]
         chances, weighted = sigmoid(logits[rows]), examples.weights[rows] * values
         pulls = 2 * pairs.weights[pair_rows] * differences
         slope = weighted @ (chances - labels[rows]) + pulls @ gaps[pair_rows] + costs[column]
         curvature = weighted @ (values * chances * (1 - chances)) + pulls @ differences
-        step = max(-slope / max(curvature, abs(slope), 1e-12), floors[column] - weights[column])
+        longest = _SAFE_LOGIT_STEP / np.abs(values).max(initial=1)
+        step = max(min(-slope / max(curvature, 1e-12), longest), -longest, floors[column] - weights[column])
         weights[column] += step
         logits[rows] += step * values
         gaps[pair_rows] += step * differences
-        return step == 1 and -slope > _TOLERANCE
+        return step == longest and -slope > _TOLERANCE
 
     for _ in range(_MOST_SWEEPS):
         errors = sigmoid(logits) - labels

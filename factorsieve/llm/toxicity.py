@@ -4,8 +4,9 @@ Groups that are often abused are often named in toxic text, so a plain classifie
 them is toxic. Here each labelled sentence that names a group is paired with the same sentence about
 another group, and training penalises the difference between their scores.
 
-The model is a sparse logistic regression whose weights are never negative. An insult therefore counts
-as much in a long text as in a short one, and no amount of harmless text can excuse it.
+The model is a sparse logistic regression in which no word has a negative weight, so none can excuse an
+insult. Only the logarithm of the text's length may count against them, as far as the labels show that
+long harmless texts meet a suspect word by chance.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,7 @@ class ToxicityModel:
 
     features: np.ndarray
     weights: np.ndarray
+    length_weight: float
     intercept: float
 
     def score(self, documents: DataFrame, threshold: float = 0.3, text_col: str = "text") -> DataFrame:
@@ -44,7 +47,8 @@ class ToxicityModel:
 
         def chances(texts: pa.Array) -> dict:
             owners, numbers, values = feature_values(texts, self.features)
-            return {"score": sigmoid(self.intercept + np.bincount(owners, self.weights[numbers] * values, len(texts)))}
+            of_words = np.bincount(owners, self.weights[numbers] * values, len(texts))
+            return {"score": sigmoid(self.intercept + of_words + self.length_weight * _brevity(texts))}
 
         score = by_blocks(chances, "score double")(utf8(text_col))["score"]
         return documents.withColumns({"score": score, "predicted": (score >= threshold).cast("int")})
@@ -58,7 +62,7 @@ def train_toxicity_model(
     label_col: str = "toxic",
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     pairing: float = 1.0,
-    sparsity: float = 0.5,
+    sparsity: float = 1.0,
     max_examples: int = 50_000,
     max_features: int = 2048,
 ) -> ToxicityModel:
@@ -89,22 +93,34 @@ def train_toxicity_model(
 
         strongest = _strongest_features(examples, *originals.agg(F.sum("label"), F.count("*")).first(), max_features)
         known = np.sort(strongest)
-        sparse_row = by_blocks(lambda block: _as_sparse_rows(len(block), *feature_values(block, known)), _SPARSE_ROW)
+        sparse_row = by_blocks(lambda block: _example_rows(block, known), _SPARSE_ROW)
         reduced = examples.withColumn("row", sparse_row("text")).select("fingerprint", "label", "row.*")
         reduced = reduced.distinct().toArrow().sort_by("fingerprint")
         gaps = _counterfactual_gaps(examples, IdentitySwapper(identity_terms), known).limit(max_examples).toArrow()
 
     # The fit visits the strongest features first, so that they explain what they can before weaker ones try.
-    columns = np.argsort(strongest)
+    columns = np.append(np.argsort(strongest), len(known))
     weights, intercept = fit_paired_logistic(
         _from_sparse_rows(reduced, columns, np.ones(reduced.num_rows)),
         reduced["label"].to_numpy(),
         _from_sparse_rows(gaps, columns, pairing * gaps["count"].to_numpy()),
-        len(known),
+        len(columns),
         sparsity,
     )
-    used = weights[columns] > 0
-    return ToxicityModel(known[used], weights[columns][used], intercept)
+    of_words = weights[columns[:-1]]
+    return ToxicityModel(known[of_words > 0], of_words[of_words > 0], weights[-1], intercept)
+
+
+def _brevity(texts: pa.Array) -> np.ndarray:
+    return -np.log1p(pc.binary_length(texts).to_numpy() / 1000)
+
+
+def _example_rows(texts: pa.Array, known: np.ndarray) -> dict:
+    """The texts' known features, and their brevity as one more."""
+    brevity = (np.arange(len(texts)), np.full(len(texts), len(known)), _brevity(texts))
+    owners, numbers, values = map(np.append, feature_values(texts, known), brevity)
+    order = np.argsort(owners, kind="stable")
+    return _as_sparse_rows(len(texts), owners[order], numbers[order], values[order])
 
 
 def _strongest_features(examples: DataFrame, toxic: float | None, total: int, limit: int) -> np.ndarray:

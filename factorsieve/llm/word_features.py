@@ -34,9 +34,9 @@ def feature_counts(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np
 
 
 def feature_values(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Text, feature number and value. A value is 1 for a single use and nears 2, whatever the text's length."""
+    """Text, feature number and value. A value is 1 for a single use, and grows with the logarithm of the count."""
     _, owners, numbers, counts = feature_counts(texts, known)
-    return owners, numbers, 2 - 1 / counts
+    return owners, numbers, 1 + np.log(counts)
 
 
 def _features_of(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
