@@ -1,16 +1,15 @@
 """Market beta and drawdown. Both look only at rows with a positive price."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorsieve.factors.returns import traded_returns
-from factorsieve.factors.windows import history, so_far, with_trailing_sums
+from factorsieve.factors.windows import history, so_far, with_trailing_runs
 from factorsieve.functions.arithmetic import change
 from factorsieve.sources.market import MarketData
 
-# Below this share of their mean square, the variance of market returns is floating-point noise.
-_FLAT_MARKET = 1e-13
-
 
 def trailing_betas(prices: DataFrame, days: int = 60, min_days: int = 20) -> DataFrame:
     """The slope of a security's last ``days`` returns on the equal-weighted market's, on every date."""
@@ -20,12 +19,24 @@ def trailing_betas(prices: DataFrame, days: int = 60, min_days: int = 20) -> Dat
     market = F.broadcast(returns.groupBy("date").agg(F.avg("daily_return").alias("market_return")))
 
     x, y = F.col("market_return"), F.col("daily_return")
-    sums = with_trailing_sums(returns.join(market, "date"), days, observations=F.lit(1), x=x, y=y, xx=x * x, xy=x * y)
+    moments = {"n": F.count("*"), "x": F.avg(x), "y": F.avg(y), "xx": F.var_pop(x), "xy": F.covar_pop(x, y)}
+    framed, runs = with_trailing_runs(returns.join(market, "date"), days, **moments, low=F.min(x), high=F.max(x))
 
-    covariation = F.expr("xy - x * y / observations")
-    variation = F.expr("xx - x * x / observations")
-    measurable = (F.col("observations") >= min_days) & (variation > F.col("xx") * _FLAT_MARKET)
-    return sums.select("security_id", "date", "observations", F.when(measurable, covariation / variation).alias("beta"))
+    def total(term: Callable[[Column], Column]) -> Column:
+        return sum(F.zeroifnull(run["n"] * term(run)) for run in runs)
+
+    # Every term is centred, within its run and then among the runs, so nearly equal returns lose no precision.
+    observations, mean_x, mean_y = F.col("observations"), F.col("mean_x"), F.col("mean_y")
+    variation = total(lambda run: run["xx"] + (run["x"] - mean_x) * (run["x"] - mean_x))
+    covariation = total(lambda run: run["xy"] + (run["x"] - mean_x) * (run["y"] - mean_y))
+    varies = F.array_min(F.array(*[run["low"] for run in runs])) < F.array_max(F.array(*[run["high"] for run in runs]))
+    beta = F.when((observations >= min_days) & varies, F.try_divide(covariation, variation))
+    return (
+        framed.withColumn("observations", total(lambda run: F.lit(1)))
+        .withColumn("mean_x", total(lambda run: run["x"]) / observations)
+        .withColumn("mean_y", total(lambda run: run["y"]) / observations)
+        .select("security_id", "date", "observations", beta.alias("beta"))
+    )
 
 
 def deepest_drawdowns(prices: DataFrame) -> DataFrame:

@@ -23,16 +23,15 @@ def so_far(order: str = "date") -> WindowSpec:
     return history(order).rowsBetween(Window.unboundedPreceding, 0)
 
 
-def with_trailing_sums(days: DataFrame, rows: int, **terms: Column) -> DataFrame:
-    """Add the sum of each non-null term over a long ``trailing`` frame.
+def with_trailing_runs(days: DataFrame, rows: int, **aggregates: Column) -> tuple[DataFrame, list[Column]]:
+    """Aggregate over the short runs that tile a long ``trailing`` frame. Also returns each run's struct.
 
-    Spark adds up a sliding frame anew for every row. Summing short runs, and then the runs that tile
-    the frame, takes about ``2 * sqrt(rows)`` steps instead of ``rows``. Unlike a difference of running
-    totals, it lets no huge term blur the frames after it.
+    Spark aggregates a sliding frame anew for every row. Aggregating short runs, and then combining those,
+    takes about ``2 * sqrt(rows)`` steps instead of ``rows``. Unlike a difference of running totals, it
+    lets no huge value blur the frames after it. The newest run is first; one before the history is null.
     """
-    runs = max(count for count in range(1, math.isqrt(rows) + 1) if rows % count == 0)
-    length = rows // runs
-    run = F.struct(*[F.sum(term).over(trailing(length)).alias(name) for name, term in terms.items()])
-    earlier_runs = {f"_run{back}": F.lag("_run0", back * length).over(history()) for back in range(1, runs)}
-    sums = [" + ".join(f"zeroifnull(_run{back}.{name})" for back in range(runs)) + f" AS {name}" for name in terms]
-    return days.withColumn("_run0", run).withColumns(earlier_runs).selectExpr(*days.columns, *sums)
+    count = max(count for count in range(1, math.isqrt(rows) + 1) if rows % count == 0)
+    length = rows // count
+    run = F.struct(*[aggregate.over(trailing(length)).alias(name) for name, aggregate in aggregates.items()])
+    earlier_runs = {f"_run{back}": F.lag("_run0", back * length).over(history()) for back in range(1, count)}
+    return days.withColumn("_run0", run).withColumns(earlier_runs), [F.col(name) for name in ("_run0", *earlier_runs)]

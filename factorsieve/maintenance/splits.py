@@ -1,27 +1,45 @@
 """Undo the false jumps that splits leave in stored prices older than any feed still restates."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factorsieve.factors.returns import with_daily_return
+from factorsieve.factors.windows import history
 from factorsieve.sources.market import MarketData
 
 # The numbers of new shares for one old share in common splits. Reverse splits are their inverses.
-SPLIT_SIZES = (2, 3, 4, 5, 10, 20)
+SPLIT_SIZES = (1.5, 2.0, 3.0, 4.0, 5.0, 7.0, 10.0, 20.0)
+LASTING_DAYS = 5
 # The most that a price may have moved on the day, apart from the split itself.
 _ORDINARY_MOVE = 0.08
 
 
-def adjust_for_splits(prices: DataFrame) -> DataFrame:
+def explaining_split(growth: Column, sizes: Sequence[float] = SPLIT_SIZES) -> Column:
+    """The first split or reverse split that would explain a price changing by this factor, or null."""
+    ratios = [float(ratio) for size in sizes for ratio in (size, 1 / size)]
+    return F.coalesce(*[F.when(F.abs(growth * ratio - 1) <= _ORDINARY_MOVE, ratio) for ratio in ratios])
+
+
+def adjust_for_splits(
+    prices: DataFrame, sizes: Sequence[float] = SPLIT_SIZES, lasting_days: int = LASTING_DAYS
+) -> DataFrame:
     """Every positive price as ``adjusted_close``, in terms of today's shares.
 
-    ``split_ratio`` marks a day whose move is explained by a common split, and all earlier prices are
-    divided by it. Prices alone cannot tell such a day from a real fall of the same size, so the
-    result is for review and the store is left as it is.
+    ``split_ratio`` marks a day whose move is explained by a split, and all earlier prices are divided
+    by it. Both levels must last: none of the ``lasting_days`` prices on either side may be nearer to the
+    other level, so a brief dip and its recovery are no splits. Prices alone cannot tell a split from a
+    lasting fall of the same size, so the result is for review and the store is left as it is.
     """
     growth = F.col("daily_return") + 1
-    ratios = [float(ratio) for size in SPLIT_SIZES for ratio in (size, 1 / size)]
-    split_ratio = F.coalesce(*[F.when(F.abs(growth * ratio - 1) <= _ORDINARY_MOVE, ratio) for ratio in ratios])
+    halfway = F.col("adj_close") / F.sqrt(growth)
+    before, after = history().rowsBetween(-lasting_days, -1), history().rowsBetween(0, lasting_days)
+    fell, rose = (
+        (F.min("adj_close").over(high) > halfway) & (F.max("adj_close").over(low) < halfway)
+        for high, low in ((before, after), (after, before))
+    )
+    split_ratio = F.when(fell | rose, explaining_split(growth, sizes))
     later_days = Window.partitionBy("security_id").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
     later_splits = F.coalesce(F.product("split_ratio").over(later_days), F.lit(1.0))
     return (
@@ -31,6 +49,8 @@ def adjust_for_splits(prices: DataFrame) -> DataFrame:
     )
 
 
-def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_adjusted_prices(
+    spark: SparkSession, data_dir: str, sizes: Sequence[float] = SPLIT_SIZES, lasting_days: int = LASTING_DAYS
+) -> DataFrame:
     """Find the likely splits in stored prices, and restate each history without their false jumps."""
-    return adjust_for_splits(MarketData(spark, data_dir).prices)
+    return adjust_for_splits(MarketData(spark, data_dir).prices, sizes, lasting_days)

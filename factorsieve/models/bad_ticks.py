@@ -14,13 +14,14 @@ from factorsieve.folders import staged
 from factorsieve.functions.conversion import finite, nan_to_null
 from factorsieve.ingest.facts import exceeds, symbol_ids
 from factorsieve.ingest.prices import dated_bars
-from factorsieve.session import run_together
+from factorsieve.maintenance.splits import explaining_split
 from factorsieve.sources.market import MarketData
 from factorsieve.sources.schemas import DAILY_PRICES, FEED_BARS
 
 # A bar is flagged once one of its measures is this many times its usual size.
 FLAG_SCORE = 15.0
 
+_LIKELY_SPLIT = "likely_split"
 _PRICES = ("open", "high", "low", "close")
 # What is assumed of any security, in natural logarithms. It counts as much as so many stored days,
 # which steadies short histories and keeps frozen prices from making every move look extreme.
@@ -30,6 +31,8 @@ _ASSUMED_DAYS = 20
 _LARGEST_LEARNED = 0.2
 # Volume is skewed, so its excess is counted in halves of a standard deviation of its logarithm.
 _VOLUME_UNIT = 0.5
+# Delivered prices carry rounding noise, by which they may lie outside their bar's range.
+_PRICE_NOISE = 1.0001
 
 
 def learn_normal_days(prices: DataFrame) -> DataFrame:
@@ -57,7 +60,7 @@ def learn_normal_days(prices: DataFrame) -> DataFrame:
 
 
 def expected_closes(bars: DataFrame, stored: DataFrame) -> DataFrame:
-    """The median close of the five days around each delivered symbol and date.
+    """The median close of the five days around each delivered symbol and date, and the ``next_close``.
 
     Stored closes fill in where nothing usable was delivered, so a delivery of one day has neighbours too.
     """
@@ -73,16 +76,19 @@ def expected_closes(bars: DataFrame, stored: DataFrame) -> DataFrame:
     in_order = history(security="symbol")
     around = F.sort_array(F.array_compact(F.array(*[F.lag("level", step).over(in_order) for step in range(-2, 3)])))
     middle = F.expr("sqrt(get(around, int((size(around) - 1) / 2)) * get(around, int(size(around) / 2)))")
-    delivered_days = days.withColumn("around", around).where("deliveries > 0")
-    return delivered_days.select("symbol", "date", middle.alias("expected_close"))
+    neighboured = days.withColumns({"around": around, "next_close": F.lead("level").over(in_order)})
+    return neighboured.where("deliveries > 0").select("symbol", "date", middle.alias("expected_close"), "next_close")
 
 
 def measure_bars(bars: DataFrame) -> DataFrame:
     """What each bar says on its own: its range and volume as logarithms, and any ``fault`` that makes it impossible."""
+    ends, high, low = [nan_to_null("open"), nan_to_null("close")], nan_to_null("high"), nan_to_null("low")
     fault = (
-        F.when(exceeds(DAILY_PRICES), "unstorable")
+        F.when(F.isnull("symbol") | F.isnull("ts"), "missing_key")
+        .when(exceeds(DAILY_PRICES), "unstorable")
         .when(F.least(*map(nan_to_null, _PRICES)) <= 0, "non_positive_price")
-        .when(nan_to_null("high") < nan_to_null("low"), "high_below_low")
+        .when(high < low, "high_below_low")
+        .when((F.greatest(*ends) > high * _PRICE_NOISE) | (F.least(*ends) * _PRICE_NOISE < low), "outside_range")
         .when(F.col("volume") < 0, "negative_volume")
     )
     return bars.withColumns({"range": _log_range(), "log_volume": F.log(finite("volume")), "fault": fault})
@@ -92,37 +98,47 @@ def score_bars(feed: DataFrame, prices: DataFrame, securities: DataFrame, flag_s
     """Every delivered bar with three scores, their maximum, and the ``reason`` if it is flagged.
 
     An impossible bar is flagged whatever its score. Symbols without a history get the assumed day.
+    A sound bar whose only oddity is a new level that a split would explain, and that the next day does not
+    take back, has the reason ``likely_split`` and is no anomaly.
     """
     ids, bars = symbol_ids(securities), dated_bars(feed)
-    # Staged, both sides are plain scans, so Spark broadcasts them or splits a hot symbol's rows.
-    normal, expected = run_together(
-        feed.sparkSession,
-        lambda: staged(learn_normal_days(prices).join(ids, "security_id")),
-        lambda: staged(expected_closes(bars, prices.join(ids, "security_id"))),
-    )
-    distance = F.greatest(*[F.abs(F.log(finite(price) / F.col("expected_close"))) for price in ("open", "close")])
+    # What is known of a symbol is attached to its days, so that its raw rows are never joined on the symbol alone.
+    normal = learn_normal_days(prices).join(ids, "security_id")
+    days = staged(expected_closes(bars, prices.join(ids, "security_id")).join(normal, "symbol", "left"))
+
+    def distance(*prices: str) -> Column:
+        return F.greatest(*[F.abs(F.log(finite(price) / F.col("expected_close"))) for price in prices])
+
     scores = {
-        "price_score": distance / F.col("usual_move"),
+        "price_score": F.greatest(
+            distance("open", "close") / F.col("usual_move"),
+            distance("high", "low") / F.expr("usual_move + usual_range"),
+        ),
         "range_score": F.expr("range / usual_range"),
         # This one is signed: a bar polled during the day has traded little so far, which is no fault.
         "volume_score": F.expr("(log_volume - usual_volume) / volume_spread") / _VOLUME_UNIT,
     }
     score = F.col("anomaly_score")
+    is_split = (
+        F.isnotnull(explaining_split(finite("close") / F.col("expected_close")))
+        & (F.zeroifnull("range_score") < flag_score)
+        & (F.zeroifnull(F.expr("abs(log(try_divide(next_close, close))) / usual_move")) < flag_score)
+    )
     highest = (
-        F.when(score == F.col("price_score"), "price_spike")
+        F.when(is_split, _LIKELY_SPLIT)
+        .when(score == F.col("price_score"), "price_spike")
         .when(score == F.col("range_score"), "wide_range")
         .otherwise("volume_spike")
     )
     reason = F.coalesce("fault", F.when(score >= flag_score, highest))
     return (
-        measure_bars(bars)
-        .join(expected, ["symbol", "date"], "left")
-        .join(normal, "symbol", "left")
+        measure_bars(feed.withColumns({"date": F.to_date("ts"), "adj_close": F.col("close")}))
+        .join(days, ["symbol", "date"], "left")
         .fillna(_ASSUMED)
         .withColumns(scores)
         .withColumn("anomaly_score", F.greatest(*scores, F.lit(0.0)))
         .select("seq", "symbol", "security_id", "ts", "close", "expected_close", *scores, score, reason.alias("reason"))
-        .withColumn("is_anomaly", F.isnotnull("reason"))
+        .withColumn("is_anomaly", F.isnotnull("reason") & (F.col("reason") != _LIKELY_SPLIT))
     )
 
 

@@ -2,7 +2,6 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,10 +37,10 @@ def predict_beats(estimates: DataFrame, score_from: date) -> DataFrame:
     records = staged(track_records(estimates))
     is_scored = F.col("fiscal_quarter") >= score_from
     log_odds = fit_linear_score(
-        LogisticRegression(regParam=0.01),
         records.where(~is_scored & F.isnotnull("beat")),
         label=F.col("beat"),
         prior={"beat_log_odds": 1.0, "usual_margin": 0.0, "last_margin": 0.0},
+        logistic=True,
     )
     probability = (1 / (1 + F.exp(-log_odds))).alias("beat_probability")
     return records.where(is_scored).select("security_id", "fiscal_quarter", "beat", probability)

@@ -2,7 +2,6 @@
 
 from datetime import date
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +14,8 @@ from factorsieve.research.factor_payoffs import momentum_and_value
 from factorsieve.sources.market import MarketData
 
 FIRST_SCORED_MONTH = date(2025, 1, 1)
-# The weights that apply until there is enough history to learn from.
-_PRIOR = {"trend": 1.0, "cheapness": 0.0, "last_margin": 0.0, "usual_margin": 0.0}
+# What is believed before any history is seen: that trends persist a little.
+_PRIOR = {"trend": 0.1, "cheapness": 0.0, "last_margin": 0.0, "usual_margin": 0.0}
 
 
 def blend_inputs(prices: DataFrame, fundamentals: DataFrame, estimates: DataFrame) -> DataFrame:
@@ -49,9 +48,7 @@ def learn_blend(inputs: DataFrame, score_from: date) -> DataFrame:
     examples = features.where(is_example)
     # One row per calendar month.
     market = F.broadcast(examples.groupBy("month").agg(F.avg("outcome").alias("market_outcome")))
-    score = fit_linear_score(
-        LinearRegression(regParam=0.05), examples.join(market, "month"), F.expr("outcome - market_outcome"), _PRIOR
-    )
+    score = fit_linear_score(examples.join(market, "month"), F.expr("outcome - market_outcome"), _PRIOR)
     return features.where(is_scored).select(
         "security_id", "month", "momentum", F.col("monthly_return").alias("actual_return"), score.alias("score")
     )

@@ -1,29 +1,41 @@
-"""Fit an MLlib linear model and apply it as a plain column expression."""
+"""Fit a small linear or logistic model by aggregation, and apply it as a plain column expression."""
 
 from collections.abc import Mapping
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# With fewer examples than this for each feature, a fit is worse than a sensible guess.
-_EXAMPLES_PER_FEATURE = 20
+_TOLERANCE = 1e-6
+_MOST_STEPS = 100
 
 
 def fit_linear_score(
-    estimator: LinearRegression | LogisticRegression, examples: DataFrame, label: Column, prior: Mapping[str, float]
+    examples: DataFrame, label: Column, prior: Mapping[str, float], logistic: bool = False, shrinkage: float = 1.0
 ) -> Column:
-    """The fitted intercept plus weighted features.
+    """The fitted intercept plus weighted features: the expected label, or its log odds if ``logistic``.
 
-    ``prior`` names the feature columns and gives the weights to use if there is too little to
-    learn from: few examples, or a label that never varies.
+    ``prior`` names the feature columns and gives a sensible weight for each. A ridge penalty pulls the
+    fit towards those weights and an intercept of 0. It does not grow with the examples, so it steadies
+    a fit on few and fades with many. Only without any example is the result the prior itself.
     """
-    training = examples.select(label.cast("double").alias("label"), array_to_vector(F.array(*prior)).alias("features"))
-    count, varies = training.agg(F.count("*"), F.min("label") < F.max("label")).first()
-    intercept, weights = 0.0, list(prior.values())
-    if varies and count >= _EXAMPLES_PER_FEATURE * len(prior):
-        model = estimator.fit(training)
-        intercept, weights = model.intercept, model.coefficients.toArray().tolist()
-    return sum((F.col(feature) * weight for feature, weight in zip(prior, weights)), F.lit(intercept))
+    features = [F.lit(1.0), *map(F.col, prior)]
+    weights = start = np.array([0.0, *prior.values()])
+
+    def score() -> Column:
+        return sum(feature * weight for feature, weight in zip(features, weights.tolist()))
+
+    expected = F.col("_expected")
+    error, curvature = expected - label.cast("double"), expected * (1 - expected) if logistic else 1
+    slopes = F.array(*[F.zeroifnull(F.sum(error * one)) for one in features])
+    bends = F.array(*[F.zeroifnull(F.sum(one * other * curvature)) for one in features for other in features])
+    for _ in range(_MOST_STEPS):
+        fitted = examples.withColumn("_expected", 1 / (1 + F.exp(-score())) if logistic else score())
+        gradient, hessian = map(np.array, fitted.agg(slopes, bends).first())
+        hessian = hessian.reshape(len(features), -1) + shrinkage * np.eye(len(features))
+        step = np.linalg.solve(hessian, gradient + shrinkage * (weights - start))
+        # Least squares takes one Newton step. A logistic fit takes short ones, which cannot overshoot far.
+        weights = weights - step / (max(np.abs(step).max(), 1) if logistic else 1)
+        if not logistic or np.abs(step).max() < _TOLERANCE:
+            return score()
+    raise ArithmeticError(f"the model did not converge in {_MOST_STEPS} steps")

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorsieve.conventions import AS_OF
@@ -18,6 +18,8 @@ TRAITS = ("mean_return", "return_stddev", "log_turnover")
 _MIN_RETURNS = 60
 # K-means can settle in a poor local optimum, so it starts once from each seed and the best fit is kept.
 _SEEDS = (7, 8, 9)
+# The share of securities that must be nearest to their own cluster's mean, up to rounding noise.
+_SETTLED_SHARE, _NOISE = 0.99, 1e-12
 
 
 def describe_trading(prices: DataFrame, since: date) -> DataFrame:
@@ -53,14 +55,30 @@ def cluster_styles(traits: DataFrame, styles: int = 5) -> DataFrame:
     starts = [KMeans(k=styles, seed=seed, maxIter=200, tol=1e-3, predictionCol="found") for seed in _SEEDS]
     fits = map_together(traits.sparkSession, lambda start: start.fit(points), starts)
     model = min(fits, key=lambda fit: fit.summary.trainingCost)
-    found = [index for index, size in enumerate(model.summary.clusterSizes) if size]
+    settled, found = settle_clusters(model.transform(points).drop("features"), standardised)
     numbered = F.array_position(F.lit(found), F.col("found")).cast("int")
-    clustered = model.transform(points).select(*traits.columns, numbered.alias("cluster"))
+    clustered = settled.select(*traits.columns, numbered.alias("cluster"))
     for missing in range(len(found) + 1, styles + 1):
         clustered = _split_off_extreme(clustered, missing)
     return clustered
 
 
+def settle_clusters(points: DataFrame, axes: list[Column]) -> tuple[DataFrame, list[int]]:
+    """Move points to the nearest cluster mean until nearly all are there. Also returns the clusters in use.
+
+    ``found`` is each point's cluster. Every pass lowers the total squared distance, so the passes end.
+    """
+    while True:
+        means = sorted(points.groupBy("found").agg(F.array(*map(F.avg, axes))).collect())
+        found = [number for number, _ in means]
+        distances = F.array(*[sum((axis - centre) ** 2 for axis, centre in zip(axes, mean)) for _, mean in means])
+        own = F.map_from_arrays(F.lit(found), distances)[F.col("found")]
+        if points.agg(F.avg((own <= F.array_min(distances) + _NOISE).cast("int"))).first()[0] >= _SETTLED_SHARE:
+            return points, found
+        nearest = F.array_position(distances, F.array_min(distances)).cast("int")
+        points = staged(points.withColumn("found", F.element_at(F.lit(found), nearest)))
+
+
 def _split_off_extreme(clustered: DataFrame, number: int) -> DataFrame:
     """Refill a cluster that k-means left empty with the outermost point of one that has several."""
     point = F.array(*TRAITS)

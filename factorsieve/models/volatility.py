@@ -2,7 +2,6 @@
 
 from datetime import date
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,7 +51,6 @@ def forecast_volatility(prices: DataFrame, score_from: date) -> DataFrame:
     months = staged(volatility_features(prices))
     is_scored = F.col("month") >= score_from
     log_forecast = fit_linear_score(
-        LinearRegression(regParam=1e-4),
         months.where(~is_scored & F.isnotnull("actual_vol_pct")),
         label=F.log1p("actual_vol_pct"),
         prior={"last_month": 0.3, "last_month_ordinary": 0.0, "last_quarter": 0.2, "last_year": 0.5},

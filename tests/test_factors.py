@@ -80,9 +80,32 @@ def test_a_frozen_run_outlasts_a_null_price(spark, market):
     ]
 
 
+def test_a_split_must_last_and_may_have_any_given_size(spark, market):
+    paths = [[100, 50, 88], [100, 50, 100], [150, 100, 101], [700, 100, 99], [130, 10, 10]]
+    prices = [row for key, path in enumerate(paths) for row in closes(key, weekdays("2025-01-06", 3), path)]
+    folder = market(daily_prices=prices)
+
+    def splits(**options) -> list[tuple]:
+        found = split_adjusted_prices(spark, folder, **options).where("split_ratio IS NOT NULL")
+        return sorted(rows(found, "security_id", "split_ratio"))
+
+    assert splits() == [(2, 1.5), (3, 7.0)]
+    assert splits(sizes=[13]) == [(4, 13.0)]
+
+
+def test_beta_is_null_only_if_the_markets_returns_are_all_equal(spark, market):
+    def last_beta(path: list) -> float | None:
+        prices = MarketData(spark, market(daily_prices=closes(1, weekdays("2025-01-06", len(path)), path))).prices
+        return trailing_betas(prices).orderBy(F.desc("date")).first().beta
+
+    assert last_beta([f"{5e7 * 1.01**day:.4f}" for day in range(25)]) == pytest.approx(1)
+    assert last_beta([2**day for day in range(25)]) is None
+
+
 def test_splits_are_undone_but_a_crash_is_not(spark, market):
     folder = market(daily_prices=closes(1, weekdays("2025-01-06", 5), [100, 51, None, 30, 300]))
-    assert rows(split_adjusted_prices(spark, folder).orderBy("date"), "split_ratio", "adjusted_close") == [
+    adjusted = split_adjusted_prices(spark, folder, lasting_days=1)
+    assert rows(adjusted.orderBy("date"), "split_ratio", "adjusted_close") == [
         (None, 500.0),
         (2.0, 510.0),
         (None, 300.0),

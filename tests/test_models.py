@@ -10,8 +10,9 @@ from factorsieve.correlation.vectors import return_vectors
 from factorsieve.models.bad_ticks import bar_anomaly_scores
 from factorsieve.models.earnings_beats import FIRST_SCORED_QUARTER, earnings_beat_model, predict_beats
 from factorsieve.models.factor_blend import FIRST_SCORED_MONTH, blend_inputs, learn_blend, learned_composite_score
+from factorsieve.models.fitting import fit_linear_score
 from factorsieve.models.sectors import classify_sectors, sector_classifier
-from factorsieve.models.styles import TRAITS, cluster_styles, style_clusters
+from factorsieve.models.styles import TRAITS, cluster_styles, settle_clusters, style_clusters
 from factorsieve.models.volatility import FIRST_FORECAST_MONTH, forecast_volatility, volatility_forecast
 from factorsieve.session import map_together, small_frame
 from factorsieve.sources.market import MarketData
@@ -21,6 +22,7 @@ from tests.support import (
     NAN,
     assert_same_table,
     by_key,
+    closes,
     listed,
     results_on,
     run_sql,
@@ -59,7 +61,7 @@ STORED_LABELS = """
 SELECT ticker, nullif(sector_name, 'Unknown') AS sector_name FROM securities LEFT JOIN sectors USING (sector_id)
 WHERE security_id IN (SELECT security_id FROM {{correlation/window_returns}}) ORDER BY security_id
 """
-DATED_BARS = "SELECT seq, symbol, ts FROM feed_bars WHERE symbol IS NOT NULL AND ts IS NOT NULL"
+ALL_BARS = "SELECT seq, symbol, ts FROM feed_bars"
 
 
 @pytest.fixture(scope="module")
@@ -80,7 +82,7 @@ def data(spark, samples) -> MarketData:
         (learned_composite_score, SCORED_MONTHS, "-inf < score < inf"),
         (style_clusters, TRADING_TRAITS, "1 <= cluster <= 5"),
         (sector_classifier, STORED_LABELS, "predicted_sector.isin(sector_name.dropna())"),
-        (bar_anomaly_scores, DATED_BARS, "0 <= anomaly_score < inf"),
+        (bar_anomaly_scores, ALL_BARS, "0 <= anomaly_score < inf"),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
@@ -213,15 +215,20 @@ def test_planted_bad_ticks_are_flagged_but_a_split_and_a_wild_securitys_moves_ar
         for when, price in zip(days, path)
     ]
     faults = {
-        10: ({"close": bars[10]["close"] * 100}, "price_spike"),
+        10: ({"close": bars[10]["close"] * 100}, "outside_range"),
         20: ({"high": bars[20]["high"] * 2}, "wide_range"),
         30: ({"volume": 1e6}, "volume_spike"),
         40: ({"low": bars[40]["low"] + 0.01}, "high_below_low"),
         50: ({"close": -1.0}, "non_positive_price"),
         60: ({"open": INF}, "unstorable"),
         70: ({"close": NAN, "low": NAN, "volume": 1.0}, None),
-        159: ({"close": bars[159]["close"] * 1.25}, "price_spike"),
-        319: ({"close": bars[319]["close"] * 1.25}, None),
+        80: ({"high": bars[80]["close"] * 101, "low": bars[80]["close"] * 99}, "outside_range"),
+        90: ({"high": bars[90]["close"] * 0.91, "low": bars[90]["close"] * 0.9}, "outside_range"),
+        100: ({"open": NAN, "close": NAN, "high": 5000.0, "low": 5000.0}, "price_spike"),
+        110: ({"ts": None}, "missing_key"),
+        120: (dict.fromkeys(("open", "high", "low", "close"), bars[120]["close"] / 2), "price_spike"),
+        159: (dict.fromkeys(("open", "high", "low", "close"), bars[159]["close"] * 1.25), "price_spike"),
+        319: (dict.fromkeys(("open", "high", "low", "close"), bars[319]["close"] * 1.25), None),
     }
     folder = market(
         **listed(CALM="X", WILD="X"),
@@ -242,3 +249,36 @@ def test_few_sample_bars_are_flagged_but_all_hundredfold_closes_are(spark, large
     assert len(hundredfold) > 10
     assert hundredfold.is_anomaly.all()
     assert scores.is_anomaly.mean() < 0.005
+
+
+def test_a_sound_bar_after_a_split_is_named_but_not_flagged(spark, market):
+    *days, today = weekdays("2025-01-01", 30)
+    bar = ("A", str(today), 50.0, 50.5, 49.9, 50.2, 1000.0, 1)
+    folder = market(**listed(A="X"), daily_prices=closes(1, days, [100] * 29), feed_bars=[bar])
+    assert by_key(bar_anomaly_scores(spark, folder), "seq", "reason", "is_anomaly") == {1: ("likely_split", False)}
+
+
+@pytest.mark.parametrize("logistic", [False, True])
+def test_every_example_counts_and_only_none_leaves_the_prior(spark, logistic):
+    def score(*labels: int) -> float:
+        examples = small_frame(spark, [(1.0, label) for label in labels], "x double, label int")
+        fitted = fit_linear_score(examples, F.col("label"), {"x": 0.5}, logistic)
+        return spark.range(1).selectExpr("1D AS x").select(fitted).first()[0]
+
+    assert score(0) < score() == 0.5 < score(1) < score(1, 1)
+
+
+def test_the_smallest_sample_trains_the_beat_model(spark, samples):
+    estimates = MarketData(spark, str(samples / "sf0.001")).estimates
+    one = F.col("security_id") == estimates.agg(F.min("security_id")).first()[0]
+    missing = estimates.withColumn("eps_actual", F.when(one, F.col("eps_estimate")).otherwise(F.col("eps_actual")))
+    others = (predict_beats(table, FIRST_SCORED_QUARTER).where(~one) for table in (estimates, missing))
+    honest, changed = (scored.agg(F.avg("beat_probability")).first()[0] for scored in others)
+    assert abs(honest - changed) > 0.001
+
+
+def test_unsettled_clusters_are_carried_on_until_they_settle(spark):
+    points = spark.range(20).selectExpr("id", "double(id + if(id < 10, 0, 100)) AS x", "int(id > 0) AS found")
+    settled, found = settle_clusters(points, [F.col("x")])
+    assert found == [0, 1]
+    assert by_key(settled, "id", "found") == {number: number // 10 for number in range(20)}
