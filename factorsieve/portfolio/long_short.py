@@ -1,14 +1,15 @@
 """A monthly long-short portfolio on the composite score.
 
 The portfolio is neutral in every sector, which cancels market and sector moves. Risk is therefore
-predicted from each security's variance against its sector, and those are taken to be independent.
+predicted from each security's variance against its sector. Securities with like scores still move
+together, so that prediction is calibrated on how the portfolio's returns varied in earlier months.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factorsieve.conventions import TRADING_DAYS_PER_YEAR
-from factorsieve.factors.returns import traded_returns
+from factorsieve.factors.returns import calendar_month_returns, traded_returns
 from factorsieve.factors.windows import trailing
 from factorsieve.folders import staged
 from factorsieve.functions.arithmetic import clamp
@@ -25,6 +26,8 @@ _RISK_MONTHS = 6
 _LARGEST_MOVE = 0.25
 # No security is believed to be calmer than this, as a yearly deviation against its sector.
 _LOWEST_VOLATILITY = 0.10
+# In the calibration, the uncalibrated prediction counts as much as so many months of evidence.
+_PRIOR_MONTHS = 1
 
 
 def specific_variances(prices: DataFrame, listings: Listings) -> DataFrame:
@@ -60,15 +63,44 @@ def expected_returns(scores: DataFrame, variances: DataFrame) -> DataFrame:
     )
 
 
+def held_next_month(choices: DataFrame, prices: DataFrame) -> DataFrame:
+    """Move each row to the ``month`` in which it is held, and add that month's return if there is one."""
+    returns = calendar_month_returns(prices).select("security_id", "month", "monthly_return")
+    return choices.withColumn("month", F.add_months("month", 1)).join(returns, ["security_id", "month"], "left")
+
+
+def scale_to_mandate(weights: DataFrame, prices: DataFrame, mandate: Mandate) -> DataFrame:
+    """Scale each month down until its calibrated risk and its gross exposure are within the mandate.
+
+    ``risk_calibration`` is the ratio of realised to predicted risk over the months that had ended by then.
+    """
+    standardised = F.expr("try_divide(sum(weight * monthly_return), max(portfolio_vol_pct) / 100 / sqrt(12))")
+    outcomes = held_next_month(weights, prices).groupBy("month").agg(standardised.alias("outcome"))
+    sizes = weights.groupBy("month").agg(F.sum(F.abs("weight")).alias("gross"), F.max("portfolio_vol_pct").alias("vol"))
+    ended = Window.orderBy("month")
+    evidence = F.greatest(F.count("outcome").over(ended) - 1, F.lit(0))
+    variance = (_PRIOR_MONTHS + evidence * F.zeroifnull(F.var_samp("outcome").over(ended))) / (_PRIOR_MONTHS + evidence)
+    months = sizes.join(outcomes, "month", "left").withColumn("risk_calibration", F.sqrt(variance))
+
+    risk = F.col("vol") * F.col("risk_calibration")
+    scale = 1 / F.greatest(F.lit(1.0), risk / 100 / mandate.risk_target, F.col("gross") / mandate.gross_limit)
+    # One row per calendar month.
+    scaled = weights.join(F.broadcast(months), "month").withColumns(
+        {"weight": F.col("weight") * scale, "portfolio_vol_pct": risk * scale}
+    )
+    return scaled.select(*weights.columns, "risk_calibration")
+
+
 def with_trades(weights: DataFrame) -> DataFrame:
     """Add ``previous_weight`` and ``trade``. A security that drops out gets a last row that closes it."""
     carried = weights.select(
         F.add_months("month", 1).alias("month"), "security_id", F.col("weight").alias("previous_weight")
     ).where("previous_weight != 0")
     # One row per calendar month.
-    months = F.broadcast(weights.groupBy("month").agg(F.max("portfolio_vol_pct").alias("portfolio_vol_pct")))
+    of_month = ["portfolio_vol_pct", "risk_calibration"]
+    months = F.broadcast(weights.groupBy("month").agg(*[F.max(column).alias(column) for column in of_month]))
     return (
-        weights.drop("portfolio_vol_pct")
+        weights.drop(*of_month)
         .join(carried, ["month", "security_id"], "full")
         .fillna(0.0, ["weight", "previous_weight"])
         .withColumn("trade", F.expr("weight - previous_weight"))
@@ -82,15 +114,17 @@ def optimised_factor_portfolio(
     risk_target: float = Mandate.risk_target,
     position_limit: float = Mandate.position_limit,
     trading_cost: float = Mandate.trading_cost,
+    gross_limit: float = Mandate.gross_limit,
 ) -> DataFrame:
     """Turn composite scores into sector-neutral long and short weights under risk, size and cost limits.
 
     A month's weights use only what was known at its end, and are meant to be held through the next.
     """
-    data, mandate = MarketData(spark, data_dir), Mandate(risk_target, position_limit, trading_cost)
+    data, mandate = MarketData(spark, data_dir), Mandate(risk_target, position_limit, trading_cost, gross_limit)
     scores = monthly_composite_scores(data.prices, data.fundamentals, data.estimates)
     candidates = expected_returns(scores, specific_variances(data.prices, data.listings))
-    positions = with_trades(staged(optimise_weights(candidates, mandate)))
+    weights = staged(optimise_weights(candidates, mandate))
+    positions = with_trades(staged(scale_to_mandate(weights, data.prices, mandate)))
     return (
         positions.join(candidates.drop("sector_name"), ["month", "security_id"], "left")
         .transform(data.listings.label)
@@ -107,5 +141,6 @@ def optimised_factor_portfolio(
             "trade",
             (F.abs("trade") * trading_cost).alias("cost"),
             "portfolio_vol_pct",
+            "risk_calibration",
         )
     )

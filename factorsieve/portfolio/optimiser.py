@@ -1,8 +1,8 @@
 """Optimal monthly long and short weights, found without gathering the securities in one place.
 
-In each month the weights ``w`` maximise expected return less trading costs,
+In each month the weights ``w`` maximise expected return less a charge for risk and trading costs,
 
-    sum(alpha * w) - trading_cost * sum(abs(w - last month's w))
+    sum(alpha * w) - risk_aversion / 2 * sum(variance * w ** 2) - trading_cost * sum(abs(w - last month's w))
 
 subject to: each sector's weights add up to zero, no weight exceeds the position limit, and
 ``sum(variance * w ** 2)`` stays within the risk target.
@@ -10,10 +10,11 @@ subject to: each sector's weights add up to zero, no weight exceeds the position
 The constraints are priced rather than enforced (dual decomposition). Given a price on each month's
 risk and on each sector's net weight, every security finds its own best path of weights in closed
 form, in parallel. A pass adds up the breaches in each cell, that is each sector and month, and the
-prices are adjusted until none is left. Only the cells' totals are ever collected.
+prices are adjusted. Any prices give an upper bound on the objective, and scaling their weights down
+until all limits hold gives a lower one. The passes end when this duality gap has closed in every
+month. Only the cells' totals are ever collected.
 """
 
-import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,17 +26,15 @@ from factorsieve.folders import staged
 from factorsieve.functions.arithmetic import clamp
 from factorsieve.session import small_frame
 
-_log = logging.getLogger(__name__)
-
 _CELL = ["sector_name", "month"]
-# One month of a security's path. ``give`` is how far its ideal weight moves per unit of expected return.
-_STEP = "struct<month: date, weight: double, variance: double, give: double>"
+# One month of a security's path. ``give`` is how far its ``ideal`` weight moves per unit of expected return.
+_STEP = "month: date, weight: double, variance: double, alpha: double, held: double, ideal: double, give: double"
 
-_MAX_PASSES = 60
-# Prices are settled once risk and net weights are this close to their targets, relatively.
-_TOLERANCE = 0.005
-# Where position limits keep a month below the target, its risk price stops at this share of its start.
-_LOWEST_RISK_PRICE = 0.25
+_MOST_PASSES = 200
+# The duality gap allowed, as a share of a month's whole potential gain and at least in absolute terms.
+_TOLERANCE, _NEGLIGIBLE_GAIN = 0.005, 1e-9
+# Each pass also tries these changes to a cell's net price, and the next takes the one that would balance it.
+_TRIAL_CHANGES = sorted([0.0, *(sign * 0.05 / 4**power for sign in (-1, 1) for power in range(9))])
 
 
 @dataclass(frozen=True)
@@ -43,15 +42,20 @@ class Mandate:
     """The portfolio's limits, as fractions of capital.
 
     ``risk_target`` is a yearly standard deviation, and ``trading_cost`` is paid on each unit traded.
+    ``gross_limit`` bounds long and short positions together. ``risk_aversion`` matters only in months
+    whose opportunities are too few to use up the risk target.
     """
 
     risk_target: float = 0.04
     position_limit: float = 0.02
     trading_cost: float = 0.001
+    gross_limit: float = 3.0
+    risk_aversion: float = 3.0
 
     def __post_init__(self):
-        if self.risk_target <= 0 or self.position_limit <= 0 or self.trading_cost < 0:
-            raise ValueError("the risk target and position limit must be positive, and the cost not negative")
+        positive = (self.risk_target, self.position_limit, self.gross_limit, self.risk_aversion)
+        if min(positive) <= 0 or self.trading_cost < 0:
+            raise ValueError("the target, limits and risk aversion must be positive, and the cost not negative")
 
     @property
     def monthly_variance(self) -> float:
@@ -61,8 +65,8 @@ class Mandate:
 def optimise_weights(candidates: DataFrame, mandate: Mandate) -> DataFrame:
     """The ``weight`` of each security and month, from its ``sector_name``, ``alpha`` and ``variance``.
 
-    What little breach the prices leave is removed by scaling weights down, so every limit holds
-    exactly. ``portfolio_vol_pct`` is the month's predicted yearly volatility.
+    What little breach the prices leave is removed by scaling weights down, so every constraint holds
+    exactly. ``portfolio_vol_pct`` is the month's predicted yearly volatility. Raises if the gap does not close.
     """
     spark = candidates.sparkSession
     months = F.sort_array(F.collect_list(F.struct("month", "alpha", "variance")))
@@ -70,18 +74,19 @@ def optimise_weights(candidates: DataFrame, mandate: Mandate) -> DataFrame:
     best_steps = F.inline(_best_path(mandate))
 
     prices = _frictionless_prices(candidates, mandate)
-    for _ in range(_MAX_PASSES):
+    for _ in range(_MOST_PASSES):
         weights = paths.join(_quotes(spark, prices), "sector_name").select("security_id", "sector_name", best_steps)
-        cells = prices.merge(_totals(weights), on=_CELL)
-        prices, breach = _reprice(cells, mandate)
-        if breach <= _TOLERANCE:
+        cells = prices.merge(_totals(weights, mandate), on=_CELL)
+        feasible = _feasible_scales(cells, mandate)
+        if _gap_is_closed(cells, feasible, mandate):
             break
+        prices = _reprice(cells, mandate)
     else:
-        _log.warning("prices left a breach of %.4f; the weights are feasible but not quite optimal", breach)
+        raise ArithmeticError(f"the weights were not optimal after {_MOST_PASSES} passes")
 
     scales = small_frame(
         spark,
-        _final_scales(cells, mandate).itertuples(index=False),
+        feasible.itertuples(index=False),
         "sector_name string, month date, long_scale double, short_scale double, portfolio_vol_pct double",
     )
     return weights.join(scales, _CELL).selectExpr(
@@ -89,6 +94,11 @@ def optimise_weights(candidates: DataFrame, mandate: Mandate) -> DataFrame:
     )
 
 
+def _best_weight(ideal: Column, held: Column, give: Column, mandate: Mandate) -> Column:
+    """Trading pays only up to a band around the ideal weight; inside it the position is left alone."""
+    return clamp(ideal + clamp(held - ideal, give * mandate.trading_cost), mandate.position_limit)
+
+
 def _best_path(mandate: Mandate) -> Column:
     """A security's best weight in each of its ``months`` at the quoted ``prices``, given the month before."""
 
@@ -97,11 +107,10 @@ def _best_path(mandate: Mandate) -> Column:
         held = F.when(F.add_months(last.month, 1) == now.month, last.weight).otherwise(0.0)
         give = 1 / (price.risk * now.variance)
         ideal = (now.alpha - price.net) * give
-        # Trading pays only up to a band around the ideal weight; inside it the position is left alone.
-        weight = clamp(ideal + clamp(held - ideal, give * mandate.trading_cost), mandate.position_limit)
-        return F.array_append(path, F.struct(now.month, weight, now.variance, give).cast(_STEP))
+        step = F.struct(now.month, _best_weight(ideal, held, give, mandate), now.variance, now.alpha, held, ideal, give)
+        return F.array_append(path, step.cast(f"struct<{_STEP}>"))
 
-    return F.aggregate("months", F.array().cast(f"array<{_STEP}>"), extend)
+    return F.aggregate("months", F.array().cast(f"array<struct<{_STEP}>>"), extend)
 
 
 def _quotes(spark: SparkSession, prices: pd.DataFrame) -> DataFrame:
@@ -113,8 +122,9 @@ def _quotes(spark: SparkSession, prices: pd.DataFrame) -> DataFrame:
     return small_frame(spark, sectors, "sector_name string, prices map<date, struct<risk: double, net: double>>")
 
 
-def _sum_by_cell(rows: DataFrame, **terms: str) -> pd.DataFrame:
-    return rows.groupBy(_CELL).agg(*[F.expr(f"sum({term}) AS {name}") for name, term in terms.items()]).toPandas()
+def _sum_by_cell(rows: DataFrame, *others: Column, **terms: str) -> pd.DataFrame:
+    sums = [F.expr(f"sum({term}) AS {name}") for name, term in terms.items()]
+    return rows.groupBy(_CELL).agg(*sums, *others).toPandas()
 
 
 def _frictionless_prices(candidates: DataFrame, mandate: Mandate) -> pd.DataFrame:
@@ -122,40 +132,52 @@ def _frictionless_prices(candidates: DataFrame, mandate: Mandate) -> pd.DataFram
     sums = _sum_by_cell(candidates, ones="1 / variance", alphas="alpha / variance", squares="alpha * alpha / variance")
     net_price = sums.alphas / sums.ones
     signal = (sums.squares - net_price * sums.alphas).groupby(sums.month).transform("sum").clip(lower=1e-12)
-    risk_price = np.sqrt(signal / mandate.monthly_variance)
-    prices = sums[_CELL].assign(net_price=net_price, risk_price=risk_price, net_streak=0, risk_streak=0)
-    return prices.assign(lowest_risk_price=risk_price * _LOWEST_RISK_PRICE)
+    risk_price = np.sqrt(signal / mandate.monthly_variance).clip(lower=mandate.risk_aversion)
+    return sums[_CELL].assign(net_price=net_price, risk_price=risk_price, risk_streak=0)
 
 
-def _totals(weights: DataFrame) -> pd.DataFrame:
+def _totals(weights: DataFrame, mandate: Mandate) -> pd.DataFrame:
+    """Sums over each side of a cell. A ``gain`` is expected return less costs, against holding nothing."""
+    ideal, held, give = map(F.col, ("ideal", "held", "give"))
+    trials = [F.sum(_best_weight(ideal - change * give, held, give, mandate)) for change in _TRIAL_CHANGES]
+    gain = f"alpha * weight - {mandate.trading_cost}D * (abs(weight - held) - abs(held))"
     return _sum_by_cell(
         weights,
+        F.array(*trials).alias("trial_nets"),
         long="greatest(weight, 0)",
         short="greatest(-weight, 0)",
         long_risk="variance * pow(greatest(weight, 0), 2)",
         short_risk="variance * pow(least(weight, 0), 2)",
-        give="give",
+        long_gain=f"if(weight > 0, {gain}, 0)",
+        short_gain=f"if(weight < 0, {gain}, 0)",
     )
 
 
-def _reprice(cells: pd.DataFrame, mandate: Mandate) -> tuple[pd.DataFrame, float]:
-    """The next prices, and the largest relative breach at the present ones."""
-
+def _gap_is_closed(cells: pd.DataFrame, scales: pd.DataFrame, mandate: Mandate) -> bool:
     def of_month(values: pd.Series) -> pd.Series:
         return values.groupby(cells.month).transform("sum")
 
-    risk_used = np.sqrt(of_month(cells.long_risk + cells.short_risk) / mandate.monthly_variance)
-    risk_streak = _extend_streak(cells.risk_streak, risk_used - 1)
-    risk_price = np.maximum(cells.risk_price * risk_used ** risk_streak.abs(), cells.lowest_risk_price)
+    charges = cells.net_price * (cells.long - cells.short) + cells.risk_price / 2 * (cells.long_risk + cells.short_risk)
+    risk_allowance = (cells.risk_price - mandate.risk_aversion) / 2 * mandate.monthly_variance
+    at_most = of_month(cells.long_gain + cells.short_gain - charges) + risk_allowance
+    # Gains are concave in the weights, so a side that is scaled down keeps at least its share of them.
+    gain = cells.long_gain * scales.long_scale + cells.short_gain * scales.short_scale
+    risk = cells.long_risk * scales.long_scale**2 + cells.short_risk * scales.short_scale**2
+    at_least = of_month(gain - mandate.risk_aversion / 2 * risk)
+    return bool((at_most - at_least <= _TOLERANCE * at_most + _NEGLIGIBLE_GAIN).all())
 
-    net = cells.long - cells.short
-    net_streak = _extend_streak(cells.net_streak, net)
-    net_price = cells.net_price + net / cells.give * net_streak.abs()
 
-    imbalance = of_month(net.abs()) / of_month(cells.long + cells.short).clip(lower=1e-6)
-    breach = max(np.maximum((risk_price / cells.risk_price - 1).abs(), imbalance), default=0.0)
-    updated = {"risk_price": risk_price, "risk_streak": risk_streak, "net_price": net_price, "net_streak": net_streak}
-    return cells[[*_CELL, "lowest_risk_price"]].assign(**updated), breach
+def _reprice(cells: pd.DataFrame, mandate: Mandate) -> pd.DataFrame:
+    """The next prices. That of risk is the aversion plus the target's multiplier, which cannot be negative."""
+    risk = (cells.long_risk + cells.short_risk).groupby(cells.month).transform("sum")
+    risk_used = np.sqrt(risk / mandate.monthly_variance)
+    risk_streak = _extend_streak(cells.risk_streak, risk_used - 1)
+    balancing = [np.interp(0, -np.array(nets), _TRIAL_CHANGES) for nets in cells.trial_nets]
+    return cells[_CELL].assign(
+        risk_price=(cells.risk_price * risk_used ** risk_streak.abs()).clip(lower=mandate.risk_aversion),
+        risk_streak=risk_streak,
+        net_price=cells.net_price + np.where(np.isclose(cells.long, cells.short, atol=1e-12), 0, balancing),
+    )
 
 
 def _extend_streak(streak: pd.Series, error: pd.Series) -> pd.Series:
@@ -167,7 +189,7 @@ def _extend_streak(streak: pd.Series, error: pd.Series) -> pd.Series:
     return streak.where(streak * error > 0, 0) + np.sign(error)
 
 
-def _final_scales(cells: pd.DataFrame, mandate: Mandate) -> pd.DataFrame:
+def _feasible_scales(cells: pd.DataFrame, mandate: Mandate) -> pd.DataFrame:
     """Shrink each sector's heavier side to match the lighter, then any month that is above its risk target."""
     matched = np.minimum(cells.long, cells.short)
     long_scale, short_scale = (matched / cells.long).fillna(0), (matched / cells.short).fillna(0)

@@ -46,9 +46,11 @@ def equal_risk_weights(covariance: np.ndarray) -> np.ndarray:
         step = np.linalg.solve(covariance + np.diag(1 / x**2), gradient)
         decrement = math.sqrt(abs(gradient @ step))
         x = x - step / (1 + decrement)
-        if decrement < _NEWTON_TOLERANCE:
-            break
-    return x / x.sum()
+        # At the minimum every contribution is 1, give or take the rounding of the terms that it sums.
+        noise = len(x) * np.finfo(float).eps * x * (np.abs(covariance) @ x)
+        if np.all(np.abs(x * (covariance @ x) - 1) <= _NEWTON_TOLERANCE + noise):
+            return x / x.sum()
+    raise ArithmeticError(f"risk contributions were still unequal after {_NEWTON_STEPS} steps")
 
 
 def balance_sector_risk(prices: DataFrame, listings: Listings) -> DataFrame:

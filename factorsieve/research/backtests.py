@@ -3,21 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from factorsieve.factors.returns import calendar_month_returns
 from factorsieve.functions.arithmetic import compounded
 from factorsieve.operators.ordering import ntile, with_rankings
-from factorsieve.portfolio.long_short import optimised_factor_portfolio
+from factorsieve.portfolio.long_short import held_next_month, optimised_factor_portfolio
 from factorsieve.portfolio.optimiser import Mandate
 from factorsieve.screens.composite import monthly_composite_scores
 from factorsieve.sources.market import MarketData
 
 
-def held_next_month(choices: DataFrame, prices: DataFrame) -> DataFrame:
-    """Move each row to the ``month`` in which it is held, and add that month's return if there is one."""
-    returns = calendar_month_returns(prices).select("security_id", "month", "monthly_return")
-    return choices.withColumn("month", F.add_months("month", 1)).join(returns, ["security_id", "month"], "left")
-
-
 def score_quintile_returns(scores: DataFrame, prices: DataFrame) -> DataFrame:
     """The equal-weighted return of each quintile of the previous month's scores, quintile 1 the best.
 
@@ -74,8 +67,9 @@ def factor_portfolio_backtest(
     risk_target: float = Mandate.risk_target,
     position_limit: float = Mandate.position_limit,
     trading_cost: float = Mandate.trading_cost,
+    gross_limit: float = Mandate.gross_limit,
 ) -> DataFrame:
     """Test the optimised long-short portfolio on history: its exposure, turnover and return after costs."""
     data = MarketData(spark, data_dir)
-    positions = optimised_factor_portfolio(spark, data_dir, risk_target, position_limit, trading_cost)
+    positions = optimised_factor_portfolio(spark, data_dir, risk_target, position_limit, trading_cost, gross_limit)
     return realise_positions(positions, data.prices)

@@ -6,10 +6,10 @@ from datetime import date
 import numpy as np
 import pytest
 
-from factorsieve.portfolio.long_short import optimised_factor_portfolio
+from factorsieve.portfolio.long_short import optimised_factor_portfolio, scale_to_mandate
 from factorsieve.portfolio.market_value import cap_weights
 from factorsieve.portfolio.optimiser import Mandate, optimise_weights
-from factorsieve.portfolio.risk_based import sector_risk_parity
+from factorsieve.portfolio.risk_based import equal_risk_weights, sector_risk_parity
 from factorsieve.research.backtests import factor_portfolio_backtest, realise_positions
 from factorsieve.session import small_frame
 from factorsieve.sources.market import MarketData
@@ -57,7 +57,7 @@ def test_the_factor_portfolio_keeps_every_limit(spark, markets):
         assert positions.groupby(["month", "sector_name"]).weight.sum().abs().le(1e-12).all()
         assert positions.weight.abs().le(Mandate.position_limit).all()
         assert risk.le(Mandate.risk_target * 100 + 1e-9).all()
-        assert risk.values == pytest.approx(positions.portfolio_vol_pct.values)
+        assert (risk * positions.risk_calibration).values == pytest.approx(positions.portfolio_vol_pct.values)
         # Adding up a ticker's trades, the closing ones included, gives its position.
         in_order = positions.sort_values("month")
         assert in_order.groupby("ticker").trade.cumsum().values == pytest.approx(in_order.weight.values)
@@ -138,4 +138,34 @@ def test_positions_earn_the_following_months_return_less_their_cost(spark, marke
 def test_realised_risk_is_near_the_target(spark, samples):
     months = factor_portfolio_backtest(spark, str(samples / "sf0.1")).toPandas()
     assert len(months) == 17
-    assert months.gross_return.std() * 12**0.5 == pytest.approx(Mandate.risk_target, rel=0.5)
+    assert months.gross_return.std() * 12**0.5 == pytest.approx(Mandate.risk_target, rel=0.2)
+    assert months.gross_exposure.max() <= Mandate.gross_limit
+
+
+def test_position_limits_can_leave_the_risk_target_unused(optimise):
+    mandate = Mandate(position_limit=0.002, trading_cost=0.0)
+    weights = optimise(mandate)
+    assert weights.portfolio_vol_pct.max() < 1
+    for _, cell in weights.groupby(["month", "sector_name"]):
+        best = mandate.position_limit * (cell.alpha - cell.alpha.median()).abs().sum()
+        assert (cell.alpha * cell.weight).sum() >= 0.98 * best
+
+
+def test_solvers_raise_rather_than_return_unfinished_weights(optimise, monkeypatch):
+    monkeypatch.setattr("factorsieve.portfolio.optimiser._MOST_PASSES", 1)
+    monkeypatch.setattr("factorsieve.portfolio.risk_based._NEWTON_STEPS", 1)
+    with pytest.raises(ArithmeticError):
+        optimise(Mandate())
+    with pytest.raises(ArithmeticError):
+        equal_risk_weights(np.array([[1.0, 0.9], [0.9, 4.0]]))
+
+
+def test_risk_is_calibrated_on_ended_months_and_gross_exposure_is_limited(spark, market):
+    months = [date(2025, month, 1) for month in range(1, 5)]
+    prices = MarketData(spark, market(daily_prices=closes(1, months, [100, 102, 99.96, 500]))).prices
+    schema = "month date, security_id bigint, weight double, portfolio_vol_pct double"
+    # The predicted risk is 1% a month. Returns of 2% and -2% vary by 8, which is blended with the prior's 1.
+    weights = small_frame(spark, [(month, 1, 1.0, 12**0.5) for month in months[:3]], schema)
+    scaled = scale_to_mandate(weights, prices, Mandate(risk_target=12**0.5 / 100, gross_limit=0.8)).orderBy("month")
+    expected = [(0.8, 1), (0.8, 1), (4.5**-0.5, 4.5**0.5)]
+    assert rows(scaled, "weight", "risk_calibration") == [pytest.approx(row) for row in expected]
