@@ -46,7 +46,7 @@ def prepare_prices(feed: DataFrame, load_date: date) -> Facts:
         rows=first_bars(bars),
         unfit_symbols=_unfit_symbols(bars),
         fault="price_range",
-        scope=F.col("date") >= since,
+        since=since,
     )
 
 

@@ -12,11 +12,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def pivot_wide(rows: DataFrame, index: str, label: str, value: str) -> DataFrame:
+def pivot_wide(rows: DataFrame, index: str, label: str, value: str, shown: str = "true") -> DataFrame:
     """One row per ``index`` and one column per distinct ``label``, in code point order.
 
     Columns are named ``"<position> <label>"``. The number keeps apart labels that differ only in
     case, which Spark would take for one column, and a label that equals the index's name.
+    Rows that fail the condition ``shown`` fill no cell, but their labels still get a column.
     """
     limit = int(rows.sparkSession.conf.get("spark.sql.pivotMaxValues"))
     labels = [row[0] for row in rows.select(label).distinct().orderBy(label).take(limit + 1)]
@@ -28,7 +29,7 @@ def pivot_wide(rows: DataFrame, index: str, label: str, value: str) -> DataFrame
         F.max(F.when(F.col(label) == text, F.col(value))).alias(f"{position} {text}")
         for position, text in enumerate(labels, start=1)
     ]
-    return rows.groupBy(index).agg(*cells)
+    return rows.where(shown).groupBy(index).agg(*cells)
 
 
 def wide_cells(wide: DataFrame, label: str, position: str, value: str) -> DataFrame:

@@ -63,7 +63,7 @@ def lay_out_heatmap(sector_returns: DataFrame, as_of: date) -> DataFrame:
 
 def _sector_returns(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
     data = MarketData(spark, data_dir)
-    return compounded_sector_returns(data.prices, data.listings, as_of)
+    return compounded_sector_returns(data.prices_since(months_before(as_of, _MONTHS_SHOWN + 1)), data.listings, as_of)
 
 
 def sector_monthly_returns(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -75,8 +75,8 @@ def sector_return_matrix(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, output_dir: str | None = None
 ) -> DataFrame:
     """Write the month-by-sector table of the complete months, and return its cells as read back."""
-    complete = with_completeness(_sector_returns(spark, data_dir, as_of)).where("complete")
-    wide = pivot_wide(complete, "month", "sector_name", "monthly_return_pct").orderBy("month")
+    returns = with_completeness(_sector_returns(spark, data_dir, as_of))
+    wide = pivot_wide(returns, "month", "sector_name", "monthly_return_pct", shown="complete").orderBy("month")
     written = save(wide, f"{output_dir or scratch_folder(spark, 'matrix')}/sector_return_matrix")
     return wide_cells(written, "sector_name", "column_position", "monthly_return_pct")
 

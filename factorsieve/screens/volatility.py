@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from factorsieve.conventions import AS_OF, TRADING_DAYS_PER_YEAR
 from factorsieve.factors.volatility import FRAME_DAYS, with_price_volatility
@@ -43,6 +42,6 @@ def watchlist_volatility(
     Older prices are cut before the frames are formed, so each ticker's first rows warm up afresh.
     """
     data = MarketData(spark, data_dir)
-    last_year = data.prices.where(F.col("date") >= months_before(as_of, 12))
+    last_year = data.prices_since(months_before(as_of, 12))
     watched = data.watched(watchlist)
     return volatility_by_ticker(with_keys_of(last_year, watched, "security_id"), watched)

@@ -3,18 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
+from functools import reduce
+from operator import or_
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorsieve.folders import Folder, scratch_folder
+from factorsieve.operators.keyed import last_per_key
 from factorsieve.operators.reshape import union_all
 from factorsieve.session import map_together, small_frame
 from factorsieve.sources import schemas
 from factorsieve.sources.schemas import STORED_TABLES, TableSpec
+from factorsieve.sources.summary import Summary
 from factorsieve.sources.table import Table
 
+# Reading a stored table never takes more folders than this, however often it has been added to.
+_MAX_WRITES = 32
+
 
 class TableSource(Protocol):
     """Anything from which declared tables can be read, such as a folder or a database."""
@@ -51,17 +59,17 @@ class MarketData:
         self.folder = str(folder).rstrip("/")
 
     def table(self, spec: TableSpec) -> Table:
-        # With a year of prices to a file, a date filter skips whole files by their statistics.
         layout = {"year": F.year("date")} if spec is schemas.DAILY_PRICES else None
-        return Table(self.spark, f"{self.folder}/{spec.name}", spec.schema, spec.key, layout)
+        return Table(self.spark, f"{self.folder}/{spec.name}", spec.schema, spec.key, layout, _MAX_WRITES)
 
     def holds(self, spec: TableSpec) -> bool:
         return Folder(self.spark, self.folder).holds(f"{spec.name}.parquet") or self.table(spec).exists()
 
-    def read(self, spec: TableSpec) -> DataFrame:
+    def read(self, spec: TableSpec, folders: Column | None = None) -> DataFrame:
+        """A table's rows. Those in folders that fail the condition ``folders`` may be left out."""
         table = self.table(spec)
         if table.exists():
-            return table.read()
+            return table.read(folders=folders)
         if not self.holds(spec):
             raise FileNotFoundError(f"{self.folder} has no table {spec.name}")
         return self.spark.read.schema(spec.schema).parquet(f"{table.path}.parquet")
@@ -82,6 +90,15 @@ class MarketData:
     def prices(self) -> DataFrame:
         return self.read(schemas.DAILY_PRICES)
 
+    def prices_since(self, first_day: date) -> DataFrame:
+        """The prices from a day on. In a store, the folders of earlier years are not opened."""
+        return self.read(schemas.DAILY_PRICES, F.col("year") >= first_day.year).where(F.col("date") >= first_day)
+
+    def prices_in(self, months: Sequence[date]) -> DataFrame:
+        """The prices of some months, each given by its first day."""
+        in_month = reduce(or_, [F.col("date").between(month, F.last_day(F.lit(month))) for month in months])
+        return self.read(schemas.DAILY_PRICES, F.col("year").isin([month.year for month in months])).where(in_month)
+
     @property
     def fundamentals(self) -> DataFrame:
         return self.read(schemas.FUNDAMENTALS)
@@ -128,26 +145,36 @@ class MarketStore(MarketData):
         map_together(self.spark, lambda spec: self.table(spec).replace(self.read(spec)), missing)
         return self
 
-    def read(self, spec: TableSpec) -> DataFrame:
+    def read(self, spec: TableSpec, folders: Column | None = None) -> DataFrame:
         table = self.table(spec)
-        return table.read() if self._source is None or table.exists() else self._source.read(spec)
+        return table.read(folders=folders) if self._source is None or table.exists() else self._source.read(spec)
+
+    @property
+    def latest_prices(self) -> Summary:
+        """The ``date`` and ``adj_close`` of each security's last stored row, without reading its history."""
+        return Summary(
+            self.table(schemas.DAILY_PRICES),
+            Table(self.spark, f"{self.folder}/latest_prices"),
+            lambda rows: last_per_key(rows.select("security_id", "date", "adj_close"), ["security_id"], "date"),
+        )
 
 
 def profile_columns(rows: DataFrame, table_name: str) -> DataFrame:
     """One row per column: its position and its exact numbers of rows, nulls and distinct values."""
-    row_count = F.count("*")
-    profiles = [
-        F.struct(
+    # Several distinct counts in one aggregate would copy every row once for each, so columns are scanned apart.
+    return union_all(
+        rows.groupBy(F.col(column).alias("value"))
+        .count()
+        .agg(
             F.lit(table_name).alias("table_name"),
             F.lit(column).alias("column_name"),
             F.lit(ordinal).alias("ordinal"),
-            row_count.alias("row_count"),
-            (row_count - F.count(column)).alias("null_count"),
-            F.count_distinct(column).alias("distinct_count"),
+            F.zeroifnull(F.sum("count")).alias("row_count"),
+            F.zeroifnull(F.sum(F.when(F.isnull("value"), F.col("count")))).alias("null_count"),
+            F.count("value").alias("distinct_count"),
         )
         for ordinal, column in enumerate(rows.columns, start=1)
-    ]
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    )
 
 
 def create_market_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

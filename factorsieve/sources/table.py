@@ -6,6 +6,7 @@ marker there. A table's rows are its newest finished snapshot plus the finished
     daily_prices/00000001-snapshot/
     daily_prices/00000002-append/
 
+A ``merged`` write takes the place of all appends between the snapshot and itself.
 Nothing is overwritten or deleted, so a reader is never disturbed. One writer at a time is assumed.
 """
 
@@ -24,7 +25,7 @@ from factorsieve.operators.keyed import last_per_key
 from factorsieve.operators.reshape import union_all
 from factorsieve.session import small_frame
 
-_WRITE_FOLDER = re.compile(r"(\d{8})-(snapshot|append|upsert)(?:-(.+))?")
+_WRITE_FOLDER = re.compile(r"(\d{8})-(snapshot|append|merged|upsert)(?:-(.+))?")
 
 
 class _Write(NamedTuple):
@@ -40,7 +41,7 @@ class Table:
     With a ``schema``, rows are written in its columns and a table that was never written is empty.
     ``key`` is needed for ``upsert`` and ``append_absent``. ``layout`` names derived columns by which
     files are split into folders; they are not part of the rows read back. With ``max_writes``, the
-    table compacts itself whenever reading it would take more folders than that.
+    table merges its appends, or compacts its upserts, whenever reading it would take more folders than that.
 
     Each writing method returns the rows it wrote, read from their files. A write with a ``label``
     is skipped if one with that label has finished before, which makes retries safe.
@@ -66,8 +67,11 @@ class Table:
     def exists(self) -> bool:
         return bool(self._current_writes())
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The table's rows, or only those that agree with a row of ``matching`` in its columns."""
+    def read(self, matching: DataFrame | None = None, folders: Column | None = None) -> DataFrame:
+        """The table's rows, or only those that agree with a row of ``matching`` in its columns.
+
+        ``folders`` is a condition on the layout columns. Files that fail it need not be opened.
+        """
         writes = self._current_writes()
 
         def restrict(rows: DataFrame) -> DataFrame:
@@ -76,17 +80,27 @@ class Table:
             return rows.join(matching, matching.columns, "left_semi").select(rows.columns)
 
         if all(write.kind != "upsert" for write in writes):
+            if writes and folders is not None:
+                return restrict(union_all(self._scan_folders(write, folders) for write in writes))
             return restrict(self._scan(*writes))
         versions = union_all(self._scan(write).withColumn("_write", F.lit(write.number)) for write in writes)
         return last_per_key(restrict(versions), self.key, "_write").drop("_write")
 
-    def read_appended(self) -> DataFrame:
-        """The rows appended since the newest snapshot."""
-        return self._scan(*[write for write in self._current_writes() if write.kind == "append"])
+    def version(self) -> int:
+        """A number that rises with every finished write."""
+        return max((write.number for write in self._current_writes()), default=0)
+
+    def newest_label(self) -> str | None:
+        return next((write.label for write in self._current_writes()), None)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def appended_since(self, version: int) -> DataFrame | None:
+        """All rows added after a version, perhaps with some older ones. None if rows may have changed too."""
+        newer = [write for write in self._current_writes() if write.number > version]
+        return self._scan(*newer) if all(write.kind in ("append", "merged") for write in newer) else None
+
+    def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make these rows the whole table. They may be derived from its present rows."""
-        return self._write(rows, "snapshot")
+        return self._write(rows, "snapshot", label)
 
     def replace_if_changed(self, rows: DataFrame) -> DataFrame:
         """Like ``replace``, but write no second copy of rows that the table holds already."""
@@ -111,9 +125,10 @@ class Table:
             self.replace(self.read())
 
     def superseded_folders(self) -> list[str]:
-        """Folders older than the newest snapshot, which a retention policy may remove."""
-        oldest_needed = min((write.number for write in self._current_writes()), default=0)
-        return [f"{self.path}/{write.folder}" for write in self._writes() if write.number < oldest_needed]
+        """Folders that a later write has taken the place of, which a retention policy may remove."""
+        current, newest = self._current_writes(), self.version()
+        unread = [write for write in self._writes() if write.number < newest and write not in current]
+        return [f"{self.path}/{write.folder}" for write in unread]
 
     def _writes(self) -> list[_Write]:
         matches = filter(None, map(_WRITE_FOLDER.fullmatch, self._folder.names()))
@@ -124,10 +139,12 @@ class Table:
 
     def _current_writes(self) -> list[_Write]:
         current = []
-        for write in filter(self._is_finished, reversed(self._writes())):
-            current.append(write)
-            if write.kind == "snapshot":
-                break
+        for write in reversed(self._writes()):
+            is_merged = current and current[-1].kind == "merged" and write.kind != "snapshot"
+            if not is_merged and self._is_finished(write):
+                current.append(write)
+                if write.kind == "snapshot":
+                    break
         return current
 
     def _scan(self, *writes: _Write) -> DataFrame:
@@ -140,6 +157,12 @@ class Table:
             reader = reader.schema(self.schema)
         return reader.parquet(*[f"{self.path}/{write.folder}" for write in writes])
 
+    def _scan_folders(self, write: _Write, condition: Column) -> DataFrame:
+        # Spark finds partition columns under one root at a time, so each write is a scan of its own.
+        laid_out = self._scan().withColumns(self._layout).schema
+        rows = self.spark.read.schema(laid_out).parquet(f"{self.path}/{write.folder}")
+        return rows.where(condition).drop(*self._layout)
+
     def _write(self, rows: DataFrame, kind: str, label: str | None = None) -> DataFrame:
         if self.schema is None:
             self.schema = rows.schema.toNullable()
@@ -156,8 +179,12 @@ class Table:
             rows = rows.withColumns(self._layout).sortWithinPartitions(*self._layout, *self.key)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.partitionBy(*self._layout).parquet(f"{self.path}/{write.folder}")
-        if self._max_writes is not None and len(self._current_writes()) > self._max_writes:
-            self.compact()
+        if self._max_writes is not None and kind != "merged" and len(self._current_writes()) > self._max_writes:
+            current = self._current_writes()
+            if any(earlier.kind == "upsert" for earlier in current):
+                self.compact()
+            else:
+                self._write(self._scan(*[earlier for earlier in current if earlier.kind != "snapshot"]), "merged")
         return self._scan(write)
 
 

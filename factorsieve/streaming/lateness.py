@@ -22,13 +22,14 @@ class LateBarReport(TableJob):
     name = "late_bar_report"
     key = ("symbol",)
     columns = """symbol string, received bigint, replayed bigint, first_bars bigint, redelivered bigint,
-        late_bars bigint, max_lateness_days int, last_seq bigint, days array<date>"""
+        late_bars bigint, max_lateness_days int, days array<date>"""
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return dated_bars(rows).select("symbol", "date", "seq")
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        highest_seq = self.output.read().agg(F.max("last_seq")).first()[0]
+        reached = self.table("highest_seq", "seq bigint")
+        highest_seq = reached.read().agg(F.max("seq")).first()[0]
         arrivals = staged(_summarise_arrivals(batch, highest_seq))
         merged = (
             arrivals.join(self.output.read(matching=arrivals.select("symbol")), "symbol", "left")
@@ -45,13 +46,14 @@ class LateBarReport(TableJob):
             "redelivered + fresh_count - size(new_days) AS redelivered",
             "late_bars + lateness.late AS late_bars",
             "greatest(max_lateness_days, lateness.worst) AS max_lateness_days",
-            "coalesce(fresh_seq, last_seq) AS last_seq",
             "concat(days, new_days) AS days",
         )
         self.output.upsert(updated, label)
+        # Recorded last, so that a batch whose counts were not written is not taken for copies when it comes again.
+        reached.replace(arrivals.agg(F.coalesce(F.max("fresh_seq"), F.lit(highest_seq)).alias("seq")), label)
 
     def result(self) -> DataFrame:
-        return super().result().drop("last_seq", "days")
+        return super().result().drop("days")
 
 
 def _summarise_arrivals(batch: DataFrame, highest_seq: int | None) -> DataFrame:

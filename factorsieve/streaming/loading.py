@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from factorsieve.conventions import LOAD_DATE
 from factorsieve.folders import staged
-from factorsieve.ingest.facts import append_absent_facts, exceeds, symbol_ids
+from factorsieve.functions.dates import month_of
+from factorsieve.ingest.facts import absent_facts, exceeds, symbol_ids
 from factorsieve.ingest.prices import dated_bars, first_bars, lookback_start
 from factorsieve.ingest.profiles import (
     described_securities,
@@ -16,6 +17,7 @@ from factorsieve.ingest.profiles import (
     merge_securities,
     normalise_profiles,
 )
+from factorsieve.operators.keyed import with_keys_of
 from factorsieve.session import run_together
 from factorsieve.sources.market import MarketData, MarketStore
 from factorsieve.sources.schemas import DAILY_PRICES, FEED_BARS, FEED_PROFILES, SECTORS, SECURITIES
@@ -23,7 +25,10 @@ from factorsieve.streaming.job import StreamJob
 
 
 class PriceAppend(StreamJob):
-    """Inserts each security's first storable bar of a day. The table is the state, so a replay adds nothing."""
+    """Inserts each security's first storable bar of a day. The table is the state, so a replay adds nothing.
+
+    A batch reads only the stored prices of its own months and securities.
+    """
 
     feed = FEED_BARS
 
@@ -32,22 +37,28 @@ class PriceAppend(StreamJob):
         self.since = lookback_start(load_date)
         self.store = MarketStore.copy_of(data, self.folder, [DAILY_PRICES])
         self.quarantine = self.table("quarantine/overflowing_bars", FEED_BARS.schema)
+        self.inserted = self.table("streamed_price_keys", "security_id bigint, date date")
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return dated_bars(rows, self.since).withColumn("unfit", exceeds(DAILY_PRICES))
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        first_day, last_day, unfit = batch.agg(F.min("date"), F.max("date"), F.count_if("unfit")).first()
-        ids = symbol_ids(self.store.securities).join(self.data.universe, "symbol", "left_semi")
+        months, unfit = batch.agg(F.collect_set(month_of("date")), F.count_if("unfit")).first()
+        if not months:
+            return
+        listed = symbol_ids(self.store.securities).join(self.data.universe, "symbol", "left_semi")
+        ids = staged(listed.join(batch.select("symbol").distinct(), "symbol", "left_semi"))
         if unfit:
-            # Against a staged side, Spark can split the join if one symbol's bars are all unfit.
-            self.quarantine.append(batch.where("unfit").join(staged(ids), "symbol", "left_semi"), label)
-        if first_day is not None:
-            days, span = first_bars(batch.where("NOT unfit")), F.col("date").between(first_day, last_day)
-            append_absent_facts(self.store, DAILY_PRICES, days, ids, scope=span)
+            self.quarantine.append(batch.where("unfit").join(ids, "symbol", "left_semi"), label)
+        stored = with_keys_of(self.store.prices_in(months), ids, "security_id")
+        absent = staged(absent_facts(DAILY_PRICES, first_bars(batch.where("NOT unfit")), stored, ids))
+        if not absent.isEmpty():
+            # The keys come first: once the rows are stored, a repeated batch would no longer find them absent.
+            self.inserted.append(absent, label)
+            self.store.table(DAILY_PRICES).append(absent)
 
     def result(self) -> DataFrame:
-        return self.store.table(DAILY_PRICES).read_appended()
+        return self.store.table(DAILY_PRICES).read(matching=self.inserted.read())
 
 
 class SecurityUpsert(StreamJob):
@@ -71,8 +82,9 @@ class SecurityUpsert(StreamJob):
 
     def _apply(self, accepted: DataFrame) -> None:
         latest = normalise_profiles(latest_profiles(accepted, self.data.universe))
-        profiles = staged(latest.join(self.applied.read(), F.expr("symbol = ticker AND seq <= last_seq"), "left_anti"))
-        merge_securities(self.store, profiles)
+        applied = self.applied.read(matching=latest.selectExpr("symbol AS ticker"))
+        profiles = staged(latest.join(applied, F.expr("symbol = ticker AND seq <= last_seq"), "left_anti"))
+        merge_securities(self.store, profiles, only_changes=True)
         # Recorded last, so that a batch which failed halfway is applied again in full.
         self.applied.upsert(profiles.selectExpr("symbol AS ticker", "seq AS last_seq"))
 

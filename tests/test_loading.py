@@ -257,3 +257,9 @@ def test_a_refresh_writes_only_touched_months_and_counts_nothing_twice(spark, ma
         "2025-03-01": (2, 1, 3.0),
         "2025-04-01": (1, 1, None),
     }
+
+
+def test_a_load_without_a_new_ticker_looks_for_no_used_ids(spark, market, monkeypatch):
+    monkeypatch.delattr("factorsieve.ingest.profiles._used_security_ids")
+    folder = market(**listed(A="X"), universe=symbols("A"), feed_profiles=feed(("A", "Renamed", "X", 1e10)))
+    assert rows(load_market_feeds(spark, folder), "market_cap_tier") == [("large",)]

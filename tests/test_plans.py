@@ -10,8 +10,9 @@ from factorsieve.plans.daily_run import feeds_to_composite_ranking
 from factorsieve.plans.publish import publication, publish_screens
 from factorsieve.plans.report import analysis_report
 from factorsieve.screens.composite import composite_score_history
+from factorsieve.screens.sector_returns import sector_return_matrix
 from factorsieve.sources.table import Table
-from tests.support import as_if_large, assert_same_table, by_key, files_under, run_sql
+from tests.support import as_if_large, assert_same_table, by_key, closes, files_under, listed, run_sql
 
 
 def test_a_repeated_daily_run_still_compares_with_the_store_before_the_load(spark, odd_market, tmp_path):
@@ -61,3 +62,10 @@ def test_the_report_writes_each_charts_whole_data(spark, odd_market, tmp_path):
 def test_the_ranking_history_is_written_by_month(spark, odd_market, tmp_path):
     months = composite_score_history(spark, odd_market, str(tmp_path)).select("month").distinct().collect()
     assert {folder.name for folder in tmp_path.glob("*/*/*=*")} == {f"ranked_in={month}" for (month,) in months}
+
+
+def test_the_matrix_has_every_sectors_column_even_without_a_complete_month(spark, market, tmp_path):
+    prices = closes(1, ["2025-01-06", "2025-01-07"], [1, 2]) + closes(2, ["2025-02-06", "2025-02-07"], [1, 2])
+    folder = market(**listed(A="X", B="Y"), daily_prices=prices)
+    assert sector_return_matrix(spark, folder, output_dir=str(tmp_path)).isEmpty()
+    assert Table(spark, f"{tmp_path}/sector_return_matrix").read().columns == ["month", "1 X", "2 Y"]

@@ -5,11 +5,12 @@ from itertools import pairwise
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from factorsieve.sources.market import MarketData
+from factorsieve.ingest.prices import append_prices
+from factorsieve.sources.market import MarketData, compact_store
 from factorsieve.sources.schemas import FEED_BARS, FEED_PROFILES, FEED_STATEMENTS
 from factorsieve.streaming.job import REPLAY_DELIVERIES
 from factorsieve.streaming.lateness import LateBarReport, stream_late_bar_report
-from factorsieve.streaming.loading import PriceAppend, SecurityUpsert, stream_security_upsert
+from factorsieve.streaming.loading import PriceAppend, SecurityUpsert, stream_price_append, stream_security_upsert
 from factorsieve.streaming.prices import LiveValuation, MonthlyBars, RollingVolatility
 from factorsieve.streaming.quarters import EarningsAlerts, StatementPairing
 from tests.odd_market import odd_tables
@@ -107,3 +108,23 @@ def test_a_running_job_pairs_figures_as_they_arrive(spark, empty_market, tmp_pat
     finally:
         query.stop()
     assert rows(job.run(str(tmp_path))) == [("A", "2025-03-31", 5.0, 50.0, 0.1, 9)]
+
+
+def test_a_price_stream_returns_its_own_rows_whatever_else_happens_to_the_store(spark, market, tmp_path):
+    def bar(day: int) -> tuple:
+        return ("A", f"2025-08-0{day}", *[1.0] * 5, day)
+
+    folder = market(**listed(A="X"), universe=[("A",)], feed_bars=[bar(1)])
+    store, inbox = f"{tmp_path}/store", tmp_path / "inbox"
+    append_prices(spark, folder, store)
+    write_table(inbox / "1.parquet", FEED_BARS, [bar(1), bar(2)])
+    assert rows(stream_price_append(spark, folder, store, str(inbox)), "date") == [("2025-08-02",)]
+    compact_store(spark, store)
+    assert rows(stream_price_append(spark, folder, store, str(inbox)), "date") == [("2025-08-02",)]
+
+
+def test_a_profile_batch_writes_only_the_changed_security(spark, market, tmp_path):
+    job = SecurityUpsert(MarketData(spark, market(**listed(A="X", B="X"), universe=[("A",), ("B",)])))
+    write_table(tmp_path / "1.parquet", FEED_PROFILES, [("B", "Renamed", "X", None, 1)])
+    assert by_key(job.run(str(tmp_path)), "ticker", "company_name") == {"A": "A Ltd", "B": "Renamed"}
+    assert rows(spark.read.parquet(f"{job.folder}/securities/00000002-upsert"), "ticker") == [("B",)]

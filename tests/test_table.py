@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from factorsieve.folders import scratch_folder, staged, staging_scope
 from factorsieve.session import run_together, small_frame
+from factorsieve.sources.summary import Summary
 from factorsieve.sources.table import Table
 from tests.support import by_key, files_under, rows
 
@@ -108,3 +109,23 @@ def test_a_staging_scope_discards_only_what_was_staged_in_it(spark):
         assert inside.exists()
     assert outside.exists()
     assert not inside.parent.exists()
+
+
+def test_appends_are_merged_without_rewriting_the_snapshot(spark, tmp_path, frame):
+    table = Table(spark, str(tmp_path), max_writes=3)
+    snapshot = set(table.replace(frame(a=0)).inputFiles())
+    for value in range(1, 7):
+        table.append(frame(a=value))
+    assert sorted(rows(table.read(), "v")) == [(value,) for value in range(7)]
+    files = set(table.read().inputFiles())
+    assert snapshot < files and len({path.rpartition("/")[0] for path in files}) <= 3
+
+
+def test_a_summary_reads_only_new_rows_until_its_source_is_replaced(spark, table, frame):
+    summary = Summary(table, Table(spark, f"{table.path}/top"), lambda rows: rows.agg(F.max("v").alias("v")))
+    history = set(table.replace(frame(a=5)).inputFiles())
+    summary.refresh()
+    table.append(frame(b=3))
+    assert rows(summary.read()) == [(5,)] and history.isdisjoint(summary.read().inputFiles())
+    table.replace(frame(a=1))
+    assert rows(summary.refresh()) == [(1,)]
