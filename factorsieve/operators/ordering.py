@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from factorsieve.folders import staged, staged_with_size
 from factorsieve.functions.arrays import count_at_most
-from factorsieve.session import map_together, shuffle_partitions
+from factorsieve.operators.reshape import union_all
+from factorsieve.session import shuffle_partitions
 
 # The session setting for the staged size above which rows are sliced, and its default.
 SLICE_ABOVE = "spark.factorsieve.sliceAboveBytes"
@@ -163,13 +164,18 @@ def _rank_in_slices(base: DataFrame, rankings: Mapping[str, Ranking]) -> DataFra
         return _with_slice(rows, keys[order], cuts[order], cut_count).withColumn("_scatter", scatter)
 
     # Unstaged, a tally would be taken for as large as the rows, and they would be shuffled to meet it.
-    tallies = map_together(spark, lambda each: staged(_tally(sliced(base, each.order), each)), rankings.values())
+    tallies = staged(
+        union_all(
+            _tally(sliced(base, ranking.order), ranking).select(F.struct("*").alias(name))
+            for name, ranking in rankings.items()
+        )
+    )
     ranked = base
     for order in keys:
         ranked = sliced(ranked, order)
-        for (name, ranking), tally in zip(rankings.items(), tallies):
+        for name, ranking in rankings.items():
             if ranking.order == order:
-                ranked = _add_ranking(ranked, tally, name, ranking)
+                ranked = _add_ranking(ranked, tallies.where(F.isnotnull(name)).select(f"{name}.*"), name, ranking)
     return ranked
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorsieve.conventions import LOAD_DATE
-from factorsieve.folders import scratch_folder
+from factorsieve.folders import scratch_folder, staged
 from factorsieve.functions.conversion import BIGINT_LIMIT, any_of, nan_to_null
 from factorsieve.functions.dates import day_bit, month_of
 from factorsieve.ingest.facts import symbol_ids
@@ -48,30 +48,33 @@ def _row_rules(feed: TableSpec) -> dict[str, Column]:
     return rules
 
 
-def _repeated_rows(rows: DataFrame, feed: TableSpec) -> DataFrame:
-    """All rows with a complete key, less the first of each. Subtracting needs no window over a hot key."""
-    keyed = rows.where(~_row_rules(feed)["null_key"])
-    firsts = keyed.groupBy(*map(F.expr, _FACT_KEYS[feed])).agg(F.min("seq").alias("seq"))
+def feed_violations(rows: DataFrame, feed: TableSpec, securities: DataFrame) -> DataFrame:
+    """The ``feed``, ``seq`` and ``rule`` of each breach; ``copies`` says how many rows it stands for.
+
+    One scan reduces the feed to the keys that are repeated or have no ticker, and a second checks every
+    row. Rows meet those keys on the whole key, which spreads a heavily polled symbol over its days.
+    """
+    parts = {f"part{number}": F.expr(part) for number, part in enumerate(_FACT_KEYS[feed])}
+    keyed, key, rules = rows.withColumns(parts), F.struct(*parts).alias("key"), _row_rules(feed)
+    tickers = securities.select("ticker").distinct()
+    suspects = staged(
+        keyed.groupBy(*parts)
+        .agg(F.min("seq").alias("first_seq"), (F.count("*") > 1).alias("repeated"))
+        .join(tickers, F.col("part0") == F.col("ticker"), "left")
+        .withColumn("stranger", F.expr("part0 IS NOT NULL AND ticker IS NULL"))
+        .where("repeated OR stranger")
+        .select(key, "first_seq", "repeated", "stranger")
+    )
+    rules |= {"unknown_ticker": F.col("stranger"), "repeated_key": F.col("repeated") & ~rules["null_key"]}
+    holds_first = F.max(F.expr("int(rule = 'repeated_key' AND seq = first_seq)"))
     return (
-        keyed.selectExpr("seq", "1 AS copies")
-        .union(firsts.selectExpr("seq", "-1"))
-        .groupBy("seq")
-        .agg(F.lit("repeated_key").alias("rule"), F.sum("copies").alias("copies"))
+        broken_rules(keyed.select("*", key).join(suspects, "key", "left"), rules, keep=["seq", "first_seq"])
+        .groupBy(F.lit(feed.name).alias("feed"), "seq", "rule")
+        .agg((F.count("*") - holds_first).alias("copies"))
         .where("copies > 0")
     )
 
 
-def feed_violations(rows: DataFrame, feed: TableSpec, securities: DataFrame) -> DataFrame:
-    """The ``feed``, ``seq`` and ``rule`` of each breach; ``copies`` says how many rows it stands for."""
-    strangers = rows.where("symbol IS NOT NULL").join(symbol_ids(securities), "symbol", "left_anti")
-    breaches = [
-        broken_rules(rows, _row_rules(feed), keep=["seq"]),
-        strangers.select("seq", F.lit("unknown_ticker").alias("rule")),
-        _repeated_rows(rows, feed),
-    ]
-    return union_all(breaches).fillna({"copies": 1}).select(F.lit(feed.name).alias("feed"), "*")
-
-
 def reconcile_symbols(
     universe: DataFrame, securities: DataFrame, feeds: Mapping[TableSpec, DataFrame], load_date: date
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from factorsieve.functions.conversion import finite
 from factorsieve.operators.reshape import union_all
 from factorsieve.session import map_together, small_frame
 from factorsieve.sources.market import MarketData
-from factorsieve.sources.schemas import FEEDS, UNIVERSE, WATCHLIST, TableSpec
+from factorsieve.sources.schemas import FEED_BARS, FEEDS, UNIVERSE, WATCHLIST, TableSpec
 from factorsieve.sources.table import save
 
 # The names that landed files use where they differ from the feed's columns.
@@ -22,7 +22,6 @@ _READ_OPTIONS = {
     "csv": {
         "header": True,
         "enforceSchema": False,
-        "multiLine": True,
         "escape": '"',
         # With a null marker that never occurs, a quoted empty text stays apart from no value.
         "nullValue": "\0",
@@ -43,12 +42,14 @@ class Landed(NamedTuple):
     malformed: DataFrame
 
 
-def read_landed(spark: SparkSession, feed: TableSpec, path: str, file_format: str, quarantine_dir: str) -> Landed:
+def read_landed(
+    spark: SparkSession, feed: TableSpec, path: str, file_format: str, quarantine_dir: str, line_breaks: bool = True
+) -> Landed:
     """Read CSV with headers, JSON lines or Parquet in the feed's declared schema.
 
     JSON records may lack keys and have others. A record with a value of the wrong type, or without
-    a ``seq``, is malformed and is written to the table ``quarantine_dir``. CSV text may hold line
-    breaks, so each CSV file is read by one task: land a large feed as many files.
+    a ``seq``, is malformed and is written to the table ``quarantine_dir``. A CSV file whose text may
+    hold ``line_breaks`` has to be read by one task. Without them, many tasks share a large file.
     """
     if file_format not in _READ_OPTIONS:
         raise ValueError(f"unknown format {file_format!r}; choose from {list(_READ_OPTIONS)}")
@@ -56,6 +57,7 @@ def read_landed(spark: SparkSession, feed: TableSpec, path: str, file_format: st
     records = (
         spark.read.schema(StructType([*fields, StructField(_RAW, StringType())]))
         .options(mode="PERMISSIVE", columnNameOfCorruptRecord=_RAW, **_READ_OPTIONS[file_format])
+        .option("multiLine", line_breaks and file_format == "csv")
         .load(path, format=file_format)
         .toDF(*feed.columns, _RAW)
     )
@@ -95,7 +97,9 @@ def import_landed_feeds(spark: SparkSession, data_dir: str, landing_dir: str, fi
         if spec in symbol_lists:
             good, malformed_rows = spark.read.text(path).toDF("symbol").where("symbol != ''"), 0
         else:
-            good, malformed = read_landed(spark, spec, path, file_format, f"{data.folder}/malformed/{spec.name}")
+            # Bars are by far the largest feed, and hold no free text.
+            quarantine_dir, line_breaks = f"{data.folder}/malformed/{spec.name}", spec is not FEED_BARS
+            good, malformed = read_landed(spark, spec, path, file_format, quarantine_dir, line_breaks)
             malformed_rows = malformed.count()
         return spec.name, data.table(spec).replace(good).count(), malformed_rows
 

@@ -1,6 +1,7 @@
 """The shapes of the physical plans that large inputs depend on."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
@@ -11,9 +12,10 @@ from factorsieve.jobs import BY_NAME
 from factorsieve.models.bad_ticks import score_bars
 from factorsieve.operators.day_sets import day_sets, without_days
 from factorsieve.operators.ordering import SLICE_ABOVE, rank, with_rankings
-from factorsieve.sources.market import MarketData
-from factorsieve.sources.schemas import FEED_BARS
-from tests.support import as_if_large, closes, listed, weekdays
+from factorsieve.quality.feeds import feed_violations
+from factorsieve.sources.market import MarketData, MarketStore
+from factorsieve.sources.schemas import DAILY_PRICES, FEED_BARS
+from tests.support import as_if_large, assert_same_table, closes, listed, weekdays
 
 
 def plan_of(frame: DataFrame) -> str:
@@ -113,3 +115,21 @@ def test_a_hot_symbols_rows_are_split_where_every_raw_row_is_joined(spark, marke
     scores = score_bars(feed, data.prices, data.securities)
     assert len(scores.collect()) == 20_000
     assert "skew=true" in plan_of(scores)
+
+
+def test_a_look_back_on_a_written_store_opens_only_its_years(spark, samples):
+    store = MarketStore.copy_of(MarketData(spark, str(samples / "sf0.001")), tables=[DAILY_PRICES])
+    for recent in (store.prices_since(date(2025, 6, 1)), store.prices_in([date(2025, 6, 1)])):
+        assert re.search(r"PartitionFilters: \[[^]]*year#\d+ >?= 2025", plan_of(recent))
+        assert_same_table(recent.toArrow(), store.prices.where("date >= '2025-06-01'").toArrow())
+
+
+def test_profiling_a_store_multiplies_no_rows(plan):
+    assert "Expand" not in plan("create_market_store")
+
+
+def test_feed_rows_are_checked_in_one_scan_and_only_breaches_are_shuffled_by_seq(spark, odd_market):
+    data = MarketData(spark, odd_market)
+    text = plan_of(feed_violations(data.read(FEED_BARS), FEED_BARS, data.securities))
+    assert len(re.findall(r"FileScan parquet \[symbol", text)) == 1
+    assert text.rindex("Exchange hashpartitioning") < text.index("Generate explode")

@@ -100,3 +100,13 @@ def test_an_export_whose_rows_were_committed_twice_is_written_anew(spark, odd_ma
         database = Database(spark, url)
         database.write(SECURITIES, securities)
         assert_same_table(database.read(SECURITIES).toArrow(), securities.toArrow())
+
+
+def test_one_large_csv_without_line_breaks_is_read_by_several_tasks(spark, tmp_path):
+    session, landing = spark.newSession(), tmp_path / "bars.csv"
+    session.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    lines = [f"A,2024-09-30 16:00:00,1,1,1,1,1,{seq}" for seq in range(2000)]
+    landing.write_text("\n".join([LANDED_BARS["csv"][0], *lines]))
+    bars = read_landed(session, FEED_BARS, str(landing), "csv", f"{tmp_path}/malformed", line_breaks=False).good
+    assert bars.count() == 2000
+    assert len(bars.inputFiles()) > 2
