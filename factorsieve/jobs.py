@@ -34,6 +34,7 @@ from factorsieve.plans.report import analysis_report
 from factorsieve.portfolio.long_short import optimised_factor_portfolio
 from factorsieve.portfolio.market_value import cap_weighted_sector_returns, capped_sector_weights
 from factorsieve.portfolio.risk_based import inverse_volatility_weights, sector_risk_parity
+from factorsieve.quality.constraints import check_store_constraints
 from factorsieve.quality.feeds import approx_feed_cardinality, check_feed_constraints, universe_coverage
 from factorsieve.quality.histories import frozen_price_report, price_gap_report
 from factorsieve.quality.store import audit_store_quality
@@ -66,6 +67,7 @@ from factorsieve.screens.sector_returns import (
     sector_return_heatmap,
     sector_return_matrix,
 )
+from factorsieve.screens.spikes import volatility_spike_episodes
 from factorsieve.screens.value import bounded_value_screen, deep_value_quadrants, value_screen
 from factorsieve.screens.volatility import rolling_volatility, watchlist_volatility
 from factorsieve.sources.adhoc import run_sql_over_store
@@ -136,6 +138,7 @@ BY_TOPIC = {
         deep_value_quadrants,
         rolling_volatility,
         watchlist_volatility,
+        volatility_spike_episodes,
     ),
     "Research": (
         composite_quintile_returns,
@@ -180,6 +183,7 @@ BY_TOPIC = {
         price_gap_report,
         frozen_price_report,
         audit_store_quality,
+        check_store_constraints,
     ),
     "Maintenance": (
         merge_late_actuals,

@@ -19,7 +19,7 @@ PER_SHARE = DecimalType(10, 4)
 MONEY = DecimalType(18, 2)
 
 # The longest text that each column of the store accepts, in code points.
-MAX_LENGTH = {"ticker": 10, "company_name": 100, "sector_name": 50, "industry": 100}
+MAX_LENGTH = {"ticker": 10, "company_name": 100, "sector_name": 50, "industry": 100, "market_cap_tier": 10}
 
 
 @dataclass(frozen=True, eq=False)

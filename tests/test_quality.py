@@ -4,6 +4,7 @@ from collections import Counter
 
 from factorsieve.maintenance.profile_history import security_profile_history
 from factorsieve.maintenance.restatements import price_restatement_audit
+from factorsieve.quality.constraints import check_store_constraints
 from factorsieve.quality.feeds import check_feed_constraints
 from factorsieve.quality.store import audit_store_quality
 from factorsieve.sources.table import Table
@@ -71,3 +72,29 @@ def test_returning_to_an_older_profile_starts_a_new_version(spark, market):
         ("mid", 30, 40, False, 1),
         (None, 40, None, True, 1),
     ]
+
+
+def test_every_kind_of_broken_constraint_is_counted_and_written(spark, market, tmp_path):
+    folder = market(
+        sectors=[(1, "X"), (1, "X"), (1, "x", "😀" * 101), (None, None), (None, "é" * 50)],
+        securities=[(1, "", "Same"), (1, "ELEVENCHARS", None, None, "gargantuan!")],
+        daily_prices=[(None, None), (1, None)],
+    )
+    counts = check_store_constraints(spark, folder, str(tmp_path))
+    assert counts.count() == 19
+    assert sorted(rows(counts.where("violations > 0"))) == [
+        ("daily_prices", "date", "not_null", 2, 2, None),
+        ("daily_prices", "security_id", "not_null", 2, 1, None),
+        ("sectors", "industry", "max_length", 5, 1, 101),
+        ("sectors", "sector_id", "not_null", 5, 2, None),
+        ("sectors", "sector_id", "unique", 5, 2, None),
+        ("sectors", "sector_name", "not_null", 5, 1, None),
+        ("sectors", "sector_name", "unique", 5, 1, None),
+        ("securities", "company_name", "not_null", 2, 1, None),
+        ("securities", "market_cap_tier", "max_length", 2, 1, 11),
+        ("securities", "security_id", "unique", 2, 1, None),
+        ("securities", "ticker", "max_length", 2, 1, 11),
+    ]
+    written = Table(spark, f"{tmp_path}/constraint_violations/sectors").read()
+    repeats = written.where("column_name = 'sector_id' AND rule = 'unique'")
+    assert sorted(rows(repeats, "sector_name", "copies")) == [("X", 1), ("x", 1)]
