@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from factorsieve.llm.decontamination import find_contamination
 from factorsieve.llm.frames import pack, read_table, staged_outcome, unpack
-from factorsieve.llm.mixing import mix_sources, whole_copies
+from factorsieve.llm.mixing import mix_sources, whole_copies, word_count
 from factorsieve.llm.near_duplicates import find_near_duplicates
 from factorsieve.llm.queries import MIX, SHARDS
 from factorsieve.llm.sharding import assign_shards, shuffling_key, stored_size
@@ -59,7 +59,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A document at the edge of its source's blocks is rounded to whole copies. One without words is never
     taken, a null source is a source of its own, and repeated rows each count.
     """
-    mixed = mix_sources(pack(docs), MIX, id_col=ID, source_col=SOURCE, text_col=TEXT)
+    mixed = mix_sources(pack(docs), MIX, SOURCE, word_count(TEXT), identity=(ID, TEXT))
     return unpack(mixed.select("row", F.explode(F.array_repeat(F.lit(0), whole_copies()))))
 
 

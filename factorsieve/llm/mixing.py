@@ -43,12 +43,21 @@ class Recipe:
             raise ValueError("a recipe needs weights and a budget that are not negative, and counts of at least 1")
 
 
+def word_count(text_col: str = "text") -> Column:
+    """The number of words between ASCII white space. Null has none."""
+    return F.zeroifnull(F.regexp_count(F.col(text_col).cast("string"), F.lit(r"[^\x20\x09-\x0D]+"))).cast("long")
+
+
 def mix_sources(
-    documents: DataFrame, recipe: Recipe, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text"
+    documents: DataFrame,
+    recipe: Recipe,
+    source_col: str = "source",
+    size: Column | None = None,
+    identity: Sequence[str] = ("doc_id", "text"),
 ) -> DataFrame:
-    """Decide which words of each document the mix takes.
+    """Decide which words of each document the mix takes. Its ``identity`` columns and the seed fix its place.
 
-    Adds ``size`` (words between ASCII white space), ``source_size``, ``target`` (the source's), ``taken``
+    Adds ``size`` (by default the ``word_count``), ``source_size``, ``target`` (the source's), ``taken``
     (words, repeats counted) and ``pieces``: the ``shard``, ``epoch`` and half-open range of words of each
     part taken. A source's taken words are within about two blocks of its target.
 
@@ -61,8 +70,9 @@ def mix_sources(
     sized = pack(
         documents,
         source=_source_key(F.col(source_col)),
-        size=F.zeroifnull(F.regexp_count(F.col(text_col).cast("string"), F.lit(r"[^\x20\x09-\x0D]+"))).cast("long"),
-        order=F.xxhash64(F.lit(recipe.seed), id_col, text_col),
+        size=word_count() if size is None else F.zeroifnull(size).cast("long"),
+        # Hashing twice keeps this order apart from that of shards shuffled under the same seed.
+        order=F.xxhash64(F.lit(recipe.seed), F.xxhash64(*identity)),
     ).withColumn("slice", F.shiftright("order", 64 - slice_bits))
 
     slices = staged(sized.groupBy("source", "slice").agg(F.sum("size").alias("size")))

@@ -12,7 +12,7 @@ from factorsieve.llm.frames import read_table, utf8
 from factorsieve.llm.inner_product_search import top_inner_products
 from factorsieve.llm.main_text import extract_main_text
 from factorsieve.llm.minhash import MinHasher
-from factorsieve.llm.mixing import Recipe, mix_sources
+from factorsieve.llm.mixing import Recipe, mix_sources, word_count
 from factorsieve.llm.near_duplicates import find_near_duplicates
 from factorsieve.llm.sharding import assign_shards, shuffling_key, stored_size
 from factorsieve.llm.substring_dedup import remove_repeated_words
@@ -85,7 +85,10 @@ def repeated_word_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that ``MIX`` takes of each document."""
-    mixed = mix_sources(read_table(spark, data_dir, "documents").select("doc_id", "source", "text"), MIX)
+    documents = read_table(spark, data_dir, "documents").select(
+        "doc_id", "source", word_count().alias("size"), F.xxhash64("text").alias("fingerprint")
+    )
+    mixed = mix_sources(documents, MIX, size=F.col("size"), identity=("doc_id", "fingerprint"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
 
 
