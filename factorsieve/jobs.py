@@ -28,6 +28,7 @@ from factorsieve.models.sectors import sector_classifier
 from factorsieve.models.styles import style_clusters
 from factorsieve.models.volatility import volatility_forecast
 from factorsieve.plans.daily_run import feeds_to_composite_ranking
+from factorsieve.plans.database_load import load_feeds_into_database
 from factorsieve.plans.load import load_market_feeds, resume_interrupted_load
 from factorsieve.plans.publish import publish_screens
 from factorsieve.plans.report import analysis_report
@@ -85,6 +86,7 @@ BY_TOPIC = {
         export_to_database,
         import_from_database,
         database_round_trip,
+        load_feeds_into_database,
         import_landed_feeds,
         create_market_store,
         compact_store,

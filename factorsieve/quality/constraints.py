@@ -8,11 +8,10 @@ from factorsieve.operators.reshape import union_all
 from factorsieve.operators.rules import broken_rules
 from factorsieve.session import map_together
 from factorsieve.sources.market import MarketData
-from factorsieve.sources.schemas import MAX_LENGTH, SECTORS, SECURITIES, STORED_TABLES, TableSpec
+from factorsieve.sources.schemas import MAX_LENGTH, REQUIRED, SECTORS, SECURITIES, STORED_TABLES, TableSpec
 from factorsieve.sources.table import save
 
-# Beside a table's key, these columns are required. Repeated tickers and facts are the store audit's concern.
-_REQUIRED = {SECTORS: ("sector_name",), SECURITIES: ("ticker", "company_name")}
+# Repeated tickers and facts are the store audit's concern.
 _UNIQUE = {SECTORS: ("sector_id", "sector_name"), SECURITIES: ("security_id",)}
 
 
@@ -20,7 +19,7 @@ def constraints_of(table: TableSpec) -> list[tuple[str, str]]:
     """Each constraint's column and rule."""
     return [
         *[(column, "unique") for column in _UNIQUE.get(table, ())],
-        *[(column, "not_null") for column in (*table.key, *_REQUIRED.get(table, ()))],
+        *[(column, "not_null") for column in (*table.key, *REQUIRED.get(table, ()))],
         *[(column, "max_length") for column in table.columns if column in MAX_LENGTH],
     ]
 

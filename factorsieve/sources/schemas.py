@@ -134,3 +134,8 @@ FEED_EARNINGS = _spec(
 FACT_TABLES = (DAILY_PRICES, FUNDAMENTALS, ANALYST_ESTIMATES)
 STORED_TABLES = (SECTORS, SECURITIES, *FACT_TABLES)
 FEEDS = (FEED_PROFILES, FEED_BARS, FEED_STATEMENTS, FEED_EARNINGS)
+
+# Beside a stored table's key: the columns that may not be null, the unique one, and the table that it refers to.
+REQUIRED = {SECTORS: ("sector_name",), SECURITIES: ("ticker", "company_name")}
+UNIQUE_NAME = {SECTORS: "sector_name", SECURITIES: "ticker"}
+PARENT = {SECURITIES: SECTORS, **dict.fromkeys(FACT_TABLES, SECURITIES)}
