@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from factorsieve.folders import Folder
-from factorsieve.operators.keyed import last_per_key
+from factorsieve.folders import Folder, staged
+from factorsieve.operators.keyed import last_per_key, with_keys_of
 from factorsieve.operators.reshape import union_all
 from factorsieve.session import small_frame
 
@@ -112,8 +112,13 @@ class Table:
         return self._write(rows, "append", label)
 
     def append_absent(self, rows: DataFrame) -> DataFrame:
-        """Append the rows, unique by key, whose key the table lacks, so that the first write wins."""
-        return self.append(rows.join(self.read(), self.key, "left_anti").select(rows.columns))
+        """Append the rows, unique by key, whose key the table lacks, so that the first write wins.
+
+        They are compared only with the stored rows that share a value of the first key column.
+        """
+        rows = staged(rows)
+        stored = with_keys_of(self.read(), rows, self.key[0])
+        return self.append(rows.join(stored, self.key, "left_anti").select(rows.columns))
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Write rows that supersede those with the same key, leaving all other files untouched."""

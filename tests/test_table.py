@@ -43,6 +43,12 @@ def test_the_first_append_and_the_last_upsert_of_a_key_win(table, frame):
     assert rows(table.read(matching=frame(d=0).select("k"))) == [("d", 4)]
 
 
+def test_a_small_append_pushes_its_keys_into_the_scan_of_the_table(table, frame, monkeypatch):
+    table.replace(frame(a=1, b=2))
+    monkeypatch.setattr(table, "append", lambda absent: absent)
+    assert "EqualTo(k,c)" in table.append_absent(frame(c=3))._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("write", [Table.replace, Table.append, Table.upsert])
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table, frame, write):
     table.replace(frame(a=1))
