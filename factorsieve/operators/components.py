@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorsieve.folders import staged
+from factorsieve.operators.skew import join_salted
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,19 +21,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    # Staged, this side is a plain scan, which lets Spark split the join at a node with very many links.
     return staged(links.groupBy("node").agg(F.min("root").alias("lowest")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours to its lowest neighbour."""
     lowest = _lowest_neighbours(links).withColumnRenamed("node", "root")
-    return staged(links.join(lowest, "root", "left").selectExpr("node", "coalesce(lowest, root) AS root").distinct())
+    moved = join_salted(links, lowest, "root", "left", spread="node")
+    return staged(moved.selectExpr("node", "coalesce(lowest, root) AS root").distinct())
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hand each node and its lower neighbours to its lowest neighbour."""
-    moved = links.join(_lowest_neighbours(links), "node")
+    moved = join_salted(links, _lowest_neighbours(links), "node", spread="root")
     return staged(moved.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct())
 
 

@@ -18,6 +18,7 @@ from factorsieve.ingest.profiles import (
     normalise_profiles,
 )
 from factorsieve.operators.keyed import with_keys_of
+from factorsieve.operators.skew import join_salted
 from factorsieve.session import run_together
 from factorsieve.sources.market import MarketData, MarketStore
 from factorsieve.sources.schemas import DAILY_PRICES, FEED_BARS, FEED_PROFILES, SECTORS, SECURITIES
@@ -49,7 +50,7 @@ class PriceAppend(StreamJob):
         listed = symbol_ids(self.store.securities).join(self.data.universe, "symbol", "left_semi")
         ids = staged(listed.join(batch.select("symbol").distinct(), "symbol", "left_semi"))
         if unfit:
-            self.quarantine.append(batch.where("unfit").join(ids, "symbol", "left_semi"), label)
+            self.quarantine.append(join_salted(batch.where("unfit"), ids, "symbol", "left_semi", spread="seq"), label)
         stored = with_keys_of(self.store.prices_in(months), ids, "security_id")
         absent = staged(absent_facts(DAILY_PRICES, first_bars(batch.where("NOT unfit")), stored, ids))
         if not absent.isEmpty():
@@ -76,7 +77,7 @@ class SecurityUpsert(StreamJob):
         return rows.where("symbol IS NOT NULL")
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        overlong = batch.where(is_overlong()).join(self.data.universe, "symbol", "left_semi")
+        overlong = join_salted(batch.where(is_overlong()), self.data.universe, "symbol", "left_semi", spread="seq")
         accepted = batch.where(~is_overlong())
         run_together(self.spark, lambda: self.quarantine.append(overlong, label), lambda: self._apply(accepted))
 

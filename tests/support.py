@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from factorsieve.operators.day_sets import MAX_BROADCAST_MONTHS
 from factorsieve.operators.ordering import SLICE_ABOVE
+from factorsieve.operators.skew import ROWS_PER_SALT
 from factorsieve.session import map_together
 from factorsieve.sources.schemas import FEEDS, STORED_TABLES, UNIVERSE, WATCHLIST, TableSpec
 from factorsieve.specs import expand
@@ -95,10 +96,11 @@ def by_key(frame: DataFrame, key: str, *columns: str) -> dict:
 
 
 def as_if_large(spark: SparkSession) -> SparkSession:
-    """A session that plans small data as it would large: sliced ranks, shuffled joins, no merged tasks."""
+    """A session that plans small data as it would large: sliced ranks, salted joins, no merged tasks."""
     session = spark.newSession()
     session.conf.set(SLICE_ABOVE, -1)
     session.conf.set(MAX_BROADCAST_MONTHS, -1)
+    session.conf.set(ROWS_PER_SALT, 5)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     return session
