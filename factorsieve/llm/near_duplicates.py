@@ -5,6 +5,7 @@ compared with the bucket's centre, its smallest id, so a bucket of n costs n - 1
 alone would lose the link between two members of which one is unlike the centre. So each member that
 is still outside the centre's class becomes the centre of another star. Those stars are tried within
 tiles of bounded size, which return only the links that join two classes, never a row for each pair.
+Every join on a set, bucket or centre is salted, as one of them may hold a large part of the corpus.
 """
 
 from fractions import Fraction
@@ -20,6 +21,7 @@ from factorsieve.llm.frames import pack, staged_outcome, staged_step, unpack, ut
 from factorsieve.llm.minhash import MinHasher
 from factorsieve.llm.text import by_blocks
 from factorsieve.operators.components import connected_components
+from factorsieve.operators.skew import join_salted
 
 
 def find_near_duplicates(
@@ -60,13 +62,18 @@ def _classify(texts: DataFrame, hasher: MinHasher, threshold: Fraction, block_sh
     signed = staged_step(texts.withColumn("signed", sign("text")).select("id", "fingerprint", "signed.*"))
     linkable = signed.where("id IS NOT NULL AND size > 0")
     distinct = staged_step(
-        linkable.groupBy("digest", "size").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
+        linkable.groupBy("digest", "size").agg(
+            F.min("id").alias("id"), F.first("bands").alias("bands"), F.count("*").alias("count")
+        )
     )
-    copies = linkable.join(distinct.selectExpr("digest", "id AS original"), "digest").select("id", "original")
+    originals = staged_step(distinct.where("count > 1").selectExpr("digest", "id AS original", "count"))
+    copies = join_salted(linkable, originals, "digest", spread="id", counts=originals).select("id", "original")
 
     banded = distinct.select("id", "size", F.explode("bands").alias("band"))
-    buckets = banded.groupBy("band").agg(F.min("id").alias("centre"), F.count("*").alias("count")).where("count > 1")
-    members = staged_step(banded.join(staged_step(buckets), "band"))
+    buckets = staged_step(
+        banded.groupBy("band").agg(F.min("id").alias("centre"), F.count("*").alias("count")).where("count > 1")
+    )
+    members = staged_step(join_salted(banded, buckets, "band", spread="id", counts=buckets))
 
     shingle = by_blocks(lambda block: _shingle(block, hasher), "shingles array<long>")
     involved = texts.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id", "fingerprint"])
@@ -99,8 +106,10 @@ def _similar(shared: Column | np.ndarray, both_sizes: Column | np.ndarray, thres
 
 
 def _confirmed_spokes(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    spokes = members.where("id != centre").select("id", "centre").distinct()
-    pairs = spokes.join(sets, "id").join(sets.toDF("centre", "others"), "centre")
+    spokes = staged_step(members.where("id != centre").select("id", "centre").distinct())
+    stars = spokes.groupBy("centre").count()
+    centres = sets.toDF("centre", "others").join(stars, "centre", "left_semi")
+    pairs = join_salted(spokes.join(sets, "id"), centres, "centre", spread="id", counts=stars)
     shared = F.size(F.array_intersect("shingles", "others")).cast("long")
     both_sizes = F.size("shingles").cast("long") + F.size("others")
     return pairs.where(_similar(shared, both_sizes, threshold)).select("id", "centre")
@@ -111,17 +120,19 @@ def _links_beside_centres(
 ) -> DataFrame:
     """Links between classes, from the strays of each bucket: its members outside the centre's class."""
     members = staged_step(
-        members.join(classes.toDF("id", "own"), "id", "left")
-        .join(classes.toDF("centre", "central"), "centre", "left")
+        join_salted(members, classes.toDF("centre", "central"), "centre", "left", spread="id")
+        .join(classes.toDF("id", "own"), "id", "left")
         .selectExpr("band", "id", "size", "coalesce(own, id) AS root", "root != coalesce(central, centre) AS is_stray")
     )
     blocks = members.groupBy("band").agg(
         F.ceil(F.expr("sum(size) FILTER (WHERE is_stray)") / block_shingles).alias("stray_blocks"),
         F.zeroifnull(F.ceil(F.expr("sum(size) FILTER (WHERE NOT is_stray)") / block_shingles)).alias("other_blocks"),
+        F.count("*").alias("count"),
     )
+    blocks = staged_step(blocks.where("stray_blocks > 0"))
     # Strays fill a bucket's first blocks, and each of those meets itself and every later block.
     tiles = (
-        members.join(staged_step(blocks.where("stray_blocks > 0")), "band")
+        join_salted(members, blocks, "band", spread="id", counts=blocks)
         .selectExpr(
             "band",
             "id",

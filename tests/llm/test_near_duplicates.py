@@ -10,7 +10,7 @@ import pytest
 from factorsieve.llm.minhash import MinHasher
 from factorsieve.llm.near_duplicates import find_near_duplicates
 from tests.llm.corpora import assert_columns_survive, documents, edited, prose, with_clashing_columns
-from tests.support import rows
+from tests.support import as_if_large, rows
 
 
 def brute_force(table: list[tuple], width: int) -> Counter:
@@ -72,6 +72,12 @@ def test_no_link_is_lost_when_the_centre_of_a_bucket_is_unlike_its_members(spark
     check(spark, list(enumerate(texts)), hasher, block_shingles=block_shingles)
 
 
+def test_large_groups_of_copies_and_near_copies_survive_salting(spark):
+    near = [edited(prose(100, 1), number % 7, number) for number in range(40)]
+    texts = near + [prose(100, 2)] * 40 + [prose(100, number) for number in range(3, 43)]
+    check(as_if_large(spark), list(enumerate(texts)), MinHasher(2), block_shingles=1000)
+
+
 def test_empty_tables_and_clashing_columns(spark):
     assert find_near_duplicates(documents(spark, [])).collect() == []
     assert_columns_survive(find_near_duplicates(with_clashing_columns(documents(spark, [(1, "one")]))), "kept")
