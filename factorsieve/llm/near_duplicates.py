@@ -80,7 +80,8 @@ def _classify(texts: DataFrame, hasher: MinHasher, threshold: Fraction, block_sh
     sets = staged_step(involved.select("id", shingle("text")["shingles"].alias("shingles")))
 
     classes = connected_components(_confirmed_spokes(members, sets, threshold))
-    more = _links_beside_centres(members.where("count > 2 AND id != centre"), classes, sets, threshold, block_shingles)
+    crowded = _merge_overlapping(members.where("count > 2 AND id != centre"))
+    more = _links_beside_centres(crowded, classes, sets, threshold, block_shingles)
     classes = connected_components(classes.union(more).union(copies))
     return signed.selectExpr("id AS node", "fingerprint", "size").distinct().join(classes, "node", "left")
 
@@ -115,6 +116,20 @@ def _confirmed_spokes(members: DataFrame, sets: DataFrame, threshold: Fraction)
     return pairs.where(_similar(shared, both_sizes, threshold)).select("id", "centre")
 
 
+def _merge_overlapping(members: DataFrame) -> DataFrame:
+    """Make one bucket of all that have the same centre, wherever that leaves no more pairs to try.
+
+    Alike documents meet in many bands, and their sets would otherwise travel to a tile for each.
+    """
+    merging = (
+        members.groupBy("centre")
+        .agg((F.pow(F.count_distinct("id"), 2) <= F.sum(F.col("count") - 1.0)).alias("merges"))
+        .where("merges")
+    )
+    marked = join_salted(members, staged_step(merging), "centre", "left", spread="id")
+    return marked.selectExpr("if(merges, xxhash64(centre), band) AS band", "id", "size", "centre").distinct()
+
+
 def _links_beside_centres(
     members: DataFrame, classes: DataFrame, sets: DataFrame, threshold: Fraction, block_shingles: int
 ) -> DataFrame:
@@ -128,8 +143,9 @@ def _links_beside_centres(
         F.ceil(F.expr("sum(size) FILTER (WHERE is_stray)") / block_shingles).alias("stray_blocks"),
         F.zeroifnull(F.ceil(F.expr("sum(size) FILTER (WHERE NOT is_stray)") / block_shingles)).alias("other_blocks"),
         F.count("*").alias("count"),
+        (F.min("root") < F.max("root")).alias("is_mixed"),
     )
-    blocks = staged_step(blocks.where("stray_blocks > 0"))
+    blocks = staged_step(blocks.where("is_mixed"))
     # Strays fill a bucket's first blocks, and each of those meets itself and every later block.
     tiles = (
         join_salted(members, blocks, "band", spread="id", counts=blocks)
