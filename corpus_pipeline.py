@@ -7,13 +7,13 @@ called, with every text unchanged. An empty table passes through as empty.
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorsieve.llm.decontamination import find_contamination
 from factorsieve.llm.frames import pack, read_table, staged_outcome, unpack
 from factorsieve.llm.mixing import mix_sources, whole_copies, word_count
-from factorsieve.llm.near_duplicates import find_near_duplicates
+from factorsieve.llm.near_duplicates import remove_near_duplicates
 from factorsieve.llm.queries import MIX, SHARDS
 from factorsieve.llm.sharding import assign_shards, shuffling_key, stored_size
 from factorsieve.llm.toxicity import train_toxicity_model
@@ -39,9 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Rows without words or without an id are in no class and stay. Of rows equal in id and text, one stays.
     """
-    kept = find_near_duplicates(pack(docs), id_col=ID, text_col=TEXT).where("kept")
-    copy = F.row_number().over(Window.partitionBy(ID, F.xxhash64(TEXT)).orderBy(F.xxhash64(F.to_json("row"))))
-    return unpack(kept.withColumn("copy", copy).where("copy = 1"))
+    return remove_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -41,12 +41,7 @@ def find_near_duplicates(
     A text without words, or null, is linked with nothing. So is a row with a null id, which is kept and
     has a null component. Rows that share an id are one document, linked through any of their texts.
     """
-    threshold = Fraction(str(similarity))
-    if not 0 < threshold <= 1:
-        raise ValueError("the similarity must be above 0 and at most 1")
-    packed = pack(documents, id=F.col(id_col).cast("long"), fingerprint=F.xxhash64(utf8(text_col)))
-    texts = packed.select("id", "fingerprint", utf8(f"row.{text_col}").alias("text"))
-    classes = staged_outcome(lambda: _classify(texts, hasher, threshold, block_shingles))
+    packed, classes = _rows_and_classes(documents, hasher, similarity, id_col, text_col, block_shingles)
     same_row = packed["id"].eqNullSafe(classes["node"]) & (packed["fingerprint"] == classes["fingerprint"])
     return unpack(
         packed.join(classes, same_row),
@@ -56,6 +51,37 @@ def find_near_duplicates(
     )
 
 
+def remove_near_duplicates(
+    documents: DataFrame,
+    hasher: MinHasher = MinHasher(),
+    similarity: float = 0.8,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    block_shingles: int = 250_000,
+) -> DataFrame:
+    """The rows that ``find_near_duplicates`` marks as kept, with no column added or replaced.
+
+    Of rows that are equal in id and text, nulls included, one stays; its other columns decide which.
+    """
+    packed, classes = _rows_and_classes(documents, hasher, similarity, id_col, text_col, block_shingles)
+    same_row = ["id", "fingerprint"]
+    dropped = classes.where("root IS NOT NULL").withColumnRenamed("node", "id")
+    # Each task combines its own repeats before the shuffle, and the join uses that same shuffle.
+    single = packed.groupBy(same_row).agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
+    return unpack(single.join(dropped, same_row, "left_anti"))
+
+
+def _rows_and_classes(
+    documents: DataFrame, hasher: MinHasher, similarity: float, id_col: str, text_col: str, block_shingles: int
+) -> tuple[DataFrame, DataFrame]:
+    threshold = Fraction(str(similarity))
+    if not 0 < threshold <= 1:
+        raise ValueError("the similarity must be above 0 and at most 1")
+    packed = pack(documents, id=F.col(id_col).cast("long"), fingerprint=F.xxhash64(utf8(text_col)))
+    texts = packed.select("id", "fingerprint", utf8(f"row.{text_col}").alias("text"))
+    return packed, staged_outcome(lambda: _classify(texts, hasher, threshold, block_shingles))
+
+
 def _classify(texts: DataFrame, hasher: MinHasher, threshold: Fraction, block_shingles: int) -> DataFrame:
     """Each distinct row's ``size``, and the ``root`` of its class unless it is that itself."""
     sign = by_blocks(lambda block: _sign(block, hasher), "size long, digest binary, bands array<long>")

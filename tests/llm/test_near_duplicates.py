@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from factorsieve.llm.minhash import MinHasher
-from factorsieve.llm.near_duplicates import find_near_duplicates
+from factorsieve.llm.near_duplicates import find_near_duplicates, remove_near_duplicates
 from tests.llm.corpora import assert_columns_survive, documents, edited, prose, with_clashing_columns
 from tests.support import as_if_large, rows
 
@@ -78,6 +78,17 @@ def test_large_groups_of_copies_and_near_copies_survive_salting(spark):
     check(as_if_large(spark), list(enumerate(texts)), MinHasher(2), block_shingles=1000)
 
 
+def test_removal_keeps_one_of_each_class_and_shuffles_the_texts_once(spark):
+    text = prose(200, 1)
+    kept = [(1, text), (3, None), (4, ""), (None, text)]
+    table = kept * 30 + [(2, edited(text, 1, 0)), (5, text)]
+    left = remove_near_duplicates(with_clashing_columns(documents(as_if_large(spark), table)))
+    plan = left._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2 and "partial_min_by" in plan
+    assert Counter(rows(left, "doc_id", "text")) == Counter(kept)
+    assert_columns_survive(left)
+
+
 def test_empty_tables_and_clashing_columns(spark):
     assert find_near_duplicates(documents(spark, [])).collect() == []
     assert_columns_survive(find_near_duplicates(with_clashing_columns(documents(spark, [(1, "one")]))), "kept")
