@@ -5,7 +5,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -41,7 +43,7 @@ class Folder:
 
 
 class _Stage(Folder):
-    """A new scratch folder with an intermediate result. These are the only folders ever deleted."""
+    """A new scratch folder with an intermediate result."""
 
     def __init__(self, rows: DataFrame):
         spark = rows.sparkSession
@@ -100,5 +102,13 @@ def _shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="factorsieve-"))
-    return context.getCheckpointDir()
+    return _local_root(context)
+
+
+@cache
+def _local_root(context: SparkContext) -> str:
+    """A new folder for an application on one machine. It is removed when that ends, and no setting is changed."""
+    hadoop = context._jvm.org.apache.hadoop.fs
+    root = f"file:{tempfile.mkdtemp(prefix='factorsieve-')}"
+    hadoop.FileSystem.getLocal(context._jsc.hadoopConfiguration()).deleteOnExit(hadoop.Path(root))
+    return root

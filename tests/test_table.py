@@ -105,6 +105,11 @@ def test_scratch_space_is_in_the_sessions_checkpoint_folder(spark):
     assert all(root.removeprefix("file:") in path for path in staged(spark.range(3)).inputFiles())
 
 
+def test_scratch_space_sets_no_checkpoint_folder_for_the_caller(spark):
+    scratch_folder(spark, "probe")
+    assert spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir() is None
+
+
 def test_a_staging_scope_discards_only_what_was_staged_in_it(spark):
     def stage() -> Path:
         return Path(urlparse(staged(spark.range(3)).inputFiles()[0]).path)
