@@ -72,8 +72,10 @@ def price_restatement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_restated_prices(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Repair stored closes from the re-adjusted feed; the last write wins, and no row comes or goes."""
     data = MarketData(spark, data_dir)
-    store = MarketStore.copy_of(data, store_dir, [DAILY_PRICES])
+    store = MarketStore(spark, store_dir, source=data)
     corrections = repair_prices(store, data.read(FEED_BARS))
+    # A repair writes the whole table, so a new store needs a plain copy only if nothing was wrong.
+    store.set_up([DAILY_PRICES])
     updated = F.isnotnull("new_close")
     return store.prices.join(corrections, _KEY, "left").select(
         *_KEY,

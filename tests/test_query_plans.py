@@ -124,6 +124,15 @@ def test_a_look_back_on_a_written_store_opens_only_its_years(spark, samples):
         assert_same_table(recent.toArrow(), store.prices.where("date >= '2025-06-01'").toArrow())
 
 
+@pytest.mark.parametrize("delivered", [10.0, 5.0])
+def test_a_repair_into_a_new_store_writes_the_prices_once(spark, market, tmp_path, delivered):
+    bar = {"symbol": "A", "ts": "2025-01-06 16:00", "close": delivered, "seq": 1}
+    folder = market(**listed(A="X"), daily_prices=closes(1, ["2025-01-06"], [10]), feed_bars=[bar])
+    for _ in range(2):
+        assert BY_NAME["merge_restated_prices"](spark, folder, str(tmp_path)).first().adj_close == delivered
+    assert [write.name for write in (tmp_path / "daily_prices").iterdir()] == ["00000001-snapshot"]
+
+
 def test_profiling_a_store_multiplies_no_rows(plan):
     assert "Expand" not in plan("create_market_store")
 
