@@ -105,9 +105,13 @@ def test_scratch_space_is_in_the_sessions_checkpoint_folder(spark):
     assert all(root.removeprefix("file:") in path for path in staged(spark.range(3)).inputFiles())
 
 
-def test_scratch_space_sets_no_checkpoint_folder_for_the_caller(spark):
-    scratch_folder(spark, "probe")
-    assert spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir() is None
+def test_a_local_session_without_a_checkpoint_folder_gets_scratch_space_and_keeps_its_settings(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.conf), "get", lambda self, key, default=None: default)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", pytest.fail)
+    root, numbers = Path(urlparse(scratch_folder(spark, "probe")).path).parent, staged(spark.range(3))
+    assert root.name.startswith("factorsieve-") and all(str(root) in path for path in numbers.inputFiles())
+    assert sorted(rows(Table(spark, scratch_folder(spark, "table")).replace(numbers))) == [(0,), (1,), (2,)]
 
 
 def test_a_staging_scope_discards_only_what_was_staged_in_it(spark):
