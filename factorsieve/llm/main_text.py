@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from factorsieve.llm.frames import pack, staged_outcome, unpack, utf8
 from factorsieve.llm.page_outline import PROSE, Block, Element, Outline
-from factorsieve.llm.site_style import noisy_branches, style_tree
+from factorsieve.llm.site_style import noisy_branches, style_tree, with_noisy_nodes
 from factorsieve.llm.text import by_blocks
 from factorsieve.llm.url_filter import url_host
 
@@ -22,7 +22,6 @@ def extract_main_text(
     url_col: str = "url",
     html_col: str = "html",
     threshold: float = 0.4,
-    template_share: float = 0.01,
     trust_markup: bool = True,
 ) -> DataFrame:
     """Add each page's main ``text`` and its number of code points, ``n_chars``.
@@ -37,9 +36,10 @@ def extract_main_text(
     leniently. Pages without a host form one site. Repeated rows get equal results, and a page never
     loses its article for being repeated.
     """
-    packed = pack(pages, host=url_host(F.col(url_col).cast("string")).cast("binary"))
+    url = F.col(url_col).cast("string")
+    packed = pack(pages, host=url_host(url).cast("binary"), url_hash=F.xxhash64(url))
     html = utf8(f"row.{html_col}").alias("html")
-    sites = staged_outcome(lambda: noisy_branches(style_tree(packed.select("host", html)), threshold, template_share))
+    branches = staged_outcome(lambda: noisy_branches(style_tree(packed.select("host", html)), threshold))
 
     def extract(htmls: pa.Array, noisy: pa.Array) -> dict:
         outlines = (Outline(html.decode(errors="replace")) for html in htmls.to_pylist())
@@ -47,7 +47,8 @@ def extract_main_text(
         return {"text": pa.array(texts, pa.string())}
 
     text = by_blocks(extract, "text string")(html, "noisy")["text"]
-    return unpack(packed.join(sites, "host", "left"), text=text, n_chars=F.length(text).cast("long"))
+    joined = with_noisy_nodes(packed, html, branches, spread="url_hash")
+    return unpack(joined, text=text, n_chars=F.length(text).cast("long"))
 
 
 def main_text(outline: Outline, noisy_nodes: Collection[int] = (), trust_markup: bool = True) -> str:

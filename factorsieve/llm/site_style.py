@@ -2,8 +2,8 @@
 
 The outlines of a host's pages are merged node by node. A node whose children are laid out alike on
 every page has a low *presentation* importance, and one whose text is the same on every page has a low
-*content* importance. Both are entropies, scaled to lie between 0 and 1. The merge is an aggregation,
-so a host may have any number of pages.
+*content* importance. Both are entropies, scaled to lie between 0 and 1. The tree is built and weighed by
+aggregations and salted joins, so a host may have any number of pages and of nodes.
 """
 
 from collections import Counter, defaultdict
@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from factorsieve.llm.frames import staged_step
+from factorsieve.llm.frames import staged_outcome, staged_step
 from factorsieve.llm.page_outline import Outline
-from factorsieve.llm.text import block_slices
+from factorsieve.llm.text import block_slices, by_blocks
+from factorsieve.operators.skew import join_salted
 
 # The share of a node's importance that comes from its children, raised to its number of layouts.
 _ATTENUATION = 0.9
+# Up to so many noisy branches, it is cheaper to hand a page all those of its host than to look up its own.
+_SHORT_LIST = 1000
 
 _OBSERVATION = "host binary, node long, parent long, is_layout boolean, variant long, pages long, chars long"
 
@@ -61,18 +64,102 @@ def style_tree(pages: DataFrame) -> DataFrame:
     )
 
 
-def noisy_branches(tree: DataFrame, threshold: float, template_share: float) -> DataFrame:
-    """For each ``host``, the ``noisy`` nodes: the tops of branches whose importance is below ``threshold`` throughout.
+def noisy_branches(tree: DataFrame, threshold: float) -> DataFrame:
+    """The ``host`` and top ``node`` of every branch whose importance is below ``threshold`` throughout.
 
-    A node on less than ``template_share`` of its host's pages is no part of the template, and has full
-    importance. So a host's template has at most the nodes of ``1 / template_share`` average pages.
+    Every shared node is weighed, however few of its host's pages have it. Text in a node that only one
+    page has is of full importance.
     """
-    tree = staged_step(tree)
-    hosts = tree.where(F.col("parent").isNull()).select("host", F.col("pages").alias("host_pages"))
-    template = tree.join(hosts, "host").where(F.col("pages") >= template_share * F.col("host_pages"))
-    return template.groupBy("host").applyInArrow(
-        lambda nodes: _mark_noise(nodes, threshold), "host binary, noisy array<long>"
+    nodes = staged_step(
+        tree.where(F.col("parent").isNotNull() & (F.col("chars") > 0))
+        .withColumns({"place": _place("node"), "above": _place("parent")})
+        .drop("host", "node", "parent", "pages")
     )
+    chars, own_chars = F.col("chars"), F.col("own_chars")
+    children = nodes.groupBy(F.col("above").alias("place")).agg(F.sum(chars).alias("shared_chars"))
+    unshared = chars - own_chars - F.zeroifnull("shared_chars")
+    share = F.when(chars > own_chars, F.pow(F.lit(_ATTENUATION), "layouts")).otherwise(1)
+    # Importance times characters is this amount, plus ``share`` of the same product of each child.
+    amount = (1 - share) * chars * F.col("presentation") + share * (unshared + own_chars * F.col("content"))
+    of_text = F.greatest(F.when(own_chars > 0, F.col("content")), (unshared > 0).cast("double"))
+    weighed = _fold_upwards(
+        nodes.join(children, "place", "left").select(
+            "place", "above", "chars", of_text.alias("of_text"), amount.alias("total"), share.alias("share")
+        )
+    )
+
+    important = F.greatest(F.col("total") / chars, "of_text") >= threshold
+    marks = weighed.select("place", important.cast("double").alias("total"), F.lit(1.0).alias("share"))
+    counted = _fold_upwards(nodes.select("place", "above", F.col("above").alias("parent")).join(marks, "place"))
+    noisy = counted.where(F.col("total") == 0)
+    tops = join_salted(noisy, noisy.select(F.col("place").alias("parent")), "parent", "left_anti", spread="place")
+    return tops.select("place.*")
+
+
+def with_noisy_nodes(pages: DataFrame, html: Column, branches: DataFrame, spread: str) -> DataFrame:
+    """Add to each page a list, ``noisy``, that holds all of its ``host``'s ``branches`` that occur in its ``html``.
+
+    A host with few branches has one list for all its pages, which need not move if the lists can be broadcast.
+    On other hosts each page gets a list of its own nodes. The column ``spread`` salts the joins.
+    """
+    varied_hosts = staged_step(branches.groupBy("host").count().where(F.col("count") > _SHORT_LIST).select("host"))
+    few = join_salted(branches, varied_hosts, "host", "left_anti", spread="node")
+    by_host = staged_step(few.groupBy("host").agg(F.collect_set("node").alias("noisy")))
+    if varied_hosts.isEmpty():
+        return join_salted(pages, by_host, "host", "left", spread=spread)
+
+    plain, varied = (join_salted(pages, varied_hosts, "host", how, spread=spread) for how in ("left_anti", "left_semi"))
+    varied = varied.withColumn("page", F.struct("host", F.unhex(F.sha2(html, 256)).alias("digest")))
+    by_page = staged_outcome(lambda: _branches_by_page(varied.select("page", "host", html.alias("html")), branches))
+    return join_salted(plain, by_host, "host", "left", spread=spread).unionByName(
+        join_salted(varied, by_page, "page", "left", spread=spread).drop("page")
+    )
+
+
+def _branches_by_page(pages: DataFrame, branches: DataFrame) -> DataFrame:
+    """Join the nodes of each ``page`` to the ``branches``, and list those found as ``noisy``."""
+
+    def nodes_of(htmls: pa.Array) -> dict:
+        outlines = (Outline(html.decode(errors="replace")) for html in htmls.to_pylist())
+        distinct = [sorted({element.node for element in outline.elements}) for outline in outlines]
+        return {"nodes": pa.array(distinct, pa.list_(pa.int64()))}
+
+    nodes = by_blocks(nodes_of, "nodes array<long>")("html")["nodes"]
+    outlined = staged_step(pages.select("page", "host", nodes.alias("nodes")).distinct())
+    place = _place("node").alias("place")
+    places = outlined.withColumn("node", F.explode("nodes")).select("page", place)
+    found = join_salted(places, branches.select(place), "place", "left_semi", spread="page")
+    return found.groupBy("page").agg(F.collect_set("place.node").alias("noisy"))
+
+
+def _place(node: str) -> Column:
+    return F.struct("host", F.col(node).alias("node"))
+
+
+def _fold_upwards(nodes: DataFrame) -> DataFrame:
+    """From the leaves up, add to the ``total`` of each ``place`` its ``share`` of its children's totals.
+
+    ``above`` starts as the parent, and every pass doubles both its distance and the levels that a total
+    covers. So the number of passes grows only with the logarithm of the deepest page's nesting.
+    """
+
+    def with_above(rows: DataFrame, **wanted: str) -> DataFrame:
+        lookup = rows.select(F.col("place").alias("above"), *(F.col(old).alias(new) for new, old in wanted.items()))
+        return join_salted(rows, lookup, "above", "left", spread="place")
+
+    # A node's factor is the part of its total that reaches the one above. It is null once there is no such node.
+    nodes = staged_step(with_above(staged_step(nodes), factor="share").drop("share"))
+    factor, total = F.col("factor"), F.col("total")
+    while not (rising := nodes.where(factor.isNotNull())).isEmpty():
+        sums = rising.groupBy(F.col("above").alias("place")).agg(F.sum(factor * total).alias("from_below"))
+        joined = with_above(nodes, next_above="above", next_factor="factor").join(sums, "place", "left")
+        doubled = {
+            "total": total + F.zeroifnull("from_below"),
+            "above": F.col("next_above"),
+            "factor": factor * F.col("next_factor"),
+        }
+        nodes = staged_step(joined.withColumns(doubled).select(nodes.columns))
+    return nodes.drop("above", "factor")
 
 
 def _observe(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -105,26 +192,3 @@ def _variants(outline: Outline) -> dict[tuple, int]:
 
 def _hash(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text) >> 1
-
-
-def _mark_noise(template: pa.Table, threshold: float) -> pa.Table:
-    children = defaultdict(list)
-    for node in template.to_pylist():
-        children[node["parent"]].append(node)
-    top_down = children[None][:]
-    for node in top_down:
-        top_down.extend(child for child in children[node["node"]] if child["chars"])
-
-    importance, noisy = {}, set()
-    for node in reversed(top_down[1:]):
-        below = [child for child in children[node["node"]] if child["chars"]]
-        outside_template = node["chars"] - node["own_chars"] - sum(child["chars"] for child in below)
-        inherited = sum(child["chars"] * importance[child["node"]] for child in below)
-        of_text = (inherited + outside_template + node["own_chars"] * node["content"]) / node["chars"]
-        share = _ATTENUATION ** node["layouts"] if node["chars"] > node["own_chars"] else 1
-        importance[node["node"]] = (1 - share) * node["presentation"] + share * of_text
-        parts = [importance[node["node"]], node["content"] if node["own_chars"] else 0, outside_template > 0]
-        if max(parts) < threshold and all(child["node"] in noisy for child in below):
-            noisy.add(node["node"])
-    tops = [node["node"] for node in top_down if node["node"] in noisy and node["parent"] not in noisy]
-    return pa.table({"host": template["host"][:1], "noisy": pa.array([sorted(tops)], pa.list_(pa.int64()))})

@@ -1,13 +1,15 @@
 """Main text extraction. All sites and pages are made up."""
 
+import random
 import re
+from collections import Counter
 from html import unescape
 
 import pytest
 
 from factorsieve.llm.main_text import extract_main_text, main_text
 from factorsieve.llm.page_outline import Outline
-from factorsieve.llm.site_style import style_tree
+from factorsieve.llm.site_style import _SHORT_LIST, noisy_branches, style_tree
 from factorsieve.session import small_frame
 from tests.llm.corpora import assert_columns_survive, prose, with_clashing_columns
 from tests.support import as_if_large, by_key, rows
@@ -74,6 +76,68 @@ def test_the_style_tree_alone_removes_a_template_on_its_own_host(spark, trust_ma
     }
 
 
+def test_a_template_of_few_pages_is_removed_on_a_host_of_many(spark):
+    few = {f"https://a.test/reports/{number}": prose(20, number) for number in range(30)}
+    many = {f"https://a.test/{number}": f"Entry {number}" for number in range(3000)}
+    table = [(url, unmarked_page(story)) for url, story in few.items()]
+    table += [(url, f"<section>{entry}</section>") for url, entry in many.items()]
+    texts = by_key(extract_main_text(pages(as_if_large(spark), table)), "url", "text")
+    assert texts == many | {url: f"Report\n{story}" for url, story in few.items()}
+
+
+def test_every_template_is_removed_on_a_host_of_very_many(spark):
+    def page(section: int, entry: str) -> str:
+        name = "".join(chr(ord("q") + int(digit)) for digit in str(section))
+        return f'<div class="{name}">Acme</div><section>{entry}</section>'
+
+    entries = {f"https://a.test/{number}": f"Entry {number}" for number in range(2 * (_SHORT_LIST + 1))}
+    table = [(url, page(number // 2, entry)) for number, (url, entry) in enumerate(entries.items())]
+    others = [
+        (*table[0], "Entry 0"),
+        ("https://a.test/empty", None, ""),
+        ("https://b.test/1", page(0, "One"), "One"),
+        ("https://b.test/2", page(0, "Two"), "Two"),
+        (None, table[0][1], "Acme\nEntry 0"),
+    ]
+    extracted = extract_main_text(pages(as_if_large(spark), table + [(url, html) for url, html, _ in others]))
+    expected = [*entries.items(), *((url, text) for url, _, text in others)]
+    assert Counter(rows(extracted, "url", "text")) == Counter(expected)
+
+
+def test_a_deeply_nested_template_is_removed_only_on_its_own_host(spark):
+    htmls = ["<div>" * 2000 + f"<div>Acme</div><div>Entry {number}</div>" for number in range(2)]
+    table = [("https://a.test/0", htmls[0]), ("https://a.test/1", htmls[1]), ("https://b.test/0", htmls[0])]
+    texts = by_key(extract_main_text(pages(spark, table)), "url", "text")
+    assert [texts[url] for url, _ in table] == ["Entry 0", "Entry 1", "Acme\nEntry 0"]
+
+
+@pytest.mark.parametrize("threshold", [0.15, 0.4])
+def test_noisy_branches_are_those_of_a_plain_recursion(spark, threshold):
+    choose = random.Random(1).choice
+
+    def part(depth: int) -> str:
+        tag, text = choose(["div", "section"]), choose(["same"] * 6 + ["", str(choose(range(99)))])
+        return f"<{tag}>{text}{''.join(part(depth - 1) for _ in range(depth and choose([1, 1, 2])))}</{tag}>"
+
+    table = [(choose([b"a", b"b"]), part(5).encode()) for _ in range(200)]
+    tree = style_tree(small_frame(spark, table, "host binary, html binary"))
+    nodes = [node for node in tree.collect() if node.chars and node.parent is not None]
+
+    def importance_and_peak(node) -> tuple[float, float]:
+        below = {one: importance_and_peak(one) for one in nodes if (one.host, one.parent) == (node.host, node.node)}
+        unshared = node.chars - node.own_chars - sum(child.chars for child in below)
+        of_text = sum(child.chars * below[child][0] for child in below) + unshared + node.own_chars * node.content
+        share = 0.9**node.layouts if node.chars > node.own_chars else 1
+        importance = (1 - share) * node.presentation + share * of_text / node.chars
+        peaks = [peak for _, peak in below.values()]
+        return importance, max(importance, node.own_chars and node.content, unshared > 0, *peaks)
+
+    noisy = {(node.host, node.node): node.parent for node in nodes if importance_and_peak(node)[1] < threshold}
+    tops = [(host, node) for (host, node), parent in noisy.items() if (host, parent) not in noisy]
+    assert 0 < len(tops) < len(noisy) < len(nodes)
+    assert sorted(rows(noisy_branches(tree, threshold), "host", "node")) == sorted(tops)
+
+
 def test_a_repeated_article_is_not_taken_for_the_template(spark):
     table = [("https://a.test/", f"<nav>Home</nav><div>{STORY}</div>")] * 3
     table += [("https://b.test/", f"<div>Visitor {number}</div><article>{STORY}</article>") for number in range(3)]
