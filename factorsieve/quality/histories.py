@@ -56,27 +56,31 @@ def find_price_gaps(prices: DataFrame) -> DataFrame:
 
 
 def find_frozen_prices(prices: DataFrame, min_days: int) -> DataFrame:
-    """The runs of at least ``min_days`` equal prices. A null price neither ends nor extends one."""
-    return (
+    """The runs of at least ``min_days`` equal prices. A null price neither ends nor extends one.
+
+    Nearly every price is a run of its own, so grouping by run would hold an entry per row in memory.
+    Instead each run is measured from its last row back to the end of the run before it.
+    """
+    run_ends = (
         prices.where("adj_close IS NOT NULL")
         .withColumns(
             {
-                "moved": F.col("adj_close") != F.lag("adj_close").over(history()),
-                "is_last": F.lead("date").over(history()).isNull(),
+                "position": F.row_number().over(history()).cast("long"),
+                "priced_since": F.min("date").over(so_far()),
+                "next_date": F.lead("date").over(history()),
+                "next_price": F.lead("adj_close").over(history()),
             }
         )
-        .withColumn("run", F.count_if("moved").over(so_far()))
-        .groupBy("security_id", "run")
-        .agg(
-            F.min("date").alias("first_date"),
-            F.max("date").alias("last_date"),
-            F.count("*").alias("days"),
-            F.max("adj_close").alias("price"),
-            F.bool_or("is_last").alias("is_open"),
-        )
-        .where(F.col("days") >= min_days)
-        .drop("run")
+        .where("adj_close IS DISTINCT FROM next_price")
     )
+    return run_ends.select(
+        "security_id",
+        F.coalesce(F.lag("next_date").over(history()), "priced_since").alias("first_date"),
+        F.col("date").alias("last_date"),
+        (F.col("position") - F.lag("position", default=0).over(history())).alias("days"),
+        F.col("adj_close").alias("price"),
+        F.isnull("next_date").alias("is_open"),
+    ).where(F.col("days") >= min_days)
 
 
 def price_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:

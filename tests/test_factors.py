@@ -1,6 +1,7 @@
 """Properties that the factors must have on any data."""
 
 from datetime import date
+from itertools import groupby, product
 
 import numpy as np
 import pandas as pd
@@ -80,6 +81,19 @@ def test_a_frozen_run_outlasts_a_null_price(spark, market):
     ]
 
 
+@pytest.mark.parametrize("min_days", [1, 2, 5])
+def test_frozen_runs_are_found_in_every_short_history(spark, market, min_days):
+    days, prices, expected = weekdays("2025-01-06", 6), [], []
+    for key, path in enumerate(product([1, 2, None], repeat=len(days))):
+        prices += closes(key, days, path)
+        priced = {str(when): price for when, price in zip(days, path) if price is not None}
+        for price, run in groupby(priced, priced.get):
+            dates = list(run)
+            if len(dates) >= min_days:
+                expected.append((key, dates[0], dates[-1], len(dates), price, dates[-1] == max(priced)))
+    assert sorted(rows(frozen_price_report(spark, market(daily_prices=prices[::-1]), min_days))) == expected
+
+
 def test_a_split_must_last_and_may_have_any_given_size(spark, market):
     paths = [[100, 50, 88], [100, 50, 100], [150, 100, 101], [700, 100, 99], [130, 10, 10]]
     prices = [row for key, path in enumerate(paths) for row in closes(key, weekdays("2025-01-06", 3), path)]

@@ -133,6 +133,11 @@ def test_a_repair_into_a_new_store_writes_the_prices_once(spark, market, tmp_pat
     assert [write.name for write in (tmp_path / "daily_prices").iterdir()] == ["00000001-snapshot"]
 
 
+def test_frozen_prices_take_one_sort_and_no_table_of_runs(plan):
+    text = plan("frozen_price_report", large=True)
+    assert re.findall(r"\b(Sort|Exchange|\w*Aggregate|\w+Join)\b", text) == ["Sort", "Exchange"]
+
+
 def test_profiling_a_store_multiplies_no_rows(plan):
     assert "Expand" not in plan("create_market_store")
 
