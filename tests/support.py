@@ -21,6 +21,7 @@ from factorsieve.sources.schemas import FEEDS, STORED_TABLES, UNIVERSE, WATCHLIS
 from factorsieve.specs import expand
 
 ALL_TABLES = {spec.name: spec for spec in (*STORED_TABLES, UNIVERSE, WATCHLIST, *FEEDS)}
+CORPUS_TABLES = ("documents", "benchmark", "pages", "embeddings")
 NAN, INF = math.nan, math.inf
 
 
@@ -116,9 +117,10 @@ def files_under(folder: Path | str) -> set[Path]:
 
 
 def run_sql(folder: str, sql: str) -> pa.Table:
-    """Run DuckDB SQL, which may use the library's specifications as subqueries, over a market."""
+    """Run DuckDB SQL, which may use the library's specifications as subqueries, over a market and any corpus."""
+    corpus = [name for name in CORPUS_TABLES if Path(folder, f"{name}.parquet").exists()]
     with duckdb.connect() as connection:
-        for name in ALL_TABLES:
+        for name in (*ALL_TABLES, *corpus):
             connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         return connection.sql(expand(sql)).to_arrow_table()
 
