@@ -1,5 +1,6 @@
 """Read feeds from the files in which a vendor lands them."""
 
+import uuid
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,14 +43,28 @@ class Landed(NamedTuple):
     malformed: DataFrame
 
 
+def _fully_parsed(records: DataFrame) -> DataFrame:
+    """Count the values of every field, so that no later filter or choice of columns reaches the parser."""
+    return records.observe(f"landed_{uuid.uuid4().hex}", *[F.count(name).alias(name) for name in records.columns])
+
+
 def read_landed(
-    spark: SparkSession, feed: TableSpec, path: str, file_format: str, quarantine_dir: str, line_breaks: bool = True
+    spark: SparkSession,
+    feed: TableSpec,
+    path: str,
+    file_format: str,
+    quarantine_dir: str,
+    line_breaks: bool = True,
+    keep_copy: bool = True,
 ) -> Landed:
     """Read CSV with headers, JSON lines or Parquet in the feed's declared schema.
 
     JSON records may lack keys and have others. A record with a value of the wrong type, or without
     a ``seq``, is malformed and is written to the table ``quarantine_dir``. A CSV file whose text may
     hold ``line_breaks`` has to be read by one task. Without them, many tasks share a large file.
+
+    With ``keep_copy``, text is parsed once, into scratch space. Without it, only the malformed records
+    are written, and each use of the good rows parses the files again, so these have to stay in place.
     """
     if file_format not in _READ_OPTIONS:
         raise ValueError(f"unknown format {file_format!r}; choose from {list(_READ_OPTIONS)}")
@@ -62,8 +77,8 @@ def read_landed(
         .toDF(*feed.columns, _RAW)
     )
     if file_format != "parquet":
-        # Spark checks only the fields that a query reads. Staging parses every field, and only once.
-        records = staged(records)
+        # Spark checks only the fields that a query reads. Either way, all of them are read.
+        records = staged(records) if keep_copy else _fully_parsed(records)
     is_good = F.isnull(_RAW) & F.isnotnull("seq")
     return Landed(records.where(is_good).drop(_RAW), save(records.where(~is_good), quarantine_dir))
 
@@ -99,7 +114,7 @@ def import_landed_feeds(spark: SparkSession, data_dir: str, landing_dir: str, fi
         else:
             # Bars are by far the largest feed, and hold no free text.
             quarantine_dir, line_breaks = f"{data.folder}/malformed/{spec.name}", spec is not FEED_BARS
-            good, malformed = read_landed(spark, spec, path, file_format, quarantine_dir, line_breaks)
+            good, malformed = read_landed(spark, spec, path, file_format, quarantine_dir, line_breaks, keep_copy=False)
             malformed_rows = malformed.count()
         return spec.name, data.table(spec).replace(good).count(), malformed_rows
 

@@ -39,6 +39,31 @@ def test_malformed_records_are_set_aside_with_their_text(spark, tmp_path, file_f
     assert summary[" a "] == (1, 1, "2024-09-29 02:30:00.000001", 2.5)
 
 
+# Made-up vendor files. Beyond those above, one record has a deliberately corrupt open and one has no seq.
+FAULTY_BARS = {
+    "csv": [*LANDED_BARS["csv"], "b,,bad,1,1,1,1,3", "b,,1,1,1,1,1,", "c,,1,1,1,1,1,4"],
+    "json": [
+        *LANDED_BARS["json"],
+        '{"symbol": "b", "open": "bad", "seq": 3}',
+        '{"symbol": "b"}',
+        '{"symbol": null, "seq": null, "symbol": "c", "seq": 4}',
+    ],
+}
+
+
+@pytest.mark.parametrize("file_format", FAULTY_BARS)
+def test_without_a_copy_records_are_still_judged_on_every_field(spark, tmp_path, file_format):
+    landing = tmp_path / "bars"
+    landing.write_text("\n".join(FAULTY_BARS[file_format]))
+    copied = read_landed(spark, FEED_BARS, str(landing), file_format, f"{tmp_path}/of_copied")
+    direct = read_landed(spark, FEED_BARS, str(landing), file_format, f"{tmp_path}/of_direct", keep_copy=False)
+    assert direct.good.inputFiles() == [landing.as_uri()]
+    assert (direct.good.count(), direct.malformed.count()) == (2, 4)
+    assert rows(direct.good.where("symbol IS NOT NULL").select("symbol")) == [(" a ",), ("c",)]
+    for actual, expected in zip(direct, copied):
+        assert_same_table(actual.toArrow(), expected.toArrow())
+
+
 def test_profiles_may_lack_keys_and_have_others(spark, tmp_path):
     (tmp_path / "profiles").write_text('{"symbol": "A", "marketCap": 5, "officers": [{"seq": 9}], "seq": 1}')
     landed = read_landed(spark, FEED_PROFILES, f"{tmp_path}/profiles", "json", f"{tmp_path}/quarantine")
